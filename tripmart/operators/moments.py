@@ -1,0 +1,75 @@
+"""Means and deviations of columns, and ridge regression from their cross products."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.operators.trees import as_numpy
+
+# Values that differ by less than this share of their size differ only by rounding.
+_ROUNDING_NOISE = 1e-13
+
+
+class Spread(NamedTuple):
+    mean: float
+    deviation: float
+
+    def centred(self, column: str) -> str:
+        """SQL for the column's distance from its mean, exactly 0 if it is constant."""
+        return f"({column} - {self.mean!r}d)" if self.deviation else "0d"
+
+
+def spreads(rows: DataFrame, columns: Sequence[str], deviation: str = "stddev_pop") -> dict[str, Spread]:
+    """Each column's mean and deviation in one scan. A constant or empty column has a deviation of exactly 0."""
+    figures = rows.selectExpr(
+        *[f"array(avg({name}), {deviation}({name}), min({name}), max({name}))" for name in columns]
+    ).first()
+    return {
+        name: Spread(mean or 0.0, spread if spread and high - low > _ROUNDING_NOISE * abs(mean) else 0.0)
+        for name, (mean, spread, low, high) in zip(columns, figures)
+    }
+
+
+class RidgeFit(NamedTuple):
+    intercept: float
+    weights: list[float]
+    rows: int
+
+
+def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: float) -> RidgeFit:
+    """Minimise the summed squared error plus ``penalty`` times the squared weights, in one scan.
+
+    Tasks emit the cross products of their rows, Spark sums them, and the normal equations are solved
+    exactly. MLlib's objective averages the errors and rescales the target, and a constant feature
+    sends it to an iterative solver; here such a feature simply gets weight 0.
+    """
+    values = rows.select(*features, target)
+    first_rows = values.limit(101).toArrow()
+    if not first_rows.num_rows:
+        raise ValueError("there are no rows to fit on")
+    # Measuring from a typical row keeps large, narrow features such as the year from cancelling out.
+    origin = np.median(as_numpy(first_rows.columns), axis=1)
+    width = len(origin) + 1
+
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            shifted = np.vstack([np.array(as_numpy(batch.columns)) - origin[:, None], np.ones(batch.num_rows)])
+            products += shifted @ shifted.T
+        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+
+    summed = values.mapInArrow(cross_products, "cell bigint, product double").groupBy("cell").agg(F.sum("product"))
+    products = np.array([product for _, product in sorted(summed.collect())]).reshape(width, width)
+    count, sums = products[-1, -1], products[-1, :-1]
+    scatter, means = products[:-1, :-1] - np.outer(sums, sums) / count, origin + sums / count
+
+    normal = scatter[:-1, :-1] + penalty * np.eye(len(features))
+    scale = np.sqrt(np.diag(normal))
+    weights = np.linalg.solve(normal / np.outer(scale, scale), scatter[:-1, -1] / scale) / scale
+    return RidgeFit(float(means[-1] - weights @ means[:-1]), weights.tolist(), round(count))
