@@ -5,15 +5,25 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tripmart.operators.skew import MIN_HOT_ROWS_SETTING
 from tripmart.plans.sql import statement
 from tripmart.sources.tables import SCHEMAS
 
+# Settings that send small tables down the paths of large ones: no broadcasts, several partitions, hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    MIN_HOT_ROWS_SETTING: "4",
+}
+
 
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows of a raw table to one Parquet file; columns that a row leaves out are null."""
@@ -36,6 +46,10 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def table_of(spark: SparkSession, **columns) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns))
+
+
 def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
 
@@ -52,3 +66,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
     pd.testing.assert_frame_equal(left.drop(columns=doubles), right.drop(columns=doubles), check_exact=True)
     pd.testing.assert_frame_equal(left[doubles], right[doubles], rtol=tolerance, atol=tolerance)
+
+
+def assert_close(actual, expected) -> None:
+    np.testing.assert_allclose(np.asarray(actual, dtype=float), np.asarray(expected, dtype=float), rtol=1e-6, atol=1e-6)

@@ -118,12 +118,4 @@ def describe_folds(timeline: Timeline) -> DataFrame:
 def sample_test_trips(timeline: Timeline, size: int, seed: int) -> DataFrame:
     """A uniform sample of test trips. Drawing by a seeded hash makes it independent of row order."""
     draw = [F.xxhash64(F.lit(seed), "transport_mode", "row_id"), "transport_mode", "row_id"]
-    return top_rows(timeline.split("test"), draw, size, "sample_no").select(
-        "sample_no",
-        "transport_mode",
-        "row_id",
-        "trip_date",
-        "route",
-        "passengers",
-        F.lit(timeline.sizes.test).cast("bigint").alias("test_trips"),
-    )
+    return top_rows(timeline.split("test"), draw, size, "sample_no")

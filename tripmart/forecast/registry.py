@@ -24,6 +24,10 @@ class ModelRegistry:
     def exists(self, name: str = BEST) -> bool:
         return self._store.exists(name)
 
+    def names(self) -> list[str]:
+        """The names under which models are saved."""
+        return [name for name in self._store.names() if name != BEST]
+
     def save(self, model: DemandModel, metrics: dict[str, Any] | None = None) -> None:
         """Save a model under its name, with its ``metrics`` per split if it has been measured."""
         description = {
@@ -36,7 +40,7 @@ class ModelRegistry:
             "metrics": metrics or {},
         }
         if isinstance(model, TreeModel):
-            table = f"{model.name}_nodes"
+            table = f"nodes/{model.name}"
             self._store.replace(table, self._store.spark.createDataFrame(model.ensemble.to_nodes()))
             folder = self._store.folders(table)[0].removeprefix(f"{self._store.root}/")
             description["trees"] = {"base": model.ensemble.base, "count": len(model.ensemble.trees), "nodes": folder}

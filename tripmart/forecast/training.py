@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 
@@ -13,8 +14,8 @@ from tripmart.forecast.metrics import METRICS, measure_models
 from tripmart.forecast.models import LinearModel, TreeModel
 from tripmart.forecast.registry import ModelRegistry
 from tripmart.operators.boosting import BoostSettings, BoostTask, fit_boosted
-from tripmart.operators.moments import fit_ridge
 from tripmart.operators.random_forest import ForestSettings, fit_random_forest
+from tripmart.operators.ridge import fit_ridge
 from tripmart.session import concurrently
 from tripmart.sources.tables import literal_table
 
@@ -89,3 +90,27 @@ def train_and_compare(
         for rank, (_, name, split) in enumerate(ranked, start=1)
     ]
     return literal_table(spark, rows, _COMPARISON)
+
+
+def compare_saved_models(matrix: TrainingMatrix, registry: ModelRegistry) -> DataFrame:
+    """Every saved model's settings and its accuracy on today's test trips, beside its error when it was saved."""
+    models = [registry.load(name) for name in registry.names()]
+    measured = measure_models(models, matrix.split("test"))
+    best = registry.describe()["model_name"] if registry.exists() else None
+    rows = [
+        (
+            model.name,
+            model.name == best,
+            json.dumps(model.settings),
+            model.train_rows,
+            *(measured[model.name]["test"][figure] for figure in ("trips", *METRICS)),
+            registry.describe(model.name)["metrics"].get("test", {}).get("mae"),
+        )
+        for model in models
+    ]
+    return literal_table(
+        matrix.rows.sparkSession,
+        rows,
+        "model_name string, is_best boolean, settings string, train_rows bigint, test_trips bigint, "
+        "mae double, rmse double, mape double, r2 double, mae_when_saved double",
+    )

@@ -76,11 +76,21 @@ def _routes_per_mode() -> list[Column]:
     return [F.expr(f"count_if(transport_mode = '{mode}') AS {mode.lower()}_routes") for mode in MODES]
 
 
+def _mean_figures() -> list[Column]:
+    return [F.avg(name).alias(name) for name in ("avg_passengers", "avg_occupancy", "avg_fare")]
+
+
 def summarise_clusters(clustered: DataFrame) -> DataFrame:
     """Size, mix of modes and mean figures of each cluster; every route weighs the same."""
-    means = [F.avg(name).alias(name) for name in ("avg_passengers", "avg_occupancy", "avg_fare")]
     return clustered.groupBy("cluster_no", "cluster_name").agg(
-        F.count("*").alias("total_routes"), *_routes_per_mode(), *means
+        F.count("*").alias("total_routes"), *_routes_per_mode(), *_mean_figures()
+    )
+
+
+def summarise_cluster_modes(clustered: DataFrame) -> DataFrame:
+    """The same figures for each mode within each cluster."""
+    return clustered.groupBy("cluster_no", "cluster_name", "transport_mode").agg(
+        F.count("*").alias("routes"), F.sum("trip_count").alias("trips"), *_mean_figures()
     )
 
 

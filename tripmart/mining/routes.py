@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.features.columns import ROUTE_KEY
-from tripmart.operators.moments import spreads
+from tripmart.operators.spread import spreads
 
 _AGGREGATES = {
     "avg_passengers": "avg(passengers)",

@@ -26,15 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.shards import Shards
-from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree, as_numpy
+from tripmart.operators.shards import Shards, as_numpy
+from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree
 
 BINS = 64
 BLOCK_ROUNDS = 50
-MIN_SHARDS = 8
 
 _BINNING_SAMPLE = 10_000
-_SMALL_SHARD_ROWS, _LARGE_SHARD_ROWS, _MANY_SHARDS = 2**15, 2**18, 1024
+_MAX_SHARD_ROWS = 2**18
 
 
 class BoostSettings(NamedTuple):
@@ -108,9 +107,11 @@ def fit_boosted(
 
 
 def _shard_count(rows: int) -> int:
-    """Depends on the data alone, so that the size of the cluster doesn't change the model."""
-    shard_rows = min(max(rows // _MANY_SHARDS, _SMALL_SHARD_ROWS), _LARGE_SHARD_ROWS)
-    return max(math.ceil(rows / shard_rows), min(MIN_SHARDS, math.ceil(rows / 1000)))
+    """More shards run faster and larger ones find better splits, so both grow with the rows until shards are full.
+
+    The count depends on the data alone: the size of the cluster mustn't change the model.
+    """
+    return max(2 ** max(1, round(math.log(rows / 2000, 4))), math.ceil(rows / _MAX_SHARD_ROWS))
 
 
 def _bin_edges(rows: DataFrame, features: Sequence[str], position: str, tasks: Sequence[BoostTask]) -> list[np.ndarray]:

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree, as_numpy
+from tripmart.operators.shards import as_numpy
+from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree
 
 _NODES = (
     "tree bigint, node bigint, feature bigint, threshold double, left bigint, right bigint, "

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.shards import Shards
-from tripmart.operators.trees import as_numpy
+from tripmart.operators.shards import Shards, as_numpy
 from tripmart.session import concurrently
 
 # A start has converged when at most this share of the points lies nearer to another cluster's mean.

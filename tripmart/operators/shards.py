@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from tripmart.sources.scratch import scratch_folder, stage
 Merge = Callable[[Any, Any], Any]
 
 _FAN_IN = 32
+_SUMMARIES = "shard bigint, summary binary"
 # Shards are megabytes each, so Parquet has to weigh its row group after every one.
 _WIDE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
@@ -60,7 +63,7 @@ class Shards:
             for number, state in _unpacked(batches):
                 yield pa.record_batch({"shard": [number], "summary": [pickle.dumps(summary_of(state))]})
 
-        summaries = self.table.select("shard", "state").mapInArrow(summarise_shards, "shard bigint, summary binary")
+        summaries = self.table.select("shard", "state").mapInArrow(summarise_shards, _SUMMARIES)
         return _merge_all(summaries, self.count, merge)
 
     def advance(self, step: Callable[[int, Any], tuple[Any, Any]], merge: Merge) -> tuple[Shards, Any]:
@@ -80,6 +83,22 @@ class Shards:
         self.folder.remove()
 
 
+def summarise_rows(rows: DataFrame, summary_of: Callable[[pa.RecordBatch], Any], merge: Merge) -> Any:
+    """The merged summary of a table that is read only once and so needs no shards; None if it is empty."""
+
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = (summary_of(batch) for batch in batches if batch.num_rows)
+        if (first := next(summaries, None)) is not None:
+            merged = pickle.dumps(reduce(merge, summaries, first))
+            yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "summary": [merged]})
+
+    return _merge_all(rows.mapInArrow(summarise_partition, _SUMMARIES), rows.rdd.getNumPartitions(), merge)
+
+
+def as_numpy(columns: Sequence[pa.Array | pa.ChunkedArray]) -> list[np.ndarray]:
+    return [np.asarray(column, dtype=np.float64) for column in columns]
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
     for batch in batches:
         for number, state in zip(batch["shard"], batch["state"]):
@@ -97,5 +116,6 @@ def _merge_all(summaries: DataFrame, count: int, merge: Merge) -> Any:
 
     while count > _FAN_IN:
         groups = summaries.withColumn("parent", F.expr(f"shard div {_FAN_IN}")).groupBy("parent")
-        summaries, count = groups.applyInArrow(merge_group, "shard bigint, summary binary"), math.ceil(count / _FAN_IN)
-    return merged(summaries.toArrow())
+        summaries, count = groups.applyInArrow(merge_group, _SUMMARIES), math.ceil(count / _FAN_IN)
+    last_level = summaries.toArrow()
+    return merged(last_level) if last_level.num_rows else None

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.operators.shards import as_numpy
+
 LEAF = -1
 
 
@@ -90,7 +92,3 @@ class Ensemble(NamedTuple):
 
 
 _NODE_COLUMNS = ["tree", "node", *Shape._fields, *Tree._fields[1:]]
-
-
-def as_numpy(columns: Sequence[pa.Array | pa.ChunkedArray]) -> list[np.ndarray]:
-    return [np.asarray(column, dtype=np.float64) for column in columns]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.features.columns import TARGET, TRIP_KEY
-from tripmart.features.timeline import sample_test_trips
+from tripmart.features.timeline import Timeline, sample_test_trips
 from tripmart.forecast import explain, metrics, training, tuning
 from tripmart.forecast.models import DemandModel
 from tripmart.forecast.scoring import PREDICTION_COLUMNS
@@ -61,6 +61,15 @@ def train_models(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return run_training(Workspace(spark, data_dir, output_dir))
 
 
+def _start_with_baseline(workspace: Workspace) -> None:
+    """If there is no best model yet, fit the linear baseline and make it the best."""
+    if not workspace.registry.exists():
+        baseline = training.train_ridge(workspace.matrix)
+        measured = metrics.measure_models([baseline], workspace.matrix.split("val", "test"))
+        workspace.registry.save(baseline, measured[baseline.name])
+        workspace.registry.promote(baseline.name)
+
+
 def run_tuning(workspace: Workspace) -> DataFrame:
     return workspace.store.replace("tuned_model_metrics", tuning.tune(workspace.matrix, workspace.registry))
 
@@ -71,11 +80,7 @@ def tune_models(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     If no best model is saved yet, the linear baseline is fitted and becomes the one to beat.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    if not workspace.registry.exists():
-        baseline = training.train_ridge(workspace.matrix)
-        measured = metrics.measure_models([baseline], workspace.matrix.split("val", "test"))
-        workspace.registry.save(baseline, measured[baseline.name])
-        workspace.registry.promote(baseline.name)
+    _start_with_baseline(workspace)
     return run_tuning(workspace)
 
 
@@ -140,4 +145,30 @@ def explain_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, size: int = 200, seed: int = 42
 ) -> DataFrame:
     """Draw a repeatable random sample of test trips whose explanations can be read one by one."""
-    return sample_test_trips(Workspace(spark, data_dir, output_dir).timeline("route", TARGET), size, seed)
+    timeline = Workspace(spark, data_dir, output_dir).timeline("route", TARGET)
+    test_trips = F.lit(timeline.sizes.test).cast("bigint").alias("test_trips")
+    return sample_test_trips(timeline, size, seed).select("sample_no", *TRIP_KEY, "trip_date", "route", TARGET, test_trips)
+
+
+def sample_waterfalls(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str | None = None,
+    size: int = 200,
+    steps: int = 10,
+    seed: int = 42,
+) -> DataFrame:
+    """Walk from the base value to the prediction of each sampled test trip, strongest features first."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    loaded, matrix = workspace.model(model), workspace.matrix
+    sample = sample_test_trips(Timeline(matrix.rows, matrix.sizes), size, seed)
+    return explain.waterfalls(explain.explain_trips(sample, loaded, background=matrix.split("test")), steps)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Measure every saved model on the current test trips, to see which is best and whether it has aged."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    _start_with_baseline(workspace)
+    return training.compare_saved_models(workspace.matrix, workspace.registry)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from tripmart.etl.requests import take_in_requests
 from tripmart.features import serving
 from tripmart.features.columns import CODE_FEATURES, FEATURES, TARGET
 from tripmart.forecast import scoring
-from tripmart.forecast.registry import ModelNotFoundError
+from tripmart.forecast.registry import BEST, ModelNotFoundError
 from tripmart.plans.workspace import Workspace
 from tripmart.session import concurrently
 from tripmart.sources.scratch import stage
+from tripmart.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +39,16 @@ def request_scorer(workspace: Workspace, model_name: str | None) -> scoring.Requ
     return scoring.RequestScorer(model, *concurrently(workspace.spark, *parts))
 
 
+def forecast_trip(workspace: Workspace, model: str = BEST, **fields: Any) -> DataFrame:
+    """Score one planned trip, given by columns of ``trip_requests``; those left out take their defaults."""
+    schema = SCHEMAS["trip_requests"]
+    if unknown := sorted(fields.keys() - set(schema.names)):
+        raise ValueError(f"unknown request fields {unknown}; choose from {', '.join(schema.names)}")
+    values = {"request_id": 1, "requested_at": datetime.now().isoformat(), **fields}
+    request = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in schema]
+    return request_scorer(workspace, model).score(take_in_requests(workspace.spark.range(1).select(request)))
+
+
 def request_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate forecast requests: remove retries, resolve mode aliases, parse dates and apply defaults."""
     return _requests(Workspace(spark, data_dir, output_dir))

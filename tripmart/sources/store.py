@@ -24,17 +24,16 @@ _MANIFEST = "_manifest.json"
 _WRITE_FOLDER = re.compile(r"(?P<version>\d{10})-\d{3}-(?P<kind>full|added)")
 
 # Standard CSV: a header, quotes doubled inside quoted fields, and no trimming.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# With another null marker, a quoted empty text stays distinct from an empty field.
+_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "nullValue": "\0"}}
 
 
 class NotStoredError(LookupError):
@@ -49,6 +48,9 @@ class TableStore:
     def child(self, name: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/{name}")
 
+    def names(self) -> list[str]:
+        return [name for name in filesystem.child_names(self.spark, self.root) if self.exists(name)]
+
     def exists(self, name: str, before: int | None = None) -> bool:
         return bool(self.folders(name, before))
 
@@ -124,12 +126,12 @@ class TableStore:
         return json.loads(filesystem.read_text(self.spark, f"{folder}/{_MANIFEST}"))
 
     def _write(self, folder: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrame:
-        rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).partitionBy(*partition_by).save(folder)
+        rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(folder)
         manifest = {"format": file_format, "schema": rows.schema.jsonValue()}
         filesystem.publish_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
         return self._scan([folder], rows.schema, file_format)
 
     def _scan(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema)
+        reader = self.spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(schema)
         rows = reader.load(folders)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
