@@ -24,7 +24,9 @@ class Generator(random.Random):
 
     def route(self) -> str | None:
         joined = self.choice(["-", " - ", "-via-", " "]).join(self.choices(TOWNS[:-1], k=2))
-        return self.choice(["Ashby-Brill", "ASHBY-brill ", "Brill-Corve", joined, joined, self.choice([None, "x" * 250])])
+        return self.choice(
+            ["Ashby-Brill", "ASHBY-brill ", "Brill-Corve", joined, joined, self.choice([None, "x" * 250])]
+        )
 
     def with_repeats(self, rows: list[dict], id_column: str = "row_id") -> list[dict]:
         """Give ids of both signs and beyond 32 bits. Repeat some rows under new ids, one of them very often."""
@@ -34,7 +36,9 @@ class Generator(random.Random):
         return self.sample(numbered + numbered[:5], len(numbered) + 5)
 
     def bus_trip(self) -> dict:
-        measures = ("capacity", "passengers", "occupancy_rate", "distance_km", "fare_per_passenger", "fuel_consumed_liters")
+        measures = (
+            "capacity", "passengers", "occupancy_rate", "distance_km", "fare_per_passenger", "fuel_consumed_liters"
+        )
         return {
             "bus_id": self.choice(["B1", " b2", None]),
             "route": self.route(),
@@ -48,7 +52,9 @@ class Generator(random.Random):
         }
 
     def schedule(self) -> dict:
-        times = ["06:05", "7:30", "23:59:10", " 8 : 5 ", "24:00", "25:70", "9999:1", "--", "9", "9:15 PM", "1:23456", None]
+        times = [
+            "06:05", "7:30", "23:59:10", " 8 : 5 ", "24:00", "25:70", "9999:1", "--", "9", "9:15 PM", "1:23456", None
+        ]
         services = ["SF Express", "Sf", "memu", "Garib Rath", "Bypass", "RAJDHANI Duronto", "Intercity and then some"]
         return {
             "train_no": self.choice(["007", "12", None]),
@@ -58,7 +64,9 @@ class Generator(random.Random):
             "departure_time": self.choice(times),
             "arrival_time": self.choice(times),
             "distance_km": self.choice([self.number(20, 1500), "400", "1000"]),
-            "days_of_week": self.choice(["Mon,Thu", "SATURDAY", "Daily", "mon,tue,wed,thu,fri,sat,sun", "monsoon", None]),
+            "days_of_week": self.choice(
+                ["Mon,Thu", "SATURDAY", "Daily", "mon,tue,wed,thu,fri,sat,sun", "monsoon", None]
+            ),
             "classes": self.choice(["1A,SL", " 2A ,\xa03A", "sl", "GN,", "", " ", "1A1A", None]),
             "intermediate_stops": self.choice(["A|B|C", "A", "A|", " ", None]),
             "passengers": self.number(50, 900),
@@ -76,7 +84,9 @@ class Generator(random.Random):
             "dep_time": self.choice(times),
             "arrival_time": self.choice(times),
             "duration": self.choice(durations),
-            "total_stops": self.choice(["non-stop", "1 stop", "\xa02 stops", "2+ stops", "3 NONstop", "4", "1\tstop", None]),
+            "total_stops": self.choice(
+                ["non-stop", "1 stop", "\xa02 stops", "2+ stops", "3 NONstop", "4", "1\tstop", None]
+            ),
             "additional_info": self.choice(["no info", None]),
             "price": self.number(2000, 9000),
             "passengers": self.number(20, 260),
@@ -109,7 +119,12 @@ def delivered_files(bus_trips: list[dict]) -> list[dict]:
         ("bus", "raw", "a.csv", "\n".join([",".join(BUS_COLUMNS), *known, *known[:3]])),
         ("bus", "datasets", "a.csv", "route,trip_date\nShadowed-Route,2024-01-01\n"),
         ("bus", "datasets", "b.csv", "route\nOlder-Upload\n"),
-        ("bus", "datasets", "b.csv", '\N{BOM}\r\n Trip Date ,"ROUTE",route,extra\r\n\r\n2024-01-01,New-Way,second\r\nbad,Lost-Way'),
+        (
+            "bus",
+            "datasets",
+            "b.csv",
+            '\N{BOM}\r\n Trip Date ,"ROUTE",route,extra\r\n\r\n2024-01-01,New-Way,second\r\nbad,Lost-Way',
+        ),
         ("bus", "raw", "c.csv", 'route,depot\n"open,x\na"b,c\n"a"b,c\na,b,c\n""," ""q"", r "\n,\n \nmid\rdle,last\r'),
         ("bus", "raw", "again.csv", "trip_date,route\n2024-01-01,New-Way\n2024-01-01,New-Way\n"),
         ("bus", "raw", "d.csv", '"route,depot\nA-B,C\n'),
@@ -122,7 +137,11 @@ def delivered_files(bus_trips: list[dict]) -> list[dict]:
         ("flights", "datasets", "a.csv", "index,route,source_city\n0,AS → BR,Ünder\n1,AS → BR,Ünder\n"),
     ]
     return [
-        dict(zip(("dataset", "folder", "file_name", "file_text"), text), file_id=file_id, delivered_at=datetime(2025, 7, 1))
+        dict(
+            zip(("dataset", "folder", "file_name", "file_text"), text),
+            file_id=file_id,
+            delivered_at=datetime(2025, 7, 1),
+        )
         for file_id, text in enumerate(texts, start=-2)
     ]
 
@@ -130,7 +149,9 @@ def delivered_files(bus_trips: list[dict]) -> list[dict]:
 HOLIDAYS = [
     {"month_day": day, "holiday_name": f"Feast {day}"} for day in ("11-01", "02-29", "01-01", "8-15", "13-45", "soon")
 ]
-AIRLINE_TIERS = [{"airline": name, "tier": tier} for name, tier in (("Gullair", 1), ("Tern", 3), ("Petrel", 7), ("UNLISTED", 1))]
+AIRLINE_TIERS = [
+    {"airline": name, "tier": tier} for name, tier in (("Gullair", 1), ("Tern", 3), ("Petrel", 7), ("UNLISTED", 1))
+]
 HUBS = [
     {"hub_name": name, "hub_code": "X", "longitude": 0.0, "latitude": 0.0, "hub_type": "hub", "in_home_region": home}
     for name, home in (("Ashby", True), ("Brill", True), ("Corve", False))

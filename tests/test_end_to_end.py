@@ -41,7 +41,9 @@ def run(workspace: Workspace, name: str, **options):
 
 
 def test_every_step_succeeds(report, data_dir):
-    trips, splits = stated_result("unified_trips", data_dir).num_rows, frame(stated_result("time_split", data_dir)).split
+    trips, splits = stated_result("unified_trips", data_dir).num_rows, frame(
+        stated_result("time_split", data_dir)
+    ).split
     assert list(report.index) == list(STEPS) and set(report.status) == {"OK"}
     assert list(report.output_rows) == [trips, trips, trips, 10, 15, 26 * (splits == "test").sum(), len(splits)]
 
@@ -73,7 +75,9 @@ def test_tuning_marks_the_winners_and_promotes_by_validation_error(finished):
     assert best.cv_mae == trials.cv_mae.min() and best.promoted == (best.cv_mae < earlier.mae)
     assert finished.registry.load().name == (f"{best.family}_tuned" if best.promoted else earlier.model_name)
     tuned = finished.registry.load(f"{best.family}_tuned")
-    assert json.loads(best.other_settings).items() <= tuned.settings.items() and len(tuned.ensemble.trees) == best.rounds
+    assert json.loads(best.other_settings).items() <= tuned.settings.items() and len(
+        tuned.ensemble.trees
+    ) == best.rounds
     assert tuned.train_rows == finished.matrix.sizes.train + finished.matrix.sizes.val
 
 
@@ -90,7 +94,9 @@ def test_the_best_model_is_replaced_only_when_beaten_or_absent(finished, store,
 @pytest.mark.parametrize("name", ["ridge", "forest", "boost_b"])
 def test_contributions_add_up_to_each_models_output(finished, name):
     model = finished.registry.load(name)
-    explained = frame(explain.explain_trips(finished.matrix.split("test").limit(40), model)).sort_values([*KEY, "impact_rank"])
+    explained = frame(explain.explain_trips(finished.matrix.split("test").limit(40), model)).sort_values(
+        [*KEY, "impact_rank"]
+    )
     trips = explained.groupby(KEY)
     assert_close(trips.contribution.sum() + trips.base_value.first(), trips.model_output.first())
     assert trips.contribution.apply(lambda shares: shares.abs().is_monotonic_decreasing).all()
@@ -145,7 +151,9 @@ def test_command_line(finished, capsys):
     assert main(["list"]) == 0 and "bus_drilldown [year=2024] [month=11]" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["run", "--steps", "etl,fly"], ["job", "bus_kpis", "year=1"], ["job", "nothing"]])
+@pytest.mark.parametrize(
+    "arguments", [["run", "--steps", "etl,fly"], ["job", "bus_kpis", "year=1"], ["job", "nothing"]]
+)
 def test_wrong_arguments_are_refused_before_any_work(data_dir, tmp_path, arguments):
     with pytest.raises(SystemExit) as refusal:
         main([*arguments, "--data", data_dir, "--output", str(tmp_path)])

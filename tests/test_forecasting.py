@@ -21,7 +21,9 @@ KEY = ["transport_mode", "row_id"]
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def tables(request, data_dir, tmp_path_factory) -> str:
-    return data_dir if request.param == "sample" else write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return data_dir if request.param == "sample" else write_tables(
+        tmp_path_factory.mktemp("awkward"), **awkward_tables()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +58,6 @@ def output_of(rows: pd.DataFrame, weights: pd.Series) -> pd.Series:
     return rows[list(FEATURES)] @ weights[list(FEATURES)] + weights.intercept
 
 
-def assert_is_output(found: pd.Series, rows: pd.DataFrame, weights: pd.Series, low: float, high=np.inf) -> None:
-    """Allows for rounding in the sum itself: on the awkward tables, terms near 1e15 cancel each other."""
-    expected = np.minimum(output_of(rows, weights), high).clip(low)
-    rounding = len(weights) * np.finfo(float).eps * output_of(rows[list(FEATURES)].abs(), weights.abs())
-    assert ((found - expected).abs() <= 1e-6 * (1 + expected) + rounding).all()
-
-
 @pytest.fixture(scope="module")
 def scored(run, stated) -> pd.DataFrame:
     """Batch predictions together with their rows of the matrix."""
@@ -88,7 +83,10 @@ def test_ridge_coefficients(run, stated, weights):
 
 
 def test_batch_predictions(scored, stated, weights):
-    assert_is_output(scored.raw_prediction, scored, weights, low=0)
+    # On the awkward tables terms near 1e14 cancel, so the order of summation alone shows in the result.
+    rounding = np.finfo(float).eps * output_of(scored[list(FEATURES)].abs(), weights.abs())
+    expected = output_of(scored, weights).clip(0)
+    assert ((scored.raw_prediction - expected).abs() <= 1e-6 * (1 + expected) + rounding).all()
     assert_dispatch_follows(scored, stated)
     assert (scored.prediction_id == scored.trip_no).all()
     assert (scored.prediction_error == scored.passengers.astype(int) - scored.predicted_demand).all()
@@ -193,7 +191,7 @@ def test_sampled_waterfalls_end_at_the_prediction(run, stated, weights):
 def test_request_scores(run, stated, weights):
     found = run("request_scores").merge(stated("request_features"), validate="1:1")
     assert len(found) == len(stated("request_intake"))
-    assert_is_output(found.raw_prediction, found, weights, low=0, high=1.1 * found.capacity)
+    assert_close(found.raw_prediction, np.minimum(output_of(found, weights), 1.1 * found.capacity).clip(0))
     assert_dispatch_follows(found, stated)
 
 
@@ -205,7 +203,7 @@ def test_what_if_answers(run, stated, weights):
     features = features.assign(**changes, **dict.fromkeys(MEAN_FEATURES, median))
 
     found = run("request_what_if").set_index("request_id").sort_index()
-    assert_is_output(found.raw_prediction, features, weights, low=1)
+    assert_close(found.raw_prediction, output_of(features, weights).clip(1))
     assert_close(found[["historical_median", "sample_trips"]], np.transpose([median, requests.trips.fillna(0)]))
     assert_close(found.estimated_revenue, found.predicted_demand * requests.fare_per_passenger)
     assert_dispatch_follows(found.join(requests.vehicle_capacity), stated)

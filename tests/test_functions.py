@@ -94,7 +94,14 @@ def test_calendar_fields_use_iso_weeks_and_monday_zero(spark):
 
 @pytest.mark.parametrize(
     ("choice", "kept"),
-    [(" Train ", ["Rail"]), ("AVIATION", ["Air"]), ("bus", ["Bus"]), (" ALL", modes.MODES), ("", modes.MODES), ("ferry", [])],
+    [
+        (" Train ", ["Rail"]),
+        ("AVIATION", ["Air"]),
+        ("bus", ["Bus"]),
+        (" ALL", modes.MODES),
+        ("", modes.MODES),
+        ("ferry", []),
+    ],
 )
 def test_mode_filters_understand_aliases(spark, choice, kept):
     matches = evaluate(spark, lambda mode: modes.matches_mode(mode, choice), modes.MODES)

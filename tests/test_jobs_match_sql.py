@@ -44,7 +44,12 @@ def test_job_matches_its_statement(name, results, tables):
 
 @pytest.mark.parametrize(
     "other",
-    [{"n": [1, 3], "x": [0.5, None]}, {"n": [1, 2], "x": [0.5001, None]}, {"n": [1, 2], "x": [0.5, 0.0]}, {"n": [1], "x": [0.5]}],
+    [
+        {"n": [1, 3], "x": [0.5, None]},
+        {"n": [1, 2], "x": [0.5001, None]},
+        {"n": [1, 2], "x": [0.5, 0.0]},
+        {"n": [1], "x": [0.5]},
+    ],
 )
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

@@ -37,7 +37,9 @@ def data() -> dict[str, np.ndarray]:
     random = np.random.default_rng(5)
     a, b, c = random.random(ALL_ROWS), random.integers(2019, 2026, ALL_ROWS), random.normal(size=ALL_ROWS)
     target = 50 + 30 * np.sin(6 * a) + 8 * (b > 2022) * c + random.normal(size=ALL_ROWS) * 3
-    return {"position": np.arange(1, ALL_ROWS + 1), "a": a, "b": b, "c": c, "constant": np.full(ALL_ROWS, 0.1), "y": target}
+    return {
+        "position": np.arange(1, ALL_ROWS + 1), "a": a, "b": b, "c": c, "constant": np.full(ALL_ROWS, 0.1), "y": target
+    }
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,9 @@ def columns_of(data, rows=slice(None)) -> list[np.ndarray]:
 
 def depth_of(tree: Tree, node: int = 0) -> int:
     shape = tree.shape
-    return 0 if shape.feature[node] == LEAF else 1 + max(depth_of(tree, shape.left[node]), depth_of(tree, shape.right[node]))
+    return 0 if shape.feature[node] == LEAF else 1 + max(
+        depth_of(tree, shape.left[node]), depth_of(tree, shape.right[node])
+    )
 
 
 def output_knowing(tree: Tree, row: list[float], known: set[int], node: int = 0) -> float:
@@ -61,7 +65,9 @@ def output_knowing(tree: Tree, row: list[float], known: set[int], node: int = 0)
         return tree.value[node]
     if feature in known:
         return output_knowing(tree, row, known, right if row[feature] > threshold else left)
-    return sum(tree.cover[child] * output_knowing(tree, row, known, child) for child in (left, right)) / tree.cover[node]
+    return sum(
+        tree.cover[child] * output_knowing(tree, row, known, child) for child in (left, right)
+    ) / tree.cover[node]
 
 
 def test_ridge_equals_the_closed_form(spark, data):
@@ -207,7 +213,9 @@ def test_kmeans_finds_blobs_and_a_lone_outlier(spark, blob_size, tolerance):
     silhouettes = search.silhouettes(clusterings)
     assert sorted(clusterings[4].sizes) == pytest.approx([1, blob_size, blob_size, blob_size], rel=0.01)
     for k, clustering in clusterings.items():
-        labels = frame(rows.select("id", clustering.cluster_of(["x", "y"]).alias("label"))).sort_values("id").label.values
+        labels = frame(
+            rows.select("id", clustering.cluster_of(["x", "y"]).alias("label"))
+        ).sort_values("id").label.values
         means = np.array([points[labels == label].mean(axis=0) for label in range(k)])
         distances = ((points[:, None] - means) ** 2).sum(axis=2)
         assert clustering.inertia == pytest.approx(((points - means[labels]) ** 2).sum())

@@ -19,7 +19,9 @@ ROUTE = ["transport_mode", "route"]
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def tables(request, data_dir, tmp_path_factory) -> str:
-    return data_dir if request.param == "sample" else write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return data_dir if request.param == "sample" else write_tables(
+        tmp_path_factory.mktemp("awkward"), **awkward_tables()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,9 @@ def run(spark, tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def clustered(run, tables) -> pd.DataFrame:
-    profiles = frame(stated_result("route_features", tables)).merge(frame(stated_result("route_features_scaled", tables)))
+    profiles = frame(stated_result("route_features", tables)).merge(
+        frame(stated_result("route_features_scaled", tables))
+    )
     return profiles.merge(run("route_clusters")[[*ROUTE, "cluster_no", "cluster_name"]], how="outer", validate="1:1")
 
 
@@ -60,7 +64,10 @@ def test_cluster_reports(run, clustered):
     figures = ["avg_passengers", "avg_occupancy", "avg_fare"]
     summary = run("cluster_summary").sort_values("cluster_no")
     assert_close(summary[figures], clustered.groupby("cluster_no")[figures].mean())
-    assert_close(summary[["air_routes", "bus_routes", "rail_routes"]], pd.crosstab(clustered.cluster_no, clustered.transport_mode))
+    assert_close(
+        summary[["air_routes", "bus_routes", "rail_routes"]],
+        pd.crosstab(clustered.cluster_no, clustered.transport_mode),
+    )
 
     cell = ["cluster_no", "transport_mode"]
     assert_close(run("cluster_mode_summary").sort_values(cell)[figures], clustered.groupby(cell)[figures].mean())
@@ -95,7 +102,9 @@ def test_anomaly_reports(run):
     routes = scopes.groupby(["scope", *ROUTE], as_index=False).is_anomaly.agg(["sum", "size"]).query("sum > 0")
     for scope, listed in run("anomaly_top_routes").sort_values("route_rank").groupby("scope"):
         expected = routes[routes.scope == scope].sort_values("sum", ascending=False, kind="stable")
-        assert listed.drop(columns="route_rank").values.tolist() == expected[: 15 if scope == "All" else 10].values.tolist()
+        assert listed.drop(columns="route_rank").values.tolist() == expected[
+            : 15 if scope == "All" else 10
+        ].values.tolist()
 
 
 def test_the_watchlist_represents_modes_without_flagged_trips(spark):
@@ -128,7 +137,9 @@ def test_mining_ignores_the_order_of_raw_rows(spark, tmp_path, job):
 
 @pytest.mark.parametrize("routes", [0, 2])
 def test_too_few_routes_form_a_single_cluster(spark, tmp_path, routes):
-    trips = [{"row_id": no, "route": f"A-{no}", "trip_date": "2024-01-01", "passengers": str(no)} for no in range(routes)]
+    trips = [
+        {"row_id": no, "route": f"A-{no}", "trip_date": "2024-01-01", "passengers": str(no)} for no in range(routes)
+    ]
     tables = write_tables(tmp_path, bus_trips=trips, airline_tiers=AIRLINE_TIERS)
     assert JOBS["cluster_count_sweep"](spark, tables).isEmpty()
     assert list(frame(JOBS["route_catalog"](spark, tables)).cluster_name) == ["Single Cluster"] * routes

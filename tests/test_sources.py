@@ -53,7 +53,9 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, store):
-    names = ["a,b", 'say "hi"', '"', "Évry → 𐐀", " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#1", "", None]
+    names = [
+        "a,b", 'say "hi"', '"', "Évry → 𐐀", " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#1", "", None
+    ]
     rows = table_of(spark, name=names, id=range(len(names)))
     assert_same_rows(store.replace("export", rows, file_format="csv"), rows)
 

@@ -59,7 +59,9 @@ def run_interrupted(spark, rows, tables, store, tmp_path):
 
 
 def test_landing_resumes_and_quarantines_bad_dates(run_interrupted, tables, store):
-    assert_same_rows(run_interrupted(streams.stream_bus_landing, "bus_trips"), stated_result("stream_bus_landing", tables))
+    assert_same_rows(
+        run_interrupted(streams.stream_bus_landing, "bus_trips"), stated_result("stream_bus_landing", tables)
+    )
     assert store.read(QUARANTINE).count() == stated_result("bus_parsed", tables)["trip_date"].null_count > 0
 
 
@@ -69,7 +71,9 @@ def test_upserting_streams_resume(run_interrupted, tables, job):
 
 
 def test_a_repeat_under_a_smaller_id_brings_back_a_trip_that_was_let_go(spark, store, tmp_path):
-    trips = [{"row_id": 100 + no, "route": "A-B", "trip_date": "2024-05-01", "passengers": str(no**2)} for no in range(20)]
+    trips = [
+        {"row_id": 100 + no, "route": "A-B", "trip_date": "2024-05-01", "passengers": str(no**2)} for no in range(20)
+    ]
     repeats = [trip | {"row_id": trip["row_id"] - 100} for trip in trips[-4:]]
     tables = write_tables(tmp_path / "tables", bus_trips=trips + repeats)
     for number, batch in enumerate([trips, repeats]):

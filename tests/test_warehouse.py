@@ -53,7 +53,9 @@ def test_integrity_checks_count_planted_violations(loaded):
     routes, facts = dimensions["dim_route"], loaded.warehouse.read("fact_transport").where("date_key = 20240101")
     dimensions["dim_route"] = routes.union(routes.where("route_key = 1").withColumn("route_key", F.lit(2)))
     broken = facts.orderBy("fact_id").limit(3).withColumns({"mode_key": F.lit(None), "location_key": F.lit(-1)})
-    found = frame(check_integrity(dimensions, facts.union(broken))).query("not passed and check_name != 'name_too_long'")
+    found = frame(check_integrity(dimensions, facts.union(broken))).query(
+        "not passed and check_name != 'name_too_long'"
+    )
     assert found.set_index(["table_name", "check_name"]).violations.to_dict() == {
         ("dim_route", "duplicate_key"): 3,
         ("fact_transport", "duplicate_key"): 6,
@@ -81,5 +83,7 @@ def test_stored_predictions_follow_new_dimension_keys(spark, tmp_path):
     workspace = Workspace(spark, write_tables(tmp_path / "all", **rows), output)
     warehouse.load_warehouse(workspace)
     after = workspace.warehouse.read("fact_predictions")
-    assert not before.select("prediction_id", "route_key").subtract(after.select("prediction_id", "route_key")).isEmpty()
+    assert not before.select("prediction_id", "route_key").subtract(
+        after.select("prediction_id", "route_key")
+    ).isEmpty()
     assert after.join(workspace.warehouse.read("dim_route"), ["route_key", "route_name"]).count() == before.count()

@@ -102,7 +102,9 @@ def _list(args: argparse.Namespace) -> int:
 
 def _run(args: argparse.Namespace) -> int:
     """run steps from raw tables to predictions"""
-    report = run_all_steps(build_session(args.master), args.data, args.output, steps=args.steps, warehouse_dir=args.warehouse)
+    report = run_all_steps(
+        build_session(args.master), args.data, args.output, steps=args.steps, warehouse_dir=args.warehouse
+    )
     report.show(args.show, truncate=False)
     return 0 if report.where("status = 'FAILED'").isEmpty() else 1
 

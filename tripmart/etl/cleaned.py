@@ -79,5 +79,7 @@ class Cleaned:
             )
             for column, median in self.medians.items()
         ]
-        counted = self.parsed.where(self._kept).agg(F.count("*").alias("clean_rows"), F.array(per_column).alias("fills"))
+        counted = self.parsed.where(self._kept).agg(
+            F.count("*").alias("clean_rows"), F.array(per_column).alias("fills")
+        )
         return counted.select(F.lit(self.source).alias("source_dataset"), F.inline("fills"), "clean_rows")

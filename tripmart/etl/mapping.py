@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -53,10 +54,8 @@ class SourceMapping:
         if not clean:
             raise NoSourcesError(f"none of the sources is present: {', '.join(self.rules)}")
         names = [name for name in self.types if columns is None or name in columns]
-        first, *others = [table.select([self._column(source, name) for name in names]) for source, table in clean.items()]
-        for other in others:
-            first = first.union(other)
-        return first.toDF(*names)
+        parts = [table.select([self._column(source, name) for name in names]) for source, table in clean.items()]
+        return reduce(DataFrame.union, parts).toDF(*names)
 
     def _column(self, source: str, name: str) -> Column:
         rule = self.rules[source].get(name, fixed(None))

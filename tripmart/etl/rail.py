@@ -56,7 +56,9 @@ CLEAN_COLUMNS = (*SCHEDULE_COLUMNS, *SERVICE_COLUMNS)
 
 def train_type(name: Column | str) -> Column:
     upper = F.upper(name)
-    return first_match(((upper.rlike("|".join(words)), kind) for kind, words in TRAIN_TYPES.items()), DEFAULT_TRAIN_TYPE)
+    return first_match(
+        ((upper.rlike("|".join(words)), kind) for kind, words in TRAIN_TYPES.items()), DEFAULT_TRAIN_TYPE
+    )
 
 
 def service_flags() -> list[Column]:

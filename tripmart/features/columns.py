@@ -1,4 +1,4 @@
-"""The features that every demand model uses. Occupancy, revenue and fuel are known only after a trip and never enter."""
+"""The features of the demand models. Occupancy, revenue and fuel are known only afterwards and never enter."""
 
 TARGET = "passengers"
 TRIP_KEY = ("transport_mode", "row_id")

@@ -57,8 +57,9 @@ class Timeline:
 
 def rail_service_date(row_id: Column) -> Column:
     """A repeatable date for a schedule. Reducing the id first keeps the product from overflowing."""
-    days = F.lit(_RAIL_DAYS)
-    return F.date_add(F.lit(_RAIL_FIRST_DAY), F.pmod(_RAIL_STRIDE * F.pmod(row_id, days) + _RAIL_OFFSET, days).cast("int"))
+    period = F.lit(_RAIL_DAYS)
+    days = F.pmod(_RAIL_STRIDE * F.pmod(row_id, period) + _RAIL_OFFSET, period)
+    return F.date_add(F.lit(_RAIL_FIRST_DAY), days.cast("int"))
 
 
 def dated_trips(trips: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def _rail_fare(distance: str) -> Column:
 
 
 def _rail_seats(distance: str) -> Column:
-    return first_match(((F.col(distance) > km, seats) for km, seats in RAIL_SEATS_ABOVE_KM.items()), RAIL_SHORT_RUN_SEATS)
+    return first_match(
+        ((F.col(distance) > km, seats) for km, seats in RAIL_SEATS_ABOVE_KM.items()), RAIL_SHORT_RUN_SEATS
+    )
 
 
 def _air_seats(tier: str) -> Column:
@@ -88,7 +90,9 @@ UNIFIED_TRIPS = SourceMapping(
             "capacity": derived(_air_seats, "airline_tier"),
             "distance_km": derived(lambda minutes: AIR_KM_PER_MINUTE * F.col(minutes), "duration_minutes"),
             "fare_per_passenger": copied("price"),
-            "occupancy_rate": derived(lambda load, tier: _occupancy(load, _air_seats(tier)), "passengers", "airline_tier"),
+            "occupancy_rate": derived(
+                lambda load, tier: _occupancy(load, _air_seats(tier)), "passengers", "airline_tier"
+            ),
         },
     },
 )

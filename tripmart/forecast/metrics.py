@@ -18,12 +18,13 @@ METRICS = ("mae", "rmse", "mape", "r2")
 def accuracy(prediction: str) -> list[Column]:
     """Aggregates for ``trips`` and ``METRICS``. MAPE skips empty trips; R² is null if demand is constant."""
     error = f"({TARGET} - {prediction})"
+    mean_square = f"avg({error} * {error})"
     return [
         F.expr("count(*) AS trips"),
         F.expr(f"avg(abs({error})) AS mae"),
-        F.expr(f"sqrt(avg({error} * {error})) AS rmse"),
+        F.expr(f"sqrt({mean_square}) AS rmse"),
         F.expr(f"100 * avg(try_divide(abs({error}), {TARGET})) AS mape"),
-        F.expr(f"if(min({TARGET}) < max({TARGET}), 1 - try_divide(avg({error} * {error}), var_pop({TARGET})), NULL) AS r2"),
+        F.expr(f"if(min({TARGET}) < max({TARGET}), 1 - try_divide({mean_square}, var_pop({TARGET})), NULL) AS r2"),
     ]
 
 

@@ -37,7 +37,8 @@ class LinearModel(DemandModel):
     weights: dict[str, float]
 
     def output(self) -> Column:
-        return F.expr(" + ".join([f"{self.intercept!r}d", *(f"{weight!r}d * {name}" for name, weight in self.weights.items())]))
+        terms = [f"{weight!r}d * {name}" for name, weight in self.weights.items()]
+        return F.expr(" + ".join([f"{self.intercept!r}d", *terms]))
 
 
 @dataclass(frozen=True)

@@ -118,8 +118,8 @@ def answer_what_if(featured: DataFrame, model: DemandModel | None, thresholds: T
 
 def estimate_by_rule(requests: DataFrame, thresholds: Thresholds) -> DataFrame:
     """What-if answers that need neither a model nor history."""
-    estimate = F.greatest(_rule_estimate(), F.lit(1.0))
-    return _with_dispatch(requests, estimate, thresholds).select("request_id", "transport_mode", *_DISPATCH, *_outlook())
+    answers = _with_dispatch(requests, F.greatest(_rule_estimate(), F.lit(1.0)), thresholds)
+    return answers.select("request_id", "transport_mode", *_DISPATCH, *_outlook())
 
 
 def _rule_estimate() -> Column:

@@ -44,7 +44,9 @@ def train_ridge(matrix: TrainingMatrix, name: str = RIDGE) -> LinearModel:
 
 
 def train_forest(matrix: TrainingMatrix, settings: ForestSettings = FOREST) -> TreeModel:
-    ensemble = fit_random_forest(matrix.split("train"), matrix.features, TARGET, "trip_no", matrix.sizes.train, settings)
+    ensemble = fit_random_forest(
+        matrix.split("train"), matrix.features, TARGET, "trip_no", matrix.sizes.train, settings
+    )
     return TreeModel("forest", matrix.features, settings._asdict(), matrix.sizes.train, ensemble)
 
 
@@ -71,7 +73,10 @@ def train_and_compare(
     """
     spark = matrix.rows.sparkSession
     ridge, random_forest, boosted = concurrently(
-        spark, lambda: train_ridge(matrix), lambda: train_forest(matrix, forest), lambda: train_boosted(matrix, families)
+        spark,
+        lambda: train_ridge(matrix),
+        lambda: train_forest(matrix, forest),
+        lambda: train_boosted(matrix, families),
     )
     models = [ridge, random_forest, *boosted]
     measured = measure_models(models, matrix.split("val", "test"))

@@ -32,5 +32,6 @@ def with_scaled_profile(profiles: DataFrame) -> DataFrame:
     """Add ``SCALED_PROFILE``: z-scores over all routes, so that no figure dominates a distance by its unit."""
     observed = spreads(profiles, PROFILE)
     return profiles.selectExpr(
-        "*", *[f"{spread.centred(name)} / {spread.deviation or 1.0!r}d AS z_{name}" for name, spread in observed.items()]
+        "*",
+        *[f"{spread.centred(name)} / {spread.deviation or 1.0!r}d AS z_{name}" for name, spread in observed.items()],
     )

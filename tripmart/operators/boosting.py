@@ -126,7 +126,9 @@ def _bin_edges(rows: DataFrame, features: Sequence[str], position: str, tasks: S
 def _target_means(rows: DataFrame, target: str, position: str, tasks: Sequence[BoostTask]) -> list[float]:
     """Each model's starting score. Decimal sums don't depend on the order of their terms."""
     ends = sorted({task.fit_through for task in tasks})
-    means = rows.selectExpr(*[f"avg(CAST({target} AS decimal(18, 6))) FILTER (WHERE {position} <= {end})" for end in ends])
+    means = rows.selectExpr(
+        *[f"avg(CAST({target} AS decimal(18, 6))) FILTER (WHERE {position} <= {end})" for end in ends]
+    )
     by_end = dict(zip(ends, means.first()))
     return [float(by_end[task.fit_through]) for task in tasks]
 

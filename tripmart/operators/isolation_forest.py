@@ -42,7 +42,9 @@ def isolation_score(
     def grow(tree_key, candidates):
         sample = candidates.sort_by("draw").slice(0, sample_size)
         number = tree_key[0].as_py()
-        tree = _grow_tree(np.column_stack(as_numpy(sample.select(features).columns)), np.random.default_rng([seed, number]))
+        tree = _grow_tree(
+            np.column_stack(as_numpy(sample.select(features).columns)), np.random.default_rng([seed, number])
+        )
         nodes = Ensemble(0.0, [tree]).to_nodes()
         return nodes.set_column(0, "tree", [np.full(nodes.num_rows, number)])
 

@@ -107,14 +107,21 @@ class KMeansSearch:
         def members(state):
             points, draws = state
             labels = {k: _nearest(points, clustering.centres) for k, clustering in clusterings.items()}
-            return {(k, no): _first_peers(points[labels[k] == no], draws[labels[k] == no]) for k in labels for no in range(k)}
+            return {
+                (k, no): _first_peers(points[labels[k] == no], draws[labels[k] == no])
+                for k in labels
+                for no in range(k)
+            }
 
         def pool(first, second):
-            return {cluster: _first_peers(*map(np.concatenate, zip(first[cluster], second[cluster]))) for cluster in first}
+            return {
+                cluster: _first_peers(*map(np.concatenate, zip(first[cluster], second[cluster]))) for cluster in first
+            }
 
         peers = self._shards.summarise(members, pool)
         sums = self._shards.summarise(
-            lambda state: np.array([_silhouette_sum(*state, clustering, peers) for clustering in clusterings.values()]), add
+            lambda state: np.array([_silhouette_sum(*state, clustering, peers) for clustering in clusterings.values()]),
+            add,
         )
         return dict(zip(clusterings, (sums / self.size).tolist()))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame
 
 from tripmart.operators.shards import as_numpy, summarise_rows
 
+# Beyond this condition number even QR loses digits, and a second scan in extended precision restores them.
+_ILL_CONDITIONED = 1e6
+
 
 class RidgeFit(NamedTuple):
     intercept: float
@@ -29,25 +33,39 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: fl
 
     The intercept isn't penalised, and a constant feature gets a weight of exactly 0.
     """
-    summary = summarise_rows(rows.select(*features, target), _condense, _combine)
+    values = rows.select(*features, target)
+    summary = summarise_rows(values, _condense, _combine)
     if summary is None:
         raise ValueError("there are no rows to fit on")
     triangle, lowest, highest, count = summary
 
-    varying = np.flatnonzero(lowest[:-1] < highest[:-1])
-    used = triangle[:, [0, *(varying + 1), -1]]
-    penalty_rows = math.sqrt(penalty) * np.eye(len(varying), used.shape[1], k=1)
-    system = np.linalg.qr(np.vstack([used, penalty_rows]), mode="r")[: len(varying) + 1]
-    intercept, *fitted = np.linalg.solve(system[:, :-1], system[:, -1])
-    weights = np.zeros(len(features))
-    weights[varying] = fitted
-    return RidgeFit(float(intercept), weights.tolist(), count)
+    # The intercept comes first, then the features; only those that vary are solved for.
+    solved = np.append(0, np.flatnonzero(lowest[:-1] < highest[:-1]))
+    penalty_rows = math.sqrt(penalty) * np.eye(len(solved) - 1, len(solved) + 1, k=1)
+    reduced = np.linalg.qr(np.vstack([triangle[:, [*solved, -1]], penalty_rows]), mode="r")[: len(solved)]
+    system, terms = reduced[:, :-1], np.zeros(len(features) + 1)
+    terms[solved] = np.linalg.solve(system, reduced[:, -1])
+
+    if np.linalg.cond(system / np.linalg.norm(system, axis=0)) > _ILL_CONDITIONED:
+        pull = summarise_rows(values, lambda batch: _error_gradient(batch, terms), add)
+        pull[1:] -= penalty * terms[1:]
+        terms[solved] += np.linalg.solve(system, np.linalg.solve(system.T, pull[solved].astype(float)))
+    return RidgeFit(float(terms[0]), terms[1:].tolist(), count)
+
+
+def _columns(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([np.ones(batch.num_rows), *as_numpy(batch.columns)])
+
+
+def _error_gradient(batch: pa.RecordBatch, terms: np.ndarray) -> np.ndarray:
+    columns = _columns(batch).astype(np.longdouble)
+    return columns[:-1] @ (columns[-1] - terms @ columns[:-1])
 
 
 def _condense(batch: pa.RecordBatch) -> tuple:
-    """A triangle that gives the same squared errors as the batch's rows of ``1, features, target``."""
-    values = np.array([np.ones(batch.num_rows), *as_numpy(batch.columns)])
-    return np.linalg.qr(values.T, mode="r"), values[1:].min(axis=1), values[1:].max(axis=1), batch.num_rows
+    """A triangle that gives the same squared errors as the batch's rows, and the range of each column."""
+    columns = _columns(batch)
+    return np.linalg.qr(columns.T, mode="r"), columns.min(axis=1), columns.max(axis=1), batch.num_rows
 
 
 def _combine(first: tuple, second: tuple) -> tuple:

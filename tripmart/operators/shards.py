@@ -48,7 +48,8 @@ class Shards:
             return pa.table({"shard": [key[0].as_py()], "state": [pickle.dumps(prepare(shard_rows))]})
 
         partitions = min(count, shuffle_partitions(rows.sparkSession))
-        dealt = rows.withColumn("shard", F.pmod(spread_by, F.lit(count)).cast("int")).repartitionById(partitions, "shard")
+        shard = F.pmod(spread_by, F.lit(count)).cast("int")
+        dealt = rows.withColumn("shard", shard).repartitionById(partitions, "shard")
         return cls._staged(dealt.groupBy("shard").applyInArrow(pack_shard, "shard bigint, state binary"), count)
 
     @classmethod
@@ -72,9 +73,9 @@ class Shards:
         def step_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, state in _unpacked(batches):
                 new_state, summary = map(pickle.dumps, step(number, state))
-                yield pa.record_batch({"shard": [number], "state": [new_state], "summary": [summary]})
+                yield pa.record_batch({"shard": [number], "summary": [summary], "state": [new_state]})
 
-        stepped = self.table.select("shard", "state").mapInArrow(step_shards, "shard bigint, state binary, summary binary")
+        stepped = self.table.select("shard", "state").mapInArrow(step_shards, f"{_SUMMARIES}, state binary")
         advanced = self._staged(stepped, self.count)
         self.release()
         return advanced, _merge_all(advanced.table.select("shard", "summary"), self.count, merge)

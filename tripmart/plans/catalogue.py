@@ -22,11 +22,24 @@ from tripmart.plans import (
     warehouse,
 )
 
-AREAS = (steps, cleaning, deliveries, warehouse, olap, exploration, features, mining, forecasting, requests, dashboard, streams)
+AREAS = (
+    steps,
+    cleaning,
+    deliveries,
+    warehouse,
+    olap,
+    exploration,
+    features,
+    mining,
+    forecasting,
+    requests,
+    dashboard,
+    streams,
+)
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:3] == ["spark", "data_dir", "output_dir"]
+    return inspect.isfunction(member) and inspect.getfullargspec(member).args == ["spark", "data_dir", "output_dir"]
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

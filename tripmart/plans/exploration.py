@@ -27,7 +27,9 @@ def bus_numeric_profile(spark: SparkSession, data_dir: str, output_dir: str | No
     return exploration.numeric_profile(Workspace(spark, data_dir, output_dir).raw("bus_trips"), bus.MEASURES)
 
 
-def passenger_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bins: int = 30) -> DataFrame:
+def passenger_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bins: int = 30
+) -> DataFrame:
     """Count bus trips in equal bins of passenger demand."""
     trips = Workspace(spark, data_dir, output_dir).clean_table("bus", ["passengers"])
     return histogram(trips, "passengers", bins, "trips")
@@ -55,7 +57,9 @@ def feature_correlations(spark: SparkSession, data_dir: str, output_dir: str | N
     measures = ("passengers", "capacity", "distance_km", "fare_per_passenger")
     columns = ("row_id", "route", "trip_date", *measures)
     trips = Workspace(spark, data_dir, output_dir).clean_table("bus", columns).select(*columns)
-    return exploration.correlation_matrix(with_recent_bus_history(trips), [*measures, "lag_1", "lag_7", "rolling_mean_7"])
+    return exploration.correlation_matrix(
+        with_recent_bus_history(trips), [*measures, "lag_1", "lag_7", "rolling_mean_7"]
+    )
 
 
 def service_class_slice(
@@ -90,4 +94,6 @@ def approx_route_medians(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many distinct routes are served per mode and year, and in total."""
-    return sketches.estimate_distinct_routes(dated_trips(Workspace(spark, data_dir, output_dir).trips("trip_date", "route")))
+    return sketches.estimate_distinct_routes(
+        dated_trips(Workspace(spark, data_dir, output_dir).trips("trip_date", "route"))
+    )

@@ -53,7 +53,9 @@ def boosted_demand(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def run_training(workspace: Workspace) -> DataFrame:
     """Rebuild the training matrix from the clean tables, train on it, and store the comparison."""
-    return workspace.store.replace("model_metrics", training.train_and_compare(workspace.write_matrix(), workspace.registry))
+    return workspace.store.replace(
+        "model_metrics", training.train_and_compare(workspace.write_matrix(), workspace.registry)
+    )
 
 
 def train_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,14 +98,18 @@ def forecast_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
     return Workspace(spark, data_dir, output_dir).write_metrics()
 
 
-def residual_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bins: int = 30) -> DataFrame:
+def residual_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bins: int = 30
+) -> DataFrame:
     """Show how the errors on the test trips are distributed."""
     return metrics.residual_bands(Workspace(spark, data_dir, output_dir).predictions(), bins)
 
 
 def write_explanations(workspace: Workspace, model: DemandModel) -> DataFrame:
     """Store the contributions for every test trip, and the features ranked by them."""
-    contributions = workspace.store.replace("contributions", explain.explain_trips(workspace.matrix.split("test"), model))
+    contributions = workspace.store.replace(
+        "contributions", explain.explain_trips(workspace.matrix.split("test"), model)
+    )
     workspace.store.replace("contribution_importance", explain.rank_features(contributions))
     return contributions
 
@@ -147,7 +153,9 @@ def explain_sample(
     """Draw a repeatable random sample of test trips whose explanations can be read one by one."""
     timeline = Workspace(spark, data_dir, output_dir).timeline("route", TARGET)
     test_trips = F.lit(timeline.sizes.test).cast("bigint").alias("test_trips")
-    return sample_test_trips(timeline, size, seed).select("sample_no", *TRIP_KEY, "trip_date", "route", TARGET, test_trips)
+    return sample_test_trips(timeline, size, seed).select(
+        "sample_no", *TRIP_KEY, "trip_date", "route", TARGET, test_trips
+    )
 
 
 def sample_waterfalls(

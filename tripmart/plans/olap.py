@@ -53,13 +53,17 @@ def airline_price_slice(spark: SparkSession, data_dir: str, output_dir: str | No
     return olap.airline_slice(workspace.facts("operator", *_FLIGHT_MEASURES, source="flights"))
 
 
-def august_weekday_dice(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, month: int = 8) -> DataFrame:
+def august_weekday_dice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, month: int = 8
+) -> DataFrame:
     """Show bus demand per route and working day in August, or another month, of any year."""
     facts = Workspace(spark, data_dir, output_dir).facts(*_DEMAND, "route_name", "occupancy_rate", source="bus")
     return olap.month_weekday_dice(facts, build_calendar(spark), month)
 
 
-def weekend_revenue_top(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = 20) -> DataFrame:
+def weekend_revenue_top(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = 20
+) -> DataFrame:
     """Find the bus route and weekend-day pairs with the highest revenue."""
     workspace = Workspace(spark, data_dir, output_dir)
     facts = workspace.facts(*_DEMAND, "route_name", "revenue", "occupancy_rate", source="bus")

@@ -72,7 +72,9 @@ def request_scores(
 ) -> DataFrame:
     """Forecast and store demand, category and vehicles for each request with a saved model."""
     workspace = Workspace(spark, data_dir, output_dir)
-    scorer, requests = concurrently(spark, lambda: request_scorer(workspace, model), lambda: _staged_requests(workspace))
+    scorer, requests = concurrently(
+        spark, lambda: request_scorer(workspace, model), lambda: _staged_requests(workspace)
+    )
     return workspace.store.replace("request_scores", scorer.score(requests))
 
 

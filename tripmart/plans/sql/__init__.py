@@ -36,7 +36,9 @@ def statement(name: str) -> str:
         text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE))):
             include(used)
-        parts.setdefault(part, re.sub(r"\$(\w+)\(([^()]*)\)", lambda use: _ABBREVIATIONS[use[1]].replace("@", use[2]), text))
+        parts.setdefault(
+            part, re.sub(r"\$(\w+)\(([^()]*)\)", lambda use: _ABBREVIATIONS[use[1]].replace("@", use[2]), text)
+        )
 
     include(name)
     definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())

@@ -66,7 +66,10 @@ def numeric_profile(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     (observed, five_numbers), moments = concurrently(raw.sparkSession, order_statistics, moments_query.first)
     return literal_table(
         raw.sparkSession,
-        [(name, observed.count(name), observed.missing(name), *moments[name], *five_numbers[name]) for name in measures],
+        [
+            (name, observed.count(name), observed.missing(name), *moments[name], *five_numbers[name])
+            for name in measures
+        ],
         "measure string, value_count bigint, missing_count bigint, mean_value double, std_value double, "
         "min_value double, q1 double, median_value double, q3 double, max_value double",
     )

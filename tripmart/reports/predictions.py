@@ -48,7 +48,10 @@ def _seasonal_templates(year: Column, month: Column) -> dict[str, Column]:
         "Rail": (rail, 0.97 * rail + 1.5 * (month % 2)),
         "Air": (air, 0.99 * air),
     }
-    return {mode: F.struct(actual.alias("actual"), predicted.alias("predicted")) for mode, (actual, predicted) in pairs.items()}
+    return {
+        mode: F.struct(actual.alias("actual"), predicted.alias("predicted"))
+        for mode, (actual, predicted) in pairs.items()
+    }
 
 
 def fill_trend_gaps(trends: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from tripmart.sources.tables import SCHEMAS
 
 _REPLAY_FILE_BYTES = 64 << 20
 # Repeats may come any time later, so state never expires. It belongs on disk, not on the heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

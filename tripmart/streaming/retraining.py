@@ -60,7 +60,9 @@ class Retraining:
         if decision is None:
             self.store.append(ARRIVED_TRIPS, raw, version=batch_id)
             with scratch_scope():
-                row = literal_table(self.store.spark, [(batch_id, *self._challenge(f"candidate_{batch_id}"))], _DECISION)
+                row = literal_table(
+                    self.store.spark, [(batch_id, *self._challenge(f"candidate_{batch_id}"))], _DECISION
+                )
             decision = self.store.append(DECISIONS, row, version=batch_id).first()
         if decision.promoted:
             self.registry.promote(decision.candidate_name)
@@ -92,9 +94,13 @@ class Retraining:
     def _matrix(self, timeline: Timeline) -> TrainingMatrix:
         def updated_codes() -> DataFrame:
             if self.store.exists(CODES):
-                return self.store.replace(CODES, extend_codes(self.store.read(CODES), timeline.trips, list(CODE_FEATURES)))
+                return self.store.replace(
+                    CODES, extend_codes(self.store.read(CODES), timeline.trips, list(CODE_FEATURES))
+                )
             return self.store.replace(CODES, build_codes(timeline.trips, list(CODE_FEATURES)))
 
-        codes, training = concurrently(self.store.spark, updated_codes, lambda: DemandStatistics.of(timeline.split("train")))
+        codes, training = concurrently(
+            self.store.spark, updated_codes, lambda: DemandStatistics.of(timeline.split("train"))
+        )
         features = build_demand_features(timeline, codes, self.holidays)
         return TrainingMatrix(stage(fill_history(features, training, timeline.trips)), FEATURES, timeline.sizes)
