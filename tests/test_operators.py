@@ -15,7 +15,7 @@ from tripmart.operators.histogram import histogram
 from tripmart.operators.history import previous_columns, with_history
 from tripmart.operators.numbering import number_rows
 from tripmart.operators.quantiles import Distributions, group_medians
-from tripmart.operators.repeats import content_digest
+from tripmart.operators.repeats import collapse_repeats, content_digest
 from tripmart.operators.skew import find_hot_keys, lookup
 from tripmart.session import overridden_settings
 
@@ -142,6 +142,8 @@ def test_histogram_agrees_with_numpy(spark, values):
     assert (list(found["count"]), list(found.bin_start)) == (list(counts), list(edges[:-1]))
 
 
-def test_digests_tell_null_empty_and_shifted_values_apart(spark):
+def test_digests_and_fingerprints_tell_null_empty_and_shifted_values_apart(spark):
     rows = table_of(spark, a=["x", None, "x", "", 'x","', "null", "x"], b=[None, "x", "", "x", "", "x", '","'])
     assert rows.select(content_digest(["a", "b"])).distinct().count() == 7
+    twice = rows.withColumn("row_id", F.explode(F.lit([5, 3])))
+    assert collapse_repeats(twice, keep=[]).collect() == [(3, 2)] * 7

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.etl.cleaned import Cap, Cleaned, outlier_fences
+from tripmart.etl.mapping import copied, derived, parse_distinct
 from tripmart.functions.numeric import clamp
 from tripmart.functions.parsing import parse_date, parse_number
 from tripmart.functions.text import tidy_name
 from tripmart.operators.quantiles import Distributions, interpolate, neighbour_ranks
-from tripmart.operators.repeats import collapse_repeats
 from tripmart.sources.scratch import stage
 from tripmart.sources.tables import BUS_COLUMNS
 
@@ -26,25 +26,25 @@ MEASURES = (
     "revenue",
     "fuel_consumed_liters",
 )
-NAMES = ("route", "bus_type", "depot", "month_name", "day_of_week")
 
 _PARSERS = {
-    "bus_id": F.col,
-    "trip_date": parse_date,
-    **dict.fromkeys(MEASURES, parse_number),
-    **dict.fromkeys(NAMES, tidy_name),
+    "bus_id": copied("bus_id"),
+    **{name: derived(tidy_name, name) for name in ("route", "bus_type", "depot")},
+    "trip_date": derived(parse_date, "trip_date"),
+    **{name: derived(parse_number, name) for name in MEASURES},
+    **{name: derived(tidy_name, name) for name in ("month_name", "day_of_week")},
 }
 _QUARTILES = (0.25, 0.75)
 
 
 def typed_bus_columns(columns: Collection[str] = BUS_COLUMNS) -> list[Column]:
     """The raw columns parsed or tidied, in table order. Each depends on its own row alone."""
-    return [_PARSERS[name](name).alias(name) for name in BUS_COLUMNS if name in columns]
+    return [rule.column().alias(name) for name, rule in _PARSERS.items() if name in columns]
 
 
 def parse_bus(raw: DataFrame, columns: Collection[str] = BUS_COLUMNS) -> DataFrame:
     """Distinct trips with typed columns. Missing numbers and bad dates are null."""
-    return collapse_repeats(raw).select("row_id", *typed_bus_columns({*columns, "trip_date"}), "copies")
+    return parse_distinct(raw, _PARSERS, {*columns, "trip_date"})
 
 
 def clean_bus(raw: DataFrame, columns: Collection[str] = BUS_COLUMNS) -> Cleaned:

@@ -7,12 +7,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tripmart.etl.cleaned import Cap, Cleaned, outlier_fences, whole_passengers
+from tripmart.etl.mapping import derived, parse_distinct
 from tripmart.functions.calendar import calendar_fields
 from tripmart.functions.parsing import clock_minutes, duration_minutes, parse_date, parse_number, stop_count
 from tripmart.functions.text import route_name, tidy_name
 from tripmart.operators.codes import build_codes, with_codes
 from tripmart.operators.quantiles import Distributions
-from tripmart.operators.repeats import collapse_repeats
 from tripmart.operators.skew import lookup
 from tripmart.sources.scratch import stage
 
@@ -20,19 +20,16 @@ LOW_COST_TIER = 2
 # The filled columns, each with the value that fills it when no row has one.
 FILL_DEFAULTS = {"duration_minutes": 60.0, "passengers": 0.0}
 
-# Each clean column's parser and the raw column it reads.
 _PARSERS = {
-    "airline": (tidy_name, "airline"),
-    "date_of_journey": (parse_date, "date_of_journey"),
-    "source_city": (tidy_name, "source_city"),
-    "destination_city": (tidy_name, "destination_city"),
-    "additional_info": (tidy_name, "additional_info"),
-    "duration_minutes": (lambda text: duration_minutes(text).cast("double"), "duration"),
-    "num_stops": (stop_count, "total_stops"),
-    "price": (parse_number, "price"),
-    "passengers": (parse_number, "passengers"),
-    "dep_minutes": (clock_minutes, "dep_time"),
-    "arr_minutes": (clock_minutes, "arrival_time"),
+    "airline": derived(tidy_name, "airline"),
+    "date_of_journey": derived(parse_date, "date_of_journey"),
+    **{name: derived(tidy_name, name) for name in ("source_city", "destination_city", "additional_info")},
+    "duration_minutes": derived(lambda text: duration_minutes(text).cast("double"), "duration"),
+    "num_stops": derived(stop_count, "total_stops"),
+    "price": derived(parse_number, "price"),
+    "passengers": derived(parse_number, "passengers"),
+    "dep_minutes": derived(clock_minutes, "dep_time"),
+    "arr_minutes": derived(clock_minutes, "arrival_time"),
 }
 CLEAN_COLUMNS = tuple(_PARSERS)
 FEATURE_COLUMNS = (
@@ -53,8 +50,7 @@ FEATURE_COLUMNS = (
 
 def parse_flights(raw: DataFrame, columns: Collection[str] = CLEAN_COLUMNS) -> DataFrame:
     """Distinct flights with typed columns. Missing numbers and bad dates are null."""
-    typed = [parser(text).alias(name) for name, (parser, text) in _PARSERS.items() if name in columns]
-    return collapse_repeats(raw).select("row_id", *typed, "copies")
+    return parse_distinct(raw, _PARSERS, columns)
 
 
 def clean_flights(raw: DataFrame, columns: Collection[str] = CLEAN_COLUMNS) -> Cleaned:

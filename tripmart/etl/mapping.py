@@ -1,4 +1,4 @@
-"""Declaring how the clean tables of different sources supply one common schema."""
+"""Columns declared as rules that name their inputs, so that a job computes only those it needs."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.repeats import collapse_repeats
+
 
 class NoSourcesError(LookupError):
     """None of the sources that a job could work with is present."""
@@ -17,11 +19,14 @@ class NoSourcesError(LookupError):
 
 @dataclass(frozen=True)
 class Rule:
-    """How one source supplies a column: ``build`` is called with the names of its ``inputs``."""
+    """How a column is made: ``build`` is called with the names of its ``inputs``."""
 
     build: Callable[..., Column]
     inputs: tuple[str, ...]
 
+    def column(self) -> Column:
+        return self.build(*self.inputs)
+
 
 def copied(column: str) -> Rule:
     return Rule(F.col, (column,))
@@ -35,13 +40,16 @@ def fixed(value: Any) -> Rule:
     return Rule(lambda: F.lit(value), ())
 
 
+def parse_distinct(raw: DataFrame, parsers: Mapping[str, Rule], columns: Collection[str]) -> DataFrame:
+    """The distinct rows of a raw table: ``row_id``, those ``columns`` that have a parser, and ``copies``."""
+    wanted = {name: rule for name, rule in parsers.items() if name in columns}
+    distinct = collapse_repeats(raw, {text for rule in wanted.values() for text in rule.inputs})
+    return distinct.select("row_id", *[rule.column().alias(name) for name, rule in wanted.items()], "copies")
+
+
 @dataclass(frozen=True)
 class SourceMapping:
-    """Column ``types`` of a common schema, and each source's ``rules``; a column without a rule is null.
-
-    Because rules name their inputs, a job that wants a few common columns can have just the clean
-    columns behind them computed.
-    """
+    """Column ``types`` of a common schema, and each source's ``rules``; a column without a rule is null."""
 
     types: Mapping[str, str]
     rules: Mapping[str, Mapping[str, Rule]]
@@ -58,5 +66,4 @@ class SourceMapping:
         return reduce(DataFrame.union, parts).toDF(*names)
 
     def _column(self, source: str, name: str) -> Column:
-        rule = self.rules[source].get(name, fixed(None))
-        return rule.build(*rule.inputs).cast(self.types[name])
+        return self.rules[source].get(name, fixed(None)).column().cast(self.types[name])

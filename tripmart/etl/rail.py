@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.etl.cleaned import Cleaned, whole_passengers
-from tripmart.functions.numeric import first_match, recode
+from tripmart.etl.mapping import copied, derived, parse_distinct
+from tripmart.functions.numeric import first_match, flag, recode
 from tripmart.functions.parsing import elapsed_minutes, parse_number, timetable_minutes
-from tripmart.functions.text import tidy_name
+from tripmart.functions.text import PADDING, tidy_name, trimmed
 from tripmart.operators.quantiles import Distributions
-from tripmart.operators.repeats import collapse_repeats
 from tripmart.sources.scratch import stage
 
 # Train types and the words that mark them in a train's name; the first match wins.
@@ -34,75 +36,60 @@ WEEKEND_DAYS = ("sat", "sun")
 # The measures, each with the value that fills it when no row has one.
 MEASURE_DEFAULTS = {"distance_km": 500.0, "passengers": 0.0}
 
-NAMES = ("train_name", "source_station", "destination_station")
-SCHEDULE_COLUMNS = (
-    "train_no",
-    *NAMES,
-    *MEASURE_DEFAULTS,
-    "dep_minutes",
-    "arr_minutes",
-    "duration_minutes",
-    "train_type",
-    "train_type_encoded",
-)
-SERVICE_COLUMNS = (
-    *(f"has_{name.lower()}" for name in COACH_CLASSES),
-    "num_classes",
-    "num_intermediate_stops",
-    *(f"runs_{days}" for days in (*WEEKDAYS, *WEEKEND_DAYS, "weekday", "weekend", "daily")),
-)
-CLEAN_COLUMNS = (*SCHEDULE_COLUMNS, *SERVICE_COLUMNS)
-
 
 def train_type(name: Column | str) -> Column:
     upper = F.upper(name)
-    return first_match(
-        ((upper.rlike("|".join(words)), kind) for kind, words in TRAIN_TYPES.items()), DEFAULT_TRAIN_TYPE
-    )
-
-
-def service_flags() -> list[Column]:
-    """``SERVICE_COLUMNS``, from the raw lists of coach classes, running days and stops."""
-    classes = f"coalesce(nullif(classes, ''), '{DEFAULT_COACH_CLASS}')"
-    pad = r"\p{IsWhite_Space}*"
-    runs = {day: f"contains(lower(days_of_week), '{day}')" for day in (*WEEKDAYS, *WEEKEND_DAYS)}
-    conditions = {
-        **{f"has_{name.lower()}": rf"{classes} RLIKE r'(\A|,){pad}{name}{pad}(,|\z)'" for name in COACH_CLASSES},
-        **{f"runs_{day}": condition for day, condition in runs.items()},
-        "runs_weekday": " OR ".join(runs[day] for day in WEEKDAYS),
-        "runs_weekend": " OR ".join(runs[day] for day in WEEKEND_DAYS),
-        "runs_daily": " AND ".join(runs.values()),
-    }
-    expressions = {
-        **{name: f"if({condition}, 1, 0)" for name, condition in conditions.items()},
-        "num_classes": f"{_occurrences(classes, ',')} + 1",
-        "num_intermediate_stops": f"coalesce({_occurrences('intermediate_stops', '|')}, 0)",
-    }
-    return [F.expr(f"{expressions[name]} AS {name}") for name in SERVICE_COLUMNS]
-
-
-def _occurrences(text: str, character: str) -> str:
-    return f"octet_length({text}) - octet_length(replace({text}, '{character}'))"
-
-
-def parse_rail(raw: DataFrame) -> DataFrame:
-    """Distinct schedules with typed columns. Missing numbers are null."""
-    typed = collapse_repeats(raw).select(
-        "row_id",
-        "train_no",
-        *[tidy_name(name).alias(name) for name in NAMES],
-        *[parse_number(name).alias(name) for name in MEASURE_DEFAULTS],
-        timetable_minutes("departure_time").alias("dep_minutes"),
-        timetable_minutes("arrival_time").alias("arr_minutes"),
-        *service_flags(),
-        "copies",
-    )
-    return typed.withColumns(
-        {
-            "duration_minutes": elapsed_minutes(F.col("dep_minutes"), F.col("arr_minutes")),
-            "train_type": train_type("train_name"),
-        }
-    )
+    rules = [(upper.rlike("|".join(words)), kind) for kind, words in TRAIN_TYPES.items()]
+    return first_match(rules, DEFAULT_TRAIN_TYPE)
+
+
+def _run_minutes(departure: str, arrival: str) -> Column:
+    return elapsed_minutes(timetable_minutes(departure), timetable_minutes(arrival))
+
+
+def _coach_classes(classes: str) -> Column:
+    return F.coalesce(F.nullif(classes, F.lit("")), F.lit(DEFAULT_COACH_CLASS))
+
+
+def _has_class(wanted: str, classes: str) -> Column:
+    return flag(_coach_classes(classes).rlike(rf"(?:\A|,){PADDING}{wanted}{PADDING}(?:,|\z)"))
+
+
+def _stop_count(stops: str) -> Column:
+    return F.coalesce(F.octet_length(stops) - F.octet_length(F.replace(stops, F.lit("|"))), F.lit(0))
+
+
+def _runs_on(days: Sequence[str], combine: Callable[[Column, Column], Column], listed: str) -> Column:
+    text = F.lower(listed)
+    return flag(reduce(combine, map(text.contains, days)))
+
+
+_SCHEDULE_PARSERS = {
+    "train_no": copied("train_no"),
+    **{name: derived(tidy_name, name) for name in ("train_name", "source_station", "destination_station")},
+    **{name: derived(parse_number, name) for name in MEASURE_DEFAULTS},
+    "dep_minutes": derived(timetable_minutes, "departure_time"),
+    "arr_minutes": derived(timetable_minutes, "arrival_time"),
+    "duration_minutes": derived(_run_minutes, "departure_time", "arrival_time"),
+    "train_type": derived(lambda name: train_type(trimmed(name)), "train_name"),
+}
+_SERVICE_PARSERS = {
+    **{f"has_{name.lower()}": derived(partial(_has_class, name), "classes") for name in COACH_CLASSES},
+    "num_classes": derived(lambda classes: F.size(F.split(_coach_classes(classes), ",")), "classes"),
+    "num_intermediate_stops": derived(_stop_count, "intermediate_stops"),
+    **{f"runs_{day}": derived(partial(_runs_on, [day], or_), "days_of_week") for day in WEEKDAYS + WEEKEND_DAYS},
+    "runs_weekday": derived(partial(_runs_on, WEEKDAYS, or_), "days_of_week"),
+    "runs_weekend": derived(partial(_runs_on, WEEKEND_DAYS, or_), "days_of_week"),
+    "runs_daily": derived(partial(_runs_on, WEEKDAYS + WEEKEND_DAYS, and_), "days_of_week"),
+}
+SCHEDULE_COLUMNS = (*_SCHEDULE_PARSERS, "train_type_encoded")
+SERVICE_COLUMNS = tuple(_SERVICE_PARSERS)
+CLEAN_COLUMNS = (*SCHEDULE_COLUMNS, *SERVICE_COLUMNS)
+
+
+def parse_rail(raw: DataFrame, columns: Collection[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Distinct schedules with typed columns and service flags. Missing numbers are null."""
+    return parse_distinct(raw, _SCHEDULE_PARSERS | _SERVICE_PARSERS, columns)
 
 
 def clean_rail(raw: DataFrame, columns: Collection[str] = CLEAN_COLUMNS) -> Cleaned:
@@ -111,9 +98,7 @@ def clean_rail(raw: DataFrame, columns: Collection[str] = CLEAN_COLUMNS) -> Clea
     Only the named ``columns`` are computed.
     """
     wanted = [name for name in CLEAN_COLUMNS if name in columns]
-    needed = {"row_id", "copies", *wanted, *(["train_type"] if "train_type_encoded" in wanted else [])}
-    typed = parse_rail(raw)
-    parsed = stage(typed.select(*[name for name in typed.columns if name in needed]))
+    parsed = stage(parse_rail(raw, [*wanted, "train_type"] if "train_type_encoded" in wanted else wanted))
 
     defaults = {name: default for name, default in MEASURE_DEFAULTS.items() if name in wanted}
     medians = Distributions(parsed, list(defaults)).medians(defaults)

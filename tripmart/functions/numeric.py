@@ -44,3 +44,8 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
 def recode(key: Column, mapping: Mapping[Any, Any], default: Any = None) -> Column:
     """Translate ``key`` through a short dictionary."""
     return first_match(((key == known, result) for known, result in mapping.items()), default)
+
+
+def uniform_draw(hashed: Column) -> Column:
+    """A 64-bit hash as a number in (0, 1]: a random draw that is the same on every run and retry."""
+    return F.greatest(hashed / 2.0**64 + 0.5, F.lit(2.0**-64))

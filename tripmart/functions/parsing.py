@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.text import trimmed
+from tripmart.functions.text import PADDING, trimmed
 
 MAX_MAGNITUDE = 1e9
 MINUTES_PER_DAY = 1440
 
-_PAD = r"\p{IsWhite_Space}*+"
 _PLAIN_NUMBER = r"\A\d{1,8}+(?:\.\d*+)?\z"
-_NUMBER = rf"\A{_PAD}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PAD}\z"
-_ISO_DAY = rf"\A{_PAD}((?!0000)\d{{4}}-\d\d-\d\d){_PAD}\z"
-_TIMETABLE_TIME = rf"\A{_PAD}(\d{{1,4}}){_PAD}:{_PAD}(\d{{1,4}}){_PAD}(?::|\z)"
-_CLOCK_TIME = rf"\A{_PAD}([01]?\d|2[0-3]):([0-5]?\d){_PAD}\z"
+_NUMBER = rf"\A{PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){PADDING}\z"
+_ISO_DAY = rf"\A{PADDING}((?!0000)\d{{4}}-\d\d-\d\d){PADDING}\z"
+_TIMETABLE_TIME = rf"\A{PADDING}(\d{{1,4}}){PADDING}:{PADDING}(\d{{1,4}}){PADDING}(?::|\z)"
+_CLOCK_TIME = rf"\A{PADDING}([01]?\d|2[0-3]):([0-5]?\d){PADDING}\z"
 _DURATION = r"\A(?:\d{1,4} *h(?: *\d{1,4}(?: *min)?)?|\d{1,4} *min)\z"
 
 

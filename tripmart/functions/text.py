@@ -12,6 +12,7 @@ WHITE_SPACE = (
     + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 UNKNOWN = "Unknown"
 
 _PLAINLY_TIDY = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.numeric import uniform_draw
 from tripmart.operators.shards import Shards, as_numpy
 from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree
 
@@ -115,9 +116,9 @@ def _shard_count(rows: int) -> int:
 
 
 def _bin_edges(rows: DataFrame, features: Sequence[str], position: str, tasks: Sequence[BoostTask]) -> list[np.ndarray]:
-    """Candidate thresholds: as in MLlib, quantiles of a fixed-size sample of the fitted rows."""
-    fitted = rows.where(F.col(position) <= max(task.fit_through for task in tasks))
-    sample = fitted.orderBy(F.xxhash64(position)).limit(_BINNING_SAMPLE)
+    """Candidate thresholds: as in MLlib, quantiles of a sample of the fitted rows whose size doesn't grow."""
+    fitted = max(task.fit_through for task in tasks)
+    sample = rows.where((F.col(position) <= fitted) & (uniform_draw(F.xxhash64(position)) <= _BINNING_SAMPLE / fitted))
     shares = ", ".join(f"{step / BINS}d" for step in range(1, BINS))
     quantiles = sample.selectExpr(*[f"percentile({name}, array({shares}))" for name in features]).first()
     return [np.unique(values) for values in quantiles]

@@ -64,7 +64,10 @@ def with_history(
     )
     if groups.hashes:
         hot_rows = (rows if seed_source is None else seed_source).where(groups.is_hot).withColumn("_slice", slice_no)
-        seeds = [_total_seeds(hot_rows, [*keys, *further], value, name) for name, further in means.items()]
+        # All means are totalled from the same finest cells, so they share one scan.
+        cell = dict.fromkeys([*keys, "_slice", *(key for further in means.values() for key in further)])
+        cells = hot_rows.groupBy(*cell).agg(F.sum(value).alias("total"), F.count("*").alias("size"))
+        seeds = [_total_seeds(cells, [*keys, *further], name) for name, further in means.items()]
         seeds += [_latest_seeds(hot_rows, keys, position, value, lags)] if lags else []
         for seed in seeds:
             sliced = sliced.unionByName(seed, allowMissingColumns=True)
@@ -83,7 +86,7 @@ def with_history(
     return sliced.withColumns(columns).where("_seed IS NULL").drop("_slice", "_seed")
 
 
-def _total_seeds(hot_rows: DataFrame, keys: list[str], value: str, mean: str) -> DataFrame:
+def _total_seeds(cells: DataFrame, keys: list[str], mean: str) -> DataFrame:
     """One row per slice with the sum and count of all earlier slices; having no position, it sorts first."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seed = F.struct(
@@ -91,7 +94,7 @@ def _total_seeds(hot_rows: DataFrame, keys: list[str], value: str, mean: str) ->
         F.sum("total").over(earlier).alias("total"),
         F.sum("size").over(earlier).alias("size"),
     )
-    totals = hot_rows.groupBy(*keys, "_slice").agg(F.sum(value).alias("total"), F.count("*").alias("size"))
+    totals = cells.groupBy(*keys, "_slice").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
     return totals.select(*keys, "_slice", seed.alias("_seed"))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.numeric import uniform_draw
 from tripmart.operators.shards import as_numpy
 from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree
 
@@ -54,7 +55,7 @@ def isolation_score(
     candidates = (
         rows.select(*values, F.xxhash64(F.lit(seed), *key).alias("identity"))
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("draw", F.xxhash64("identity", "tree") / 2.0**64 + 0.5)
+        .withColumn("draw", uniform_draw(F.xxhash64("identity", "tree")))
         .where(F.col("draw") <= candidate_share)
     )
     forest = Ensemble.from_nodes(0.0, candidates.groupBy("tree").applyInArrow(grow, _NODES).toArrow())

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.numeric import uniform_draw
 from tripmart.operators.shards import Shards, as_numpy
 from tripmart.session import concurrently
 
@@ -65,7 +66,7 @@ class KMeansSearch:
         self._shards, (sample, weights), distinct = concurrently(
             points.sparkSession,
             lambda: Shards.pack(drawn, F.col("draw"), math.ceil(self.size / _SHARD_POINTS), prepare),
-            lambda: _coreset(drawn, features),
+            lambda: _coreset(drawn, features, self.size),
             lambda: _matrix(drawn.drop("draw").distinct().orderBy(*features).limit(max_clusters).toArrow(), features),
         )
         # Nearly weightless distinct points let the sample seed as many clusters as the data can fill.
@@ -157,12 +158,14 @@ def _matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
     return np.column_stack(as_numpy(rows.select(features).columns))
 
 
-def _coreset(drawn: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _coreset(drawn: DataFrame, features: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample that favours far-out points, weighted so that sums over it are unbiased."""
     importance = F.expr(f"1 + ({' + '.join(f'{name} * {name}' for name in features)}) / {len(features)}")
-    uniform = F.greatest(F.col("draw") / 2.0**64 + 0.5, F.lit(2.0**-64))
-    ranked = drawn.select(*features, importance.alias("importance"), (importance / uniform).alias("priority"))
-    top = ranked.orderBy(F.desc("priority")).limit(CORESET_POINTS + 1).toArrow()
+    priority = importance / uniform_draw(F.col("draw"))
+    ranked = drawn.select(*features, importance.alias("importance"), priority.alias("priority"))
+    # Several times more points than needed pass this filter, however many there are in all.
+    contenders = ranked.where(F.col("priority") > size / (4 * CORESET_POINTS))
+    top = contenders.orderBy(F.desc("priority")).limit(CORESET_POINTS + 1).toArrow()
     cutoff = top["priority"][-1].as_py() if top.num_rows > CORESET_POINTS else 0.0
     sample = top.slice(0, CORESET_POINTS)
     return _matrix(sample, features), np.maximum(1.0, cutoff / sample["importance"].to_numpy())

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def collapse_repeats(rows: DataFrame, id_column: str = "row_id") -> DataFrame:
-    """Keep rows that are equal in all other columns once, under the smallest id, counting their ``copies``.
+def collapse_repeats(rows: DataFrame, keep: Collection[str]) -> DataFrame:
+    """Count rows that are equal in all columns but ``row_id`` once: ``keep``, the smallest id and ``copies``.
 
     Being an aggregation, it merges copies before the shuffle, however many there are of one row.
+    Columns that aren't kept still tell rows apart, but cross the shuffle only as a 128-bit
+    fingerprint; among a trillion rows, the chance of any mix-up is about 1e-15.
     """
-    content = [name for name in rows.columns if name != id_column]
-    return rows.groupBy(*content).agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
+    content = [name for name in rows.columns if name != "row_id"]
+    kept, others = [name for name in content if name in keep], [name for name in content if name not in keep]
+    # The hash skips nulls, so it is also told where they are.
+    hashed = ", ".join(f"`{name}`, isnull(`{name}`)" for name in others)
+    fingerprint = [F.expr(f"xxhash64({seed}, {hashed})") for seed in (1, 2) if others]
+    groups = rows.groupBy(*kept, *fingerprint).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+    return groups.select("row_id", *kept, "copies")
 
 
 def content_digest(columns: Sequence[str]) -> Column:

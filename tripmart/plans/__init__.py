@@ -3,5 +3,5 @@
 Every job is a function ``(spark, data_dir, output_dir=None, **options) -> DataFrame``. It always
 computes its own result. Its inputs, such as clean tables or a model, are read from ``output_dir``
 if an earlier job stored them there, and are derived from ``data_dir`` otherwise. Without
-``output_dir``, a job writes to a new folder under ``spark.checkpoint.dir``.
+``output_dir``, a job writes to a folder under ``spark.checkpoint.dir`` that ends with the application.
 """

@@ -73,15 +73,15 @@ def service_class_slice(
 def approx_cleaning_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate in one pass the quartiles of every measure that cleaning fills or caps."""
     workspace = Workspace(spark, data_dir, output_dir)
-    flight_measures = ("price", "passengers")
+    measures = {"bus": bus.MEASURES, "railways": tuple(rail.MEASURE_DEFAULTS), "flights": ("price", "passengers")}
     kept_rows = {
-        "bus": (bus.parse_bus(workspace.raw("bus_trips"), bus.MEASURES).dropna(subset="trip_date"), bus.MEASURES),
-        "railways": (rail.parse_rail(workspace.raw("rail_schedules")), tuple(rail.MEASURE_DEFAULTS)),
-        "flights": (flights.parse_flights(workspace.raw("flights"), flight_measures), flight_measures),
+        "bus": bus.parse_bus(workspace.raw("bus_trips"), measures["bus"]).dropna(subset="trip_date"),
+        "railways": rail.parse_rail(workspace.raw("rail_schedules"), measures["railways"]),
+        "flights": flights.parse_flights(workspace.raw("flights"), measures["flights"]),
     }
     estimates = [
-        sketches.estimate_quartiles(rows, measures).select(F.lit(source).alias("source_dataset"), "*")
-        for source, (rows, measures) in kept_rows.items()
+        sketches.estimate_quartiles(rows, measures[source]).select(F.lit(source).alias("source_dataset"), "*")
+        for source, rows in kept_rows.items()
     ]
     return reduce(DataFrame.union, estimates)
 

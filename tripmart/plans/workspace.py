@@ -38,7 +38,7 @@ from tripmart.mining.clusters import cluster_routes
 from tripmart.mining.routes import PROFILE_INPUTS, route_profiles
 from tripmart.operators.codes import build_codes
 from tripmart.session import concurrently
-from tripmart.sources.scratch import stage, unused_path
+from tripmart.sources.scratch import scratch_folder, stage
 from tripmart.sources.store import TableStore
 from tripmart.sources.tables import TABLE_OF_SOURCE, read_table, table_exists
 from tripmart.warehouse.facts import TRIP_FACTS
@@ -73,7 +73,7 @@ class Workspace:
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.store = TableStore(spark, output_dir or unused_path(spark, "output"))
+        self.store = TableStore(spark, output_dir or scratch_folder(spark, "output").path)
         self.warehouse = TableStore(spark, warehouse_dir) if warehouse_dir else self.store.child("warehouse")
         self.registry = ModelRegistry(self.store.child("models"))
         self._stored_sources_only = stored_sources_only

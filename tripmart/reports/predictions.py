@@ -26,7 +26,7 @@ BUS_SEASON = [38.2, 41.5, 43.1, 47.8, 51.2, 44.6, 39.8, 42.4, 45.1, 49.3, 46.2,
 RAIL_SEASON = [226.6, 220.6, 204.2, 231.2, 248.5, 211.7, 228.5, 225.0, 218.4, 242.6, 236.8, 230.1]
 
 # Pages that end within this many matches are a top-k; deeper ones take a distributed sort.
-_SHALLOW_MATCHES = 10_000
+_SHALLOW_MATCHES = 2_000
 
 
 def trends_by_month(predictions: DataFrame) -> DataFrame:

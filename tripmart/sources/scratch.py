@@ -31,13 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unused_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark)}/tripmart-{label}-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     """A new folder, removed when the enclosing ``scratch_scope`` or else the application ends."""
-    folder = OwnedFolder(spark, unused_path(spark, label))
+    folder = OwnedFolder(spark, f"{shared_folder(spark)}/tripmart-{label}-{uuid.uuid4().hex}")
     folder.remove_on_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
