@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 
 import pytest
@@ -42,12 +43,13 @@ def tables(rows, tmp_path_factory) -> str:
 
 @pytest.fixture
 def run_interrupted(spark, rows, tables, store, tmp_path):
-    """Deliver a table in three files, restarting the job for each and stopping it within the second."""
+    """Deliver a table in three ever older files, restarting the job for each and stopping it within one."""
 
     def run(job, table: str, stop_at=(TableStore, "append"), stopped_file: int = 1):
         inbox = tmp_path / "inbox"
         for number in range(3):
             write_table(inbox / f"{number}.parquet", table, rows[table][number::3])
+            os.utime(inbox / f"{number}.parquet", (0, 1.7e9 - number * 1e8))
             if number == stopped_file:
                 with stopping_after(*stop_at):
                     job(spark, tables, store.root, inbox=str(inbox))

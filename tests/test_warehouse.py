@@ -11,7 +11,7 @@ from tripmart.plans import olap, warehouse
 from tripmart.plans.workspace import Workspace
 from tripmart.warehouse.facts import with_dimension_keys, with_trip_id
 from tripmart.warehouse.integrity import check_integrity
-from tripmart.warehouse.schema import DIMENSIONS
+from tripmart.warehouse.schema import DIMENSIONS, TABLES
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,10 @@ def loaded(spark, tmp_path_factory) -> Workspace:
     return workspace
 
 
+def test_a_load_creates_every_table_with_its_declared_schema(loaded):
+    assert {name: dict(loaded.warehouse.read(name).dtypes) for name in loaded.warehouse.names()} == TABLES
+
+
 def test_a_reload_leaves_the_same_rows(spark, loaded):
     before = loaded.warehouse.read("fact_transport")
     report = frame(warehouse.warehouse_load(spark, loaded.data_dir, loaded.store.root, loads=1))

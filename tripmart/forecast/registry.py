@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 from typing import Any
 
@@ -40,10 +41,10 @@ class ModelRegistry:
             "metrics": metrics or {},
         }
         if isinstance(model, TreeModel):
-            table = f"nodes/{model.name}"
+            # Every save gets a table of its own, because the best model may still point to an earlier one.
+            table = f"nodes/{model.name}-{uuid.uuid4().hex}"
             self._store.replace(table, self._store.spark.createDataFrame(model.ensemble.to_nodes()))
-            folder = self._store.folders(table)[0].removeprefix(f"{self._store.root}/")
-            description["trees"] = {"base": model.ensemble.base, "count": len(model.ensemble.trees), "nodes": folder}
+            description["trees"] = {"base": model.ensemble.base, "count": len(model.ensemble.trees), "nodes": table}
         else:
             description["linear"] = {"intercept": model.intercept, "weights": model.weights}
         self._store.write_document(model.name, description)
@@ -66,5 +67,5 @@ class ModelRegistry:
         common = (saved["model_name"], tuple(saved["features"]), saved["settings"], saved["train_rows"])
         if "linear" in saved:
             return LinearModel(*common, **saved["linear"])
-        nodes = self._store.spark.read.parquet(f"{self._store.root}/{saved['trees']['nodes']}").toArrow()
+        nodes = self._store.read(saved["trees"]["nodes"]).toArrow()
         return TreeModel(*common, Ensemble.from_nodes(saved["trees"]["base"], nodes))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Mapping
 
@@ -19,6 +20,8 @@ from tripmart.operators.ridge import fit_ridge
 from tripmart.session import concurrently
 from tripmart.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 RIDGE = "ridge"
 RIDGE_PENALTY = 1.0
 FOREST = ForestSettings(trees=500, max_depth=8, min_leaf_rows=4, feature_share=0.7)
@@ -39,6 +42,8 @@ _COMPARISON = (
 def train_ridge(matrix: TrainingMatrix, name: str = RIDGE) -> LinearModel:
     """The linear baseline. Features enter unscaled, codes as plain numbers."""
     fit = fit_ridge(matrix.split("train"), matrix.features, TARGET, RIDGE_PENALTY)
+    if not fit.rows:
+        log.warning("there are no training trips, so '%s' predicts no demand at all", name)
     weights = dict(zip(matrix.features, fit.weights))
     return LinearModel(name, matrix.features, {"penalty": RIDGE_PENALTY}, fit.rows, fit.intercept, weights)
 

@@ -31,7 +31,7 @@ from tripmart.operators.shards import Shards, as_numpy
 from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree
 
 BINS = 64
-BLOCK_ROUNDS = 50
+BLOCK_ROUNDS = 100
 
 _BINNING_SAMPLE = 10_000
 _MAX_SHARD_ROWS = 2**18

@@ -32,11 +32,12 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: fl
     """Minimise the summed squared error plus ``penalty`` times the squared weights.
 
     The intercept isn't penalised, and a constant feature gets a weight of exactly 0.
+    Without any rows, all terms are 0.
     """
     values = rows.select(*features, target)
     summary = summarise_rows(values, _condense, _combine)
     if summary is None:
-        raise ValueError("there are no rows to fit on")
+        return RidgeFit(0.0, [0.0] * len(features), 0)
     triangle, lowest, highest, count = summary
 
     # The intercept comes first, then the features; only those that vary are solved for.

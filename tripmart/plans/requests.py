@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.etl.requests import take_in_requests
 from tripmart.features import serving
-from tripmart.features.columns import CODE_FEATURES, FEATURES, TARGET
+from tripmart.features.columns import FEATURES
 from tripmart.forecast import scoring
 from tripmart.forecast.registry import BEST, ModelNotFoundError
 from tripmart.plans.workspace import Workspace
@@ -34,9 +34,8 @@ def _staged_requests(workspace: Workspace) -> DataFrame:
 def request_scorer(workspace: Workspace, model_name: str | None) -> scoring.RequestScorer:
     """The saved model together with the stored history, building whatever part is still missing."""
     model = workspace.model(model_name)
-    workspace.modelled_trips(*CODE_FEATURES, TARGET)
     parts = (workspace.thresholds, workspace.route_history, workspace.demand_means, workspace.codes)
-    return scoring.RequestScorer(model, *concurrently(workspace.spark, *parts))
+    return scoring.RequestScorer(model, *workspace.request_lookups(*parts))
 
 
 def forecast_trip(workspace: Workspace, model: str = BEST, **fields: Any) -> DataFrame:
@@ -57,12 +56,11 @@ def request_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
 def request_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each request the 26 model features from the history of its mode and route."""
     workspace = Workspace(spark, data_dir, output_dir)
-
-    def history() -> list:
-        workspace.modelled_trips(*CODE_FEATURES, TARGET)
-        return concurrently(spark, workspace.route_history, workspace.demand_means, workspace.codes)
-
-    requests, lookups = concurrently(spark, lambda: _staged_requests(workspace), history)
+    requests, lookups = concurrently(
+        spark,
+        lambda: _staged_requests(workspace),
+        lambda: workspace.request_lookups(workspace.route_history, workspace.demand_means, workspace.codes),
+    )
     featured = serving.with_request_features(requests, *lookups)
     return featured.withColumn("capacity", F.col("capacity").cast("double")).select("request_id", *FEATURES)
 
@@ -88,11 +86,12 @@ def request_what_if(
     except ModelNotFoundError as absent:
         log.warning("answering by the load rule: %s", absent)
         loaded = None
-    workspace.modelled_trips(*CODE_FEATURES, TARGET)
-    *inputs, thresholds = concurrently(
-        spark, lambda: _staged_requests(workspace), workspace.route_history, workspace.codes, workspace.thresholds
+    requests, (history, codes, thresholds) = concurrently(
+        spark,
+        lambda: _staged_requests(workspace),
+        lambda: workspace.request_lookups(workspace.route_history, workspace.codes, workspace.thresholds),
     )
-    return scoring.answer_what_if(serving.with_what_if_features(*inputs), loaded, thresholds)
+    return scoring.answer_what_if(serving.with_what_if_features(requests, history, codes), loaded, thresholds)
 
 
 def request_rule_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,10 @@ class Workspace:
         """Columns of the unified trips, always with their key."""
         return self.mapped(UNIFIED_TRIPS, {*TRIP_KEY, *columns})
 
+    def share_cleaning(self, *columns: str) -> None:
+        """Clean once for all these trip columns, before several products ask for some of them side by side."""
+        self.trips(*columns)
+
     # Features
 
     def timeline(self, *columns: str) -> Timeline:
@@ -148,12 +153,13 @@ class Workspace:
         def training_statistics() -> DemandStatistics:
             return DemandStatistics.of(self.timeline(*TIMELINE_INPUTS).split("train"))
 
-        self.trips(*TIMELINE_INPUTS)
+        self.share_cleaning(*TIMELINE_INPUTS)
         training, codes, holidays = concurrently(
             self.spark, training_statistics, self.write_codes, partial(self.raw, "holidays")
         )
-        features = build_demand_features(self._timeline, codes, holidays)
-        matrix = store_matrix(self.store, fill_history(features, training, self._timeline.trips))
+        timeline = self.timeline(*TIMELINE_INPUTS)
+        features = build_demand_features(timeline, codes, holidays)
+        matrix = store_matrix(self.store, fill_history(features, training, timeline.trips))
         log.info("training matrix: %s", self.store.read_document(MATRIX_SUMMARY))
         return matrix
 
@@ -182,6 +188,11 @@ class Workspace:
         stored = all(map(self.store.exists, serving.MEAN_KEYS))
         return {name: self.store.read(name) for name in serving.MEAN_KEYS} if stored else self.write_demand_means()
 
+    def request_lookups(self, *products: Callable[[], Any]) -> list[Any]:
+        """Thresholds, history, means or codes, side by side. Those that aren't stored share one timeline."""
+        self.modelled_trips(*CODE_FEATURES, TARGET)
+        return concurrently(self.spark, *products)
+
     # Models and their results
 
     def model(self, name: str | None) -> DemandModel:
@@ -232,7 +243,7 @@ class Workspace:
     def mining_and_metrics(self) -> list[DataFrame]:
         """Clusters, anomalies and metrics. Missing ones are built side by side from one cleaning of the sources."""
         if not all(map(self.store.exists, (CLUSTERS, ANOMALIES, METRICS))):
-            self.trips(*UNIFIED_TRIPS.types)
+            self.share_cleaning(*UNIFIED_TRIPS.types)
         return concurrently(self.spark, self.clusters, self.anomalies, self.metrics)
 
     def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.etl.cleaned import outlier_fences
@@ -22,7 +22,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_SPREADS = 1.5
 
 
-def _demand() -> list:
+def _demand() -> list[Column]:
     return [F.count("*").alias("trips"), F.avg("passengers").alias("avg_passengers")]
 
 

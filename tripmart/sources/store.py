@@ -75,9 +75,13 @@ class TableStore:
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
         folders = self._required_folders(name, before)
-        manifest = self._manifest(folders[0])
+        manifest = json.loads(filesystem.read_text(self.spark, f"{folders[0]}/{_MANIFEST}"))
         return self._scan(folders, StructType.fromJson(manifest["schema"]), manifest["format"])
 
+    def create_if_missing(self, name: str, schema: StructType) -> None:
+        if not self.exists(name):
+            self._complete(self._new_folder(name, "full", None), format="parquet", schema=schema.jsonValue())
+
     def replace(
         self,
         name: str,
@@ -103,7 +107,7 @@ class TableStore:
     def write_document(self, name: str, document: dict[str, Any]) -> None:
         folder = self._new_folder(name, "full", None)
         filesystem.publish_text(self.spark, f"{folder}/document.json", json.dumps(document, indent=2))
-        filesystem.publish_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps({"format": "json"}))
+        self._complete(folder, format="json")
 
     def _writes(self, name: str) -> list[tuple[int, str, str]]:
         table = f"{self.root}/{name}"
@@ -122,13 +126,12 @@ class TableStore:
             version = max(taken, default=-1) + 1
         return f"{self.root}/{name}/{version:010d}-{taken.count(version):03d}-{kind}"
 
-    def _manifest(self, folder: str) -> dict[str, Any]:
-        return json.loads(filesystem.read_text(self.spark, f"{folder}/{_MANIFEST}"))
+    def _complete(self, folder: str, **manifest: Any) -> None:
+        filesystem.publish_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
 
     def _write(self, folder: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrame:
         rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(folder)
-        manifest = {"format": file_format, "schema": rows.schema.jsonValue()}
-        filesystem.publish_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        self._complete(folder, format=file_format, schema=rows.schema.jsonValue())
         return self._scan([folder], rows.schema, file_format)
 
     def _scan(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tripmart.session import overridden_settings, shuffle_partitions
 from tripmart.sources.store import TableStore
 from tripmart.sources.tables import SCHEMAS
 
-_REPLAY_FILE_BYTES = 64 << 20
+_SMALLEST_REPLAY_FILE, _LARGEST_REPLAY_FILE = 64 << 10, 64 << 20
 # Repeats may come any time later, so state never expires. It belongs on disk, not on the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DISK_STATE = {
@@ -40,8 +40,9 @@ class Inbox:
     state_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[self.table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        """The stream of all files, however old; by default Spark would skip those a week behind the newest."""
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.schema(SCHEMAS[self.table]).parquet(self.path)
 
     def start(
         self,
@@ -66,12 +67,14 @@ def replay(store: TableStore, table: str, rows: DataFrame, batches: int) -> Inbo
 
     It is kept with the stream's tables, so that an interrupted backfill can resume.
     """
-    name = f"{table}_backfill"
-    files_per_batch = math.ceil(max(1, estimated_bytes(rows)) / (_REPLAY_FILE_BYTES * batches))
+    name, cores = f"{table}_backfill", store.spark.sparkContext.defaultParallelism
+    batch_bytes = max(1, estimated_bytes(rows)) / batches
+    # A batch gets a file per core, unless the files would then be too small or too large.
+    file_bytes = min(max(batch_bytes / cores, _SMALLEST_REPLAY_FILE), _LARGEST_REPLAY_FILE)
+    files_per_batch = math.ceil(batch_bytes / file_bytes)
     if not store.exists(name):
         store.replace(name, rows.repartition(files_per_batch * batches))
-    useful_partitions = max(files_per_batch * batches, store.spark.sparkContext.defaultParallelism)
-    state_partitions = min(useful_partitions, shuffle_partitions(store.spark))
+    state_partitions = min(max(2, files_per_batch), shuffle_partitions(store.spark))
     return Inbox(store.folders(name)[0], table, files_per_batch, state_partitions=state_partitions)
 
 
