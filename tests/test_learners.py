@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, table_of
 from tripmart.operators import kmeans
-from tripmart.operators.boosting import BoostSettings, BoostTask, fit_boosted
+from tripmart.operators.boosting import BoostTask, fit_boosted
 from tripmart.operators.isolation_forest import isolation_score
 from tripmart.operators.random_forest import ForestSettings, fit_random_forest
 from tripmart.operators.ridge import fit_ridge
 from tripmart.operators.shapley import contributions, expected_output
 from tripmart.operators.shards import Shards
 from tripmart.operators.spread import spreads
+from tripmart.operators.tree_search import BoostSettings
 from tripmart.operators.trees import LEAF, Ensemble, Tree
 
 FEATURES = ["a", "b", "c", "constant"]

@@ -16,7 +16,7 @@ from tripmart.operators.history import previous_columns, with_history
 from tripmart.operators.numbering import number_rows
 from tripmart.operators.quantiles import Distributions, group_medians
 from tripmart.operators.repeats import collapse_repeats, content_digest
-from tripmart.operators.skew import find_hot_keys, lookup
+from tripmart.operators.skew import find_hot_keys, fits_broadcast, lookup
 from tripmart.session import overridden_settings
 
 ROWS = 3000
@@ -126,6 +126,12 @@ def test_lookup_in_a_large_table_scatters_hot_keys(spark, skewed, as_if_large):
         assert largest_partition_share(joined) < 0.25
 
 
+def test_only_tables_within_the_size_limit_are_broadcast(spark):
+    table = spark.range(10_000).selectExpr("id", "repeat('x', 100) AS name")
+    with overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        assert [fits_broadcast(table.where(f"id < {rows}")) for rows in (0, 100, 200)] == [True, True, False]
+
+
 def test_codes_follow_code_points_and_survive_extension(spark):
     codes = build_codes(table_of(spark, name=["b", "a", None, "b", "Z", "é"]), ["name"])
     extended = extend_codes(codes, table_of(spark, name=["b", "B", "A"]), ["name"])

@@ -14,6 +14,7 @@ from tripmart.forecast.registry import ModelRegistry
 from tripmart.plans import requests, streams
 from tripmart.sources.store import TableStore
 from tripmart.streaming.bus import QUARANTINE
+from tripmart.streaming.retraining import Decision
 from tripmart.streaming.upserts import UpsertTable
 
 
@@ -90,7 +91,7 @@ def test_streamed_answers_equal_the_batch_scores(spark, run_interrupted, tables,
     assert_same_rows(answers, requests.request_scores(spark, tables, store.root))
 
 
-def test_retraining_promotes_only_winners_and_resumes(run_interrupted, tables, store):
+def test_retraining_promotes_only_winners_and_resumes(spark, run_interrupted, rows, tables, store, tmp_path):
     log = run_interrupted(streams.stream_model_retraining, "bus_trips", (ModelRegistry, "promote"), stopped_file=0)
     decisions = frame(log).sort_values("batch_id")
     assert list(decisions.batch_id) == [0, 1, 2] and decisions.trips.is_monotonic_increasing
@@ -103,6 +104,10 @@ def test_retraining_promotes_only_winners_and_resumes(run_interrupted, tables, s
         best = decision.candidate_name if decision.promoted else best
     assert ModelRegistry(store.child("models")).load().name == best
 
+    write_table(tmp_path / "inbox" / "trickle.parquet", "bus_trips", rows["bus_trips"][:2])
+    log = streams.stream_model_retraining(spark, tables, store.root, inbox=str(tmp_path / "inbox"))
+    assert log.where("batch_id = 3").first() == Decision(3, len(rows["bus_trips"]) + 2, unlearned_rows=2)
+
 
 def test_upserts_survive_compaction_and_replay(spark, store):
     table = UpsertTable(store, "totals", ("key",), compact_after=2)

@@ -56,12 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     run = command("run", _run)
     run.add_argument("--steps", default="all", help=f"comma separated: all, {', '.join(STEPS)}")
-    run.add_argument("--warehouse", help="warehouse folder, if not <output>/warehouse")
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("options", nargs="*", type=_assignment, metavar="OPTION=VALUE")
     job.add_argument("--save", choices=("parquet", "csv"), help="also store the result under <output>/results")
-    command("sql", _sql).add_argument("statement")
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    for subparser in (run, sql):
+        subparser.add_argument("--warehouse", help="warehouse folder, if not <output>/warehouse")
     command("forecast", _forecast).add_argument("fields", nargs="*", type=_assignment, metavar="FIELD=VALUE")
     importer = command("import-csv", _import_csv)
     importer.add_argument("dataset", choices=COLUMNS_OF_DATASET)
@@ -89,7 +91,7 @@ def _job_options(job: Callable[..., DataFrame], texts: dict[str, str]) -> dict[s
 
 
 def _workspace(args: argparse.Namespace) -> Workspace:
-    return Workspace(build_session(args.master), args.data, args.output)
+    return Workspace(build_session(args.master), args.data, args.output, warehouse_dir=vars(args).get("warehouse"))
 
 
 def _list(args: argparse.Namespace) -> int:

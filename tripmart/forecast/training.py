@@ -14,9 +14,10 @@ from tripmart.features.matrix import TrainingMatrix
 from tripmart.forecast.metrics import METRICS, measure_models
 from tripmart.forecast.models import LinearModel, TreeModel
 from tripmart.forecast.registry import ModelRegistry
-from tripmart.operators.boosting import BoostSettings, BoostTask, fit_boosted
+from tripmart.operators.boosting import BoostTask, fit_boosted
 from tripmart.operators.random_forest import ForestSettings, fit_random_forest
 from tripmart.operators.ridge import fit_ridge
+from tripmart.operators.tree_search import BoostSettings
 from tripmart.session import concurrently
 from tripmart.sources.tables import literal_table
 

@@ -15,10 +15,10 @@ while every leaf value, error and stopping decision comes from all rows.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -28,28 +28,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numeric import uniform_draw
 from tripmart.operators.shards import Shards, as_numpy
-from tripmart.operators.trees import LEAF, Ensemble, Shape, Tree
+from tripmart.operators.tree_search import BINS, BoostSettings, search_shape
+from tripmart.operators.trees import Ensemble, Shape, Tree
 
-BINS = 64
 BLOCK_ROUNDS = 100
 
 _BINNING_SAMPLE = 10_000
 _MAX_SHARD_ROWS = 2**18
 
 
-class BoostSettings(NamedTuple):
-    rounds: int
-    learning_rate: float
-    max_depth: int | None = None
-    max_leaves: int | None = None
-    min_leaf_rows: int = 1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    leaf_penalty: float = 1.0
-    patience: int | None = None
-    seed: int = 42
-
-
 class BoostTask(NamedTuple):
     """Fit on the rows at positions 1 to ``fit_through`` and check on the following ones up to ``check_through``."""
 
@@ -82,6 +69,8 @@ def fit_boosted(
     """Fit all ``tasks`` with squared error. ``position`` numbers ``rows`` from 1 without gaps."""
     if min(task.fit_through for task in tasks) < 1:
         raise ValueError("there are no rows to fit on")
+    if min(task.settings.rounds for task in tasks) < 1:
+        raise ValueError("a model needs at least one tree")
     total = max(task.check_through for task in tasks)
     rows = rows.where(F.col(position) <= total).select(position, target, *features)
     edges, bases = _bin_edges(rows, features, position, tasks), _target_means(rows, target, position, tasks)
@@ -153,6 +142,18 @@ class _Fit:
         return _Order(self.task, self.trees[len(self.errors) :], self.shapes, len(self.trees), searching_shard, wanted)
 
     def record(self, error_sums: np.ndarray, leaf_totals: np.ndarray, next_shapes: list[tuple]) -> None:
+        """Take in a pass's merged report, which has one part for each of its three steps."""
+        self._track_errors(error_sums)
+        if self.finished:
+            return
+        ends = np.cumsum([len(shape.feature) for shape in self.shapes], dtype=int)
+        for shape, totals in zip(self.shapes, np.split(leaf_totals, ends, axis=1)):
+            self.trees.append(_fitted_tree(shape, totals, self.task.settings))
+        self.shapes = [Shape(*arrays) for arrays in next_shapes]
+        self.passes += 1
+
+    def _track_errors(self, error_sums: np.ndarray) -> None:
+        """Go through a block tree by tree, so that stopping doesn't depend on where blocks end."""
         settings, check_rows = self.task.settings, self.task.check_through - self.task.fit_through
         patience = settings.patience if check_rows else None
         for error in error_sums / max(check_rows, 1):
@@ -162,10 +163,6 @@ class _Fit:
             if len(self.errors) == settings.rounds or len(self.errors) - self.kept == patience:
                 self.finished = True
                 return
-        ends = np.cumsum([len(shape.feature) for shape in self.shapes], dtype=int)
-        self.trees += [_fitted_tree(*pair, settings) for pair in zip(self.shapes, np.split(leaf_totals, ends, axis=1))]
-        self.shapes = [Shape(*arrays) for arrays in next_shapes]
-        self.passes += 1
 
     def result(self, base: float, edges: list[np.ndarray]) -> Boosted:
         """The kept trees, with bin numbers turned back into thresholds on the features."""
@@ -184,6 +181,7 @@ def _leaf_values(totals: np.ndarray, settings: BoostSettings) -> np.ndarray:
 
 
 def _fitted_tree(shape: Shape, leaf_totals: np.ndarray, settings: BoostSettings) -> Tree:
+    """A shape with its leaf values, and with covers and gains summed up from the leaves."""
     sums, counts = leaf_totals[0].tolist(), np.maximum(leaf_totals[1], 1).tolist()
     gains = np.zeros(len(sums))
     for node, _, _, left, right in reversed(shape.splits()):
@@ -200,6 +198,7 @@ def _step(shard_no: int, state: dict, orders: dict[int, _Order]) -> tuple[dict,
 
 
 def _merge_reports(first: dict, second: dict) -> dict:
+    """Adding sums the arrays and joins the lists of shapes, of which only one shard has any."""
     return {number: tuple(a + b for a, b in zip(report, second[number])) for number, report in first.items()}
 
 
@@ -214,60 +213,20 @@ def _carry_out(order: _Order, shard_no: int, state: dict, scores: np.ndarray) ->
         scores += tree.value[tree.shape.leaf_of(bins)]
         error_sums.append(np.abs(target[fit_rows:] - np.maximum(scores[fit_rows:], 0)).sum())
 
-    bins, residuals = bins[:, :fit_rows], (target - scores)[:fit_rows]
-    searches = order.shapes_wanted if shard_no == order.searching_shard else 0
-    leaf_totals, new_shapes = [np.empty((2, 0))], []
-    for round_no, given in enumerate([*order.to_fit, *[None] * searches], start=order.first_round):
-        random = np.random.default_rng([settings.seed, round_no, shard_no])
+    fit_bins, residuals = bins[:, :fit_rows], (target - scores)[:fit_rows]
+    round_numbers = count(order.first_round)
+
+    def boost(shape: Shape | None) -> tuple[Shape, np.ndarray]:
+        """Fit one more tree to the shard's own residuals, searching its shape unless that is given."""
+        random = np.random.default_rng([settings.seed, next(round_numbers), shard_no])
         drawn = random.random(fit_rows, dtype=np.float32) < settings.row_share
-        shape = _search_shape(bins, residuals, drawn, settings, random) if given is None else given
-        leaves, nodes = shape.leaf_of(bins), len(shape.feature)
+        shape = shape or search_shape(fit_bins, residuals, drawn, settings, random)
+        leaves, nodes = shape.leaf_of(fit_bins), len(shape.feature)
         totals = np.array([np.bincount(leaves, residuals * drawn, nodes), np.bincount(leaves, drawn, nodes)])
-        residuals -= _leaf_values(totals, settings)[leaves]
-        if given is None:
-            new_shapes.append(tuple(shape))
-        else:
-            leaf_totals.append(totals)
-    return np.array(error_sums), np.hstack(leaf_totals), new_shapes
-
-
-def _search_shape(
-    bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, settings: BoostSettings, random: np.random.Generator
-) -> Shape:
-    """Keep splitting the leaf with the highest gain until the depth or leaf budget is used up."""
-    features = np.sort(random.permutation(len(bins))[: max(1, round(settings.feature_share * len(bins)))])
-    cells = np.ascontiguousarray(bins[features].T) + np.arange(len(features), dtype=np.uint16) * np.uint16(BINS)
-    nodes: list[tuple] = []
-    candidates: list[tuple] = []
-
-    def totals_up_to_bin(members: np.ndarray) -> np.ndarray:
-        own_cells, size = cells.take(members, axis=0).ravel().astype(np.intp), len(features) * BINS
-        sums = np.bincount(own_cells, residuals[members].repeat(len(features)), size)
-        return np.array([sums, np.bincount(own_cells, minlength=size)]).reshape(2, -1, BINS).cumsum(axis=2)
-
-    def add_leaf(members: np.ndarray, depth: int, left: np.ndarray | None) -> None:
-        nodes.append((LEAF, 0, LEAF, LEAF))
-        if left is None or len(members) < 2 * settings.min_leaf_rows:
-            return
-        right, penalty = left[:, :, -1:] - left, settings.leaf_penalty + 1e-9
-        quality = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
-        gains = (quality - quality[0, -1]) * (np.minimum(left[1], right[1]) >= settings.min_leaf_rows)
-        best = int(gains.argmax())
-        if gains.flat[best] > 1e-9:
-            heapq.heappush(candidates, (-gains.flat[best], len(nodes) - 1, best, members, depth, left))
-
-    everyone = np.flatnonzero(drawn)
-    add_leaf(everyone, 0, totals_up_to_bin(everyone))
-    while candidates and len(nodes) // 2 + 1 != settings.max_leaves:
-        _, node, best, members, depth, totals = heapq.heappop(candidates)
-        feature, threshold = features[best // BINS], best % BINS
-        goes_right = bins[feature].take(members) > threshold
-        sides, side_totals = [members[~goes_right], members[goes_right]], [None, None]
-        if depth + 1 != settings.max_depth:
-            smaller = int(len(sides[1]) < len(sides[0]))
-            side_totals[smaller] = totals_up_to_bin(sides[smaller])
-            side_totals[1 - smaller] = totals - side_totals[smaller]
-        nodes[node] = (feature, threshold, len(nodes), len(nodes) + 1)
-        for side, own_totals in zip(sides, side_totals):
-            add_leaf(side, depth + 1, own_totals)
-    return Shape(*np.array(nodes, dtype=np.int32).T.copy())
+        residuals[:] -= _leaf_values(totals, settings)[leaves]
+        return shape, totals
+
+    leaf_totals = [boost(shape)[1] for shape in order.to_fit]
+    searches = order.shapes_wanted if shard_no == order.searching_shard else 0
+    new_shapes = [tuple(boost(None)[0]) for _ in range(searches)]
+    return np.array(error_sums), np.hstack([np.empty((2, 0)), *leaf_totals]), new_shapes

@@ -9,7 +9,7 @@ side by side.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from operator import add
 from typing import NamedTuple
 
@@ -29,6 +29,8 @@ CORESET_POINTS = 2000
 SILHOUETTE_PEERS = 1024
 
 _SHARD_POINTS = 4096
+# Points, and the random draw of each by which samples are taken.
+_Shard = tuple[np.ndarray, np.ndarray]
 
 
 class Clustering(NamedTuple):
@@ -58,7 +60,7 @@ class KMeansSearch:
         if not self.size:
             return
 
-        def prepare(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        def prepare(shard: pa.Table) -> _Shard:
             shard = shard.sort_by("draw")
             return _matrix(shard, features), shard["draw"].to_numpy()
 
@@ -74,7 +76,7 @@ class KMeansSearch:
         self._weights = np.append(weights, np.full(len(distinct), 1e-9))
         self.max_clusters = len(distinct)
 
-    def best_of(self, cluster_counts: Iterable[int], starts: int) -> dict[int, Clustering]:
+    def best_of(self, cluster_counts: Sequence[int], starts: int) -> dict[int, Clustering]:
         """For each count, the converged clustering with the lowest inertia among ``starts`` starts."""
         runs = {
             (k, start): self._settled_start(k, np.random.default_rng([self.seed, k, start]))
@@ -93,8 +95,10 @@ class KMeansSearch:
                     results[run] = _clustering(runs[run], totals)
                     runs[run] = self._next_centres(results[run])
 
-        by_quality = sorted(results.values(), key=lambda result: (not result.sizes.all(), result.inertia), reverse=True)
-        return dict(sorted({len(result.centres): result for result in by_quality}.items()))
+        def shortcomings(clustering: Clustering) -> tuple[bool, float]:
+            return not clustering.sizes.all(), clustering.inertia
+
+        return {k: min((results[k, start] for start in range(starts)), key=shortcomings) for k in cluster_counts}
 
     def silhouettes(self, clusterings: Mapping[int, Clustering]) -> dict[int, float]:
         """The mean Euclidean silhouette of all points.
@@ -105,25 +109,23 @@ class KMeansSearch:
         if not clusterings:
             return {}
 
-        def members(state):
-            points, draws = state
-            labels = {k: _nearest(points, clustering.centres) for k, clustering in clusterings.items()}
-            return {
-                (k, no): _first_peers(points[labels[k] == no], draws[labels[k] == no])
-                for k in labels
-                for no in range(k)
-            }
-
-        def pool(first, second):
-            return {
-                cluster: _first_peers(*map(np.concatenate, zip(first[cluster], second[cluster]))) for cluster in first
-            }
-
-        peers = self._shards.summarise(members, pool)
-        sums = self._shards.summarise(
-            lambda state: np.array([_silhouette_sum(*state, clustering, peers) for clustering in clusterings.values()]),
-            add,
-        )
+        def peers_in(shard: _Shard) -> dict:
+            (points, draws), found = shard, {}
+            for k, clustering in clusterings.items():
+                labels = _nearest(points, clustering.centres)
+                for number in range(k):
+                    found[k, number] = _first_peers(points[labels == number], draws[labels == number])
+            return found
+
+        def pool_peers(first: dict, second: dict) -> dict:
+            return {key: _first_peers(*map(np.concatenate, zip(first[key], second[key]))) for key in first}
+
+        peers = self._shards.summarise(peers_in, pool_peers)
+
+        def silhouette_sums(shard: _Shard) -> np.ndarray:
+            return np.array([_silhouette_sum(*shard, clustering, peers) for clustering in clusterings.values()])
+
+        sums = self._shards.summarise(silhouette_sums, add)
         return dict(zip(clusterings, (sums / self.size).tolist()))
 
     def _settled_start(self, k: int, random: np.random.Generator) -> np.ndarray:
@@ -195,10 +197,10 @@ def _clustering(centres: np.ndarray, totals: np.ndarray) -> Clustering:
     return Clustering(centres, sizes, means, max(0.0, float(squares.sum() - (sums * means).sum())))
 
 
-def _lloyd_pass(steps: Mapping[tuple, tuple[np.ndarray, np.ndarray | None]]):
+def _lloyd_pass(steps: Mapping[tuple, tuple[np.ndarray, np.ndarray | None]]) -> Callable[[_Shard], dict]:
     """Per start: the cluster totals under its centres, and how many points left the cluster they were in."""
 
-    def summary(state):
+    def summary(state: _Shard) -> dict:
         points, moments, outcome = state[0], _moments(state[0]), {}
         for run, (centres, previous) in steps.items():
             labels = _nearest(points, centres)
@@ -213,7 +215,7 @@ def _add_by_key(first: dict, second: dict) -> dict:
     return {key: tuple(map(add, values, second[key])) for key, values in first.items()}
 
 
-def _first_peers(points: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_peers(points: np.ndarray, draws: np.ndarray) -> _Shard:
     first = np.argsort(draws)[:SILHOUETTE_PEERS]
     return points[first], draws[first]
 
@@ -224,6 +226,7 @@ def _silhouette_sum(points: np.ndarray, draws: np.ndarray, clustering: Clusterin
     for number in np.flatnonzero(clustering.sizes).tolist():
         peer_points, peer_draws = peers[k, number]
         own = labels == number
+        # A point that is itself among the peers mustn't count its own distance of 0.
         others = len(peer_draws) - (own & (draws <= peer_draws[-1]))
         distance = np.sqrt(_squared_distances(points, peer_points)).sum(axis=1) / np.maximum(others, 1)
         within = np.where(own, distance, within)

@@ -13,6 +13,7 @@ from tripmart.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.tripmart.skew.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 _SHARES_PER_PARTITION = 4
+_BYTES_PER_FIELD = 8
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate ignores filters, so a table that seems too large is measured. That scan is far
+    cheaper than needlessly shuffling the rows that look it up.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    if threshold < 0:
+        return False
+    if estimated_bytes(table) <= threshold:
+        return True
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_FIELD * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:

@@ -33,6 +33,7 @@ class Shape(NamedTuple):
         reached = list(np.arange(len(self.feature), dtype=np.min_scalar_type(len(self.feature))))
         for node, feature, threshold, left, right in reversed(self.splits()):
             goes_right = (columns[feature] > threshold).view(np.uint8)
+            # The right subtree's leaf where the row goes right, else the left one's.
             reached[node] = reached[left] ^ (goes_right * (reached[left] ^ reached[right]))
             reached[left] = reached[right] = None
         return np.broadcast_to(reached[0], len(columns[0])).astype(np.intp)

@@ -94,6 +94,5 @@ def approx_route_medians(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many distinct routes are served per mode and year, and in total."""
-    return sketches.estimate_distinct_routes(
-        dated_trips(Workspace(spark, data_dir, output_dir).trips("trip_date", "route"))
-    )
+    trips = Workspace(spark, data_dir, output_dir).trips("trip_date", "route")
+    return sketches.estimate_distinct_routes(dated_trips(trips))

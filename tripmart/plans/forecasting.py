@@ -53,9 +53,8 @@ def boosted_demand(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def run_training(workspace: Workspace) -> DataFrame:
     """Rebuild the training matrix from the clean tables, train on it, and store the comparison."""
-    return workspace.store.replace(
-        "model_metrics", training.train_and_compare(workspace.write_matrix(), workspace.registry)
-    )
+    comparison = training.train_and_compare(workspace.write_matrix(), workspace.registry)
+    return workspace.store.replace("model_metrics", comparison)
 
 
 def train_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

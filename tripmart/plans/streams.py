@@ -67,7 +67,7 @@ def stream_request_scores(
 def stream_model_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
-    """Refit the demand model after each batch of bus trips and promote it only if it beats the best one.
+    """Refit the demand model as bus trips arrive, and promote it only if it beats the best one.
 
     Returns the log of decisions: per batch, both models' validation errors and whether the candidate won.
     """

@@ -115,9 +115,8 @@ class Workspace:
         return dict(zip(present, tables))
 
     def mapped(self, mapping: SourceMapping, columns: Collection[str], sources: Collection[str] = SOURCES) -> DataFrame:
-        return mapping.apply(
-            self.clean_tables({source: mapping.inputs(source, columns) for source in sources}), columns
-        )
+        clean = self.clean_tables({source: mapping.inputs(source, columns) for source in sources})
+        return mapping.apply(clean, columns)
 
     def facts(self, *columns: str, source: str | None = None) -> DataFrame:
         """Columns of the trip facts, of one source or all: from the warehouse if it has been loaded."""
@@ -233,9 +232,8 @@ class Workspace:
         return self._stored(CLUSTERS, self.write_clusters)
 
     def write_anomalies(self, contamination: float = anomalies.CONTAMINATION) -> DataFrame:
-        return self.store.replace(
-            ANOMALIES, anomalies.score_anomalies(self.trips(*anomalies.TRIP_COLUMNS), contamination)
-        )
+        trips = self.trips(*anomalies.TRIP_COLUMNS)
+        return self.store.replace(ANOMALIES, anomalies.score_anomalies(trips, contamination))
 
     def anomalies(self) -> DataFrame:
         return self._stored(ANOMALIES, self.write_anomalies)

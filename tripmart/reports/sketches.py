@@ -19,12 +19,15 @@ DISTINCT_PRECISION = 14
 
 def estimate_quartiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per measure, its exact number of values and sketched quartiles."""
-    sketch = "percentile_approx({}, array(0.25, 0.5, 0.75), " + f"{QUARTILE_ACCURACY})"
-    per_measure = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS value_count, {sketch.format(name)} AS quartiles)"
+    per_measure = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias("quartiles"),
+        )
         for name in measures
-    )
-    return rows.selectExpr(f"inline(array({per_measure}))").selectExpr(
+    ]
+    return rows.select(F.inline(F.array(per_measure))).selectExpr(
         "measure", "value_count", "quartiles[0] AS q1", "quartiles[1] AS median_value", "quartiles[2] AS q3"
     )
 

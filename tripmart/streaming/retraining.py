@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.etl.bus import clean_bus
@@ -29,20 +29,35 @@ from tripmart.streaming.arrivals import Inbox
 ARRIVED_TRIPS = "retraining_bus_trips"
 DECISIONS = "retraining_decisions"
 
-_DECISION = (
-    "batch_id bigint, trips bigint, train_trips bigint, val_trips bigint, candidate_name string, candidate_mae double, "
-    "incumbent_name string, incumbent_mae double, promoted boolean"
+_DECISION_SCHEMA = (
+    "batch_id bigint, arrived_rows bigint, unlearned_rows bigint, trips bigint, candidate_name string, "
+    "candidate_mae double, incumbent_name string, incumbent_mae double, promoted boolean"
 )
 
 
+class Decision(NamedTuple):
+    """What came of a batch. If no candidate was fitted, only the row counts are set."""
+
+    batch_id: int
+    arrived_rows: int
+    unlearned_rows: int
+    trips: int | None = None
+    candidate_name: str | None = None
+    candidate_mae: float | None = None
+    incumbent_name: str | None = None
+    incumbent_mae: float | None = None
+    promoted: bool = False
+
+
 @dataclass(frozen=True)
 class Retraining:
-    """After every batch, fit a candidate on all trips so far and promote it only if it beats the best model.
+    """Fit a candidate on all trips so far, and promote it only if it beats the best model.
 
     Both are measured on the same, current validation trips: errors from different periods aren't
     comparable. Category codes are only ever extended, so the saved model reads them as it learned
-    them. Because a late trip changes the history of all trips after it, features are rebuilt each
-    time; the inbox's interval sets how often that is worth it.
+    them. A late trip changes the history of all trips after it, so features are rebuilt for every
+    candidate. Waiting until ``min_new_share`` of the arrived rows are new keeps the total cost of
+    that proportional to the data, however small the batches are.
     """
 
     store: TableStore
@@ -50,54 +65,60 @@ class Retraining:
     other_sources: Mapping[str, DataFrame]
     holidays: DataFrame
     train: Callable[[TrainingMatrix, str], DemandModel] = train_ridge
+    min_new_share: float = 0.1
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         return inbox.start(DECISIONS, inbox.read(self.store.spark), self.store, self._on_batch)
 
     def _on_batch(self, raw: DataFrame, batch_id: int) -> None:
         """The decision is logged before it is acted on, so a replayed batch only has to act again."""
-        decision = self._decision(batch_id)
-        if decision is None:
-            self.store.append(ARRIVED_TRIPS, raw, version=batch_id)
-            with scratch_scope():
-                row = literal_table(
-                    self.store.spark, [(batch_id, *self._challenge(f"candidate_{batch_id}"))], _DECISION
-                )
-            decision = self.store.append(DECISIONS, row, version=batch_id).first()
+        decision = self._last_decision()
+        if decision.batch_id != batch_id:
+            new_rows = self.store.append(ARRIVED_TRIPS, raw, version=batch_id).count()
+            decision = Decision(batch_id, decision.arrived_rows + new_rows, decision.unlearned_rows + new_rows)
+            if decision.unlearned_rows > self.min_new_share * decision.arrived_rows:
+                with scratch_scope():
+                    decision = self._challenge(decision)
+            logged = literal_table(self.store.spark, [decision], _DECISION_SCHEMA)
+            self.store.append(DECISIONS, logged, version=batch_id)
         if decision.promoted:
             self.registry.promote(decision.candidate_name)
 
-    def _decision(self, batch_id: int):
-        if not self.store.exists(DECISIONS):
-            return None
-        return self.store.read(DECISIONS).where(F.col("batch_id") == batch_id).first()
+    def _last_decision(self) -> Decision:
+        if folders := self.store.folders(DECISIONS):
+            return Decision(*self.store.spark.read.schema(_DECISION_SCHEMA).parquet(folders[0]).first())
+        return Decision(batch_id=-1, arrived_rows=0, unlearned_rows=0)
 
-    def _challenge(self, name: str) -> tuple:
+    def _challenge(self, pending: Decision) -> Decision:
         bus = clean_bus(self.store.read(ARRIVED_TRIPS), UNIFIED_TRIPS.inputs("bus", TIMELINE_INPUTS)).table
         timeline = build_timeline(UNIFIED_TRIPS.apply({"bus": bus, **self.other_sources}, TIMELINE_INPUTS))
-        sizes = (timeline.sizes.total, timeline.sizes.train, timeline.sizes.val)
         if not timeline.sizes.train:
-            return *sizes, None, None, None, None, False
+            return pending
 
         matrix = self._matrix(timeline)
-        candidate = self.train(matrix, name)
+        candidate = self.train(matrix, f"candidate_{pending.batch_id}")
         incumbent = self.registry.load() if self.registry.exists() else None
         measured = measure_models([candidate, incumbent] if incumbent else [candidate], matrix.split("val", "test"))
-        self.registry.save(candidate, measured[name])
-
-        error = measured[name]["val"]["mae"]
-        if incumbent is None:
-            return *sizes, name, error, None, None, True
-        error_to_beat = measured[incumbent.name]["val"]["mae"]
-        return *sizes, name, error, incumbent.name, error_to_beat, error < error_to_beat
+        self.registry.save(candidate, measured[candidate.name])
+
+        error = measured[candidate.name]["val"]["mae"]
+        error_to_beat = measured[incumbent.name]["val"]["mae"] if incumbent else None
+        return pending._replace(
+            unlearned_rows=0,
+            trips=timeline.sizes.total,
+            candidate_name=candidate.name,
+            candidate_mae=error,
+            incumbent_name=incumbent.name if incumbent else None,
+            incumbent_mae=error_to_beat,
+            promoted=error_to_beat is None or error < error_to_beat,
+        )
 
     def _matrix(self, timeline: Timeline) -> TrainingMatrix:
         def updated_codes() -> DataFrame:
+            columns = list(CODE_FEATURES)
             if self.store.exists(CODES):
-                return self.store.replace(
-                    CODES, extend_codes(self.store.read(CODES), timeline.trips, list(CODE_FEATURES))
-                )
-            return self.store.replace(CODES, build_codes(timeline.trips, list(CODE_FEATURES)))
+                return self.store.replace(CODES, extend_codes(self.store.read(CODES), timeline.trips, columns))
+            return self.store.replace(CODES, build_codes(timeline.trips, columns))
 
         codes, training = concurrently(
             self.store.spark, updated_codes, lambda: DemandStatistics.of(timeline.split("train"))
