@@ -46,6 +46,14 @@ def test_a_replayed_append_doubles_nothing(spark, store):
     assert ids(store.read("numbers", before=1)) == [0, 1]
 
 
+def test_compaction_keeps_the_rows_and_allows_a_replay(spark, store):
+    for version in range(4):
+        store.append("numbers", spark.range(version, version + 1), version=version)
+    store.compact("numbers")
+    store.append("numbers", spark.range(30, 31), version=3)
+    assert ids(store.read("numbers")) == [0, 1, 2, 30] and len(store.folders("numbers")) == 2
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     rows = spark.range(0).selectExpr("string(id) AS part", "id")
     store.replace("nothing", rows, partition_by=["part"])

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import month_day_key
-from tripmart.operators.skew import lookup
 
 
 def with_holidays(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
-    """Add ``is_holiday`` and ``holiday_name`` from the row of ``holidays`` whose ``MM-DD`` is the day's."""
+    """Add ``is_holiday`` and ``holiday_name`` from the row of ``holidays`` whose ``MM-DD`` is the day's.
+
+    Days are listed once and four digits allow only 10,000 of them, so the table is always small enough to broadcast.
+    """
     by_key = holidays.where(F.col("month_day").rlike(r"\A\d\d-\d\d\z")).selectExpr(
         "try_cast(replace(month_day, '-') AS int) AS _month_day", "1 AS is_holiday", "holiday_name"
     )
     keyed = rows.withColumn("_month_day", month_day_key(day))
-    return lookup(keyed, by_key, ["_month_day"]).drop("_month_day").fillna({"is_holiday": 0})
+    return keyed.join(F.broadcast(by_key), "_month_day", "left").drop("_month_day").fillna({"is_holiday": 0})

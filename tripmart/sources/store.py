@@ -101,6 +101,13 @@ class TableStore:
         """
         return self._write(self._new_folder(name, "added", version), rows, "parquet", ())
 
+    def compact(self, name: str) -> None:
+        """Merge an appended table's folders into one. The newest stays apart, as a stream may yet replay it."""
+        current = set(self.folders(name))
+        versions = [version for version, _, folder in self._writes(name) if folder in current]
+        if len(versions) > 2:
+            self.replace(name, self.read(name, before=versions[-1]), version=versions[-2])
+
     def read_document(self, name: str) -> dict[str, Any]:
         return json.loads(filesystem.read_text(self.spark, f"{self._required_folders(name)[0]}/document.json"))
 

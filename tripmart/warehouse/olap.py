@@ -110,7 +110,8 @@ def airline_slice(facts: DataFrame) -> DataFrame:
 
 
 def _on_days(facts: DataFrame, days: DataFrame) -> DataFrame:
-    return facts.join(days.select("date_key", "day_name"), "date_key")
+    """The facts of these calendar days. A calendar has one row per day, however many facts there are."""
+    return facts.join(F.broadcast(days.select("date_key", "day_name")), "date_key")
 
 
 def month_weekday_dice(facts: DataFrame, calendar: DataFrame, month: int) -> DataFrame:
