@@ -18,8 +18,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature build or micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job adds JARs to its session, and a class loader per session defeats that cache.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
