@@ -65,7 +65,8 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     if estimated_bytes(table) <= threshold:
         return True
-    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_FIELD * len(table.columns)
+    as_text = [F.col(name).cast("string") for name in table.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *as_text)) + _BYTES_PER_FIELD * len(as_text)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
 
 
