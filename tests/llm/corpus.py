@@ -34,6 +34,25 @@ def prose(seed: int, length: int) -> str:
     return "".join(words).strip()
 
 
+def junk(seed: int, length: int) -> str:
+    """Prose spoiled on purpose, in one of four ways by turns: symbols, shouting, a menu, or stuttering."""
+    words = prose(seed, length).split()
+    return [
+        "### ".join(words),
+        "!! ".join(words).upper(),
+        " | ".join(word for word in words if len(word) > 4),
+        " ".join(word for word in words[:3] for _ in range(length // 3)),
+    ][seed % 4]
+
+
+def with_insults(text: str, seed: int) -> str:
+    """The text with a mild, made-up insult for about every fiftieth word."""
+    rng, words = random.Random(seed), text.split(" ")
+    for _ in range(2 + len(words) // 50):
+        words.insert(rng.randrange(len(words)), rng.choice(["numbskull", "blockhead", "dimwit", "oaf"]))
+    return " ".join(words)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(WORD_PATTERN, text or "")
 

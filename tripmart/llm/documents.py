@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.session import overridden_settings
+from tripmart.sources.filesystem import OwnedFolder
 from tripmart.sources.scratch import stage
 
 # Findings travel without their text and return to it by this key. It is never null, and tells
@@ -23,6 +26,10 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def _other_columns() -> Column:
+    return F.struct("*").dropFields("text").alias("row")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``KEY``, ``doc_id`` and ``text``, with the caller's columns out of harm's way in the struct ``row``."""
     return docs.select(
@@ -30,7 +37,7 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.xxhash64(whole_text()).alias("key_text"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
-        F.struct("*").dropFields("text").alias("row"),
+        _other_columns(),
     )
 
 
@@ -41,7 +48,20 @@ def restored(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name: column.alias(name) for name, column in results.items()}).values())
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``operator`` makes of them, and none of its other results.
+
+    A column ``n_chars`` follows the text where that changes its length.
+    """
+    result = operator(docs.select("doc_id", "text", _other_columns(), F.length("text").alias("length_before")))
+    if "n_chars" not in docs.columns:
+        return restored(result, docs)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.length("text") != F.col("length_before"), length).otherwise(F.col("row.n_chars"))
+    return restored(result, docs, n_chars=n_chars)
+
+
+def settle(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and at once free the shuffle files that led to them."""
     with overridden_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return stage(rows)
+        return stage(rows, folder)

@@ -6,12 +6,50 @@ returns long texts or token ids, its job reports sizes and checksums by which ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import simhash, substring_dedup
-from tripmart.llm.documents import whole_text
+from tripmart.llm import (
+    identifiers,
+    neighbours,
+    packing,
+    piece_transducer,
+    quality_classifier,
+    quality_rules,
+    sanitising,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
+from tripmart.llm.documents import settle, whole_text
+from tripmart.llm.labels import training_labels, with_verdict
+from tripmart.llm.segments import tokenizer_file
 from tripmart.llm.words import WORD_PATTERN
+from tripmart.sources.scratch import scratch_folder
+
+# ``repeated_passages`` for DuckDB, by counting every window.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 33)) AS place,
+           unnest([array_to_string(words[i : i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS passage
+    FROM texts
+), repeated AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1
+), removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 35)) AS place FROM repeated
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_words
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts)
+    ANTI JOIN removed USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept_words, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +63,85 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its ids under the 32,000-piece model, and whether they decode to its text."""
+    model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    encoded = piece_transducer.encode_documents(read_table(spark, data_dir, "documents"), model_path)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability of good quality, learned outside the held-out fold. From 0.3 it passes."""
+    statistics = settle(quality_classifier.document_statistics(read_table(spark, data_dir, "documents")))
+    labels = training_labels(read_table(spark, data_dir, "labels"), "quality")
+    model = quality_classifier.fit_discriminant(statistics, labels)
+    return with_verdict(quality_classifier.score_quality(statistics, model), threshold=0.3)
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as byte-level token ids, and report each document's place and checksum from the files."""
+    files = token_files.write_token_files(
+        read_table(spark, data_dir, "documents"),
+        output_dir or scratch_folder(spark, "tokens").path,
+        tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+        end_id=0,
+    )
+    return token_files.with_checksums(files.documents())
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its fingerprint over 3-word shingles and its group under links of up to 3 bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its base measures, its distances from its language's references, and whether it is kept."""
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity=2048, end_id=1)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, its checksum and its place in a sequence of 2,048 tokens."""
+    pieces = pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    return toxicity.train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, learned outside the held-out fold. From 0.5 it is flagged."""
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return with_verdict(scores, threshold=0.5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its direct identifiers by kind with the SHA-256 of their spans, and all spans that are masked."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitising.sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS],
+        F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
