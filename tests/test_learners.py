@@ -9,14 +9,15 @@ from operator import add
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import frame, table_of
 from tripmart.operators import kmeans
+from tripmart.operators.binned import FitTask
 from tripmart.operators.boosting import BoostTask, fit_boosted
 from tripmart.operators.isolation_forest import isolation_score
-from tripmart.operators.random_forest import ForestSettings, fit_random_forest
+from tripmart.operators.random_forest import ForestSettings, fit_random_forest, forest_check_errors
 from tripmart.operators.ridge import fit_ridge
 from tripmart.operators.shapley import contributions, expected_output
 from tripmart.operators.shards import Shards
@@ -106,16 +107,33 @@ def test_boosted_trees_keep_their_limits_and_report_their_true_error(data, boost
         assert tree.cover[0] == pytest.approx(settings.row_share * FIT_ROWS, rel=0.05)
 
 
-def test_leaf_values_come_from_all_fitted_rows(data, boosted):
-    ensemble = boosted["leafy"].ensemble
-    first, target = ensemble.trees[0], data["y"][:FIT_ROWS]
-    leaves = first.shape.leaf_of(columns_of(data, slice(FIT_ROWS)))
-    for leaf in np.unique(leaves):
-        residuals = target[leaves == leaf] - ensemble.base
-        assert first.value[leaf] == pytest.approx(0.1 * residuals.sum() / (len(residuals) + 1))
+def test_every_tree_s_leaf_values_come_from_the_residuals_of_all_fitted_rows(data, boosted):
+    ensemble, target = boosted["leafy"].ensemble, data["y"][:FIT_ROWS]
+    residuals = target - ensemble.base
+    for tree in ensemble.trees:
+        leaves = tree.shape.leaf_of(columns_of(data, slice(FIT_ROWS)))
+        expected = 0.1 * np.bincount(leaves, residuals) / (np.bincount(leaves) + 1)
+        np.testing.assert_allclose(tree.value[leaves], expected[leaves], atol=1e-8)
+        residuals = residuals - tree.value[leaves]
     assert ensemble.base == pytest.approx(target.mean())
 
 
+def test_one_shard_and_eight_give_the_same_trees(spark, data, boosted):
+    tasks = [BoostTask(SETTINGS[name], FIT_ROWS, ALL_ROWS) for name in ("leafy", "impatient")]
+    leafy, impatient = fit_boosted(table_of(spark, **data), FEATURES, "y", "position", tasks, shard_rows=ALL_ROWS // 8)
+    assert leafy.ensemble.to_nodes().equals(boosted["leafy"].ensemble.to_nodes())
+    assert impatient.ensemble.to_nodes().equals(boosted["impatient"].ensemble.to_nodes())
+
+
+def test_a_rare_flag_is_learned_whichever_shard_holds_it(spark):
+    position = np.arange(1, 3201)
+    flags = {f"flag{offset}": (position % 40 == offset).astype(float) for offset in range(4)}
+    rows = table_of(spark, position=position, y=50 + 100 * sum(flags.values()), **flags)
+    task = BoostTask(BoostSettings(12, 0.5, max_depth=4), 3200, 3200)
+    (fit,) = fit_boosted(rows, list(flags), "y", "position", [task], shard_rows=800)
+    np.testing.assert_allclose(fit.ensemble.predict(np.eye(4, 5)), [150, 150, 150, 150, 50], atol=1)
+
+
 def test_patience_keeps_the_best_round(data, boosted):
     base, trees = boosted["impatient"].ensemble
     check = slice(FIT_ROWS, None)
@@ -136,13 +154,23 @@ def test_boosting_ignores_row_order_and_check_targets(spark, data, boosted):
 def test_random_forest_is_accurate_and_repeatable(spark, data):
     rows = table_of(spark, **data).where(f"position <= {FIT_ROWS}")
     settings = ForestSettings(trees=60, max_depth=6, min_leaf_rows=4, feature_share=0.7)
-    forest, again = (
-        fit_random_forest(given, FEATURES, "y", "position", FIT_ROWS, settings) for given in (rows, rows.repartition(3))
-    )
+    forest = fit_random_forest(rows, FEATURES, "y", "position", FIT_ROWS, settings)
+    again = fit_random_forest(rows.repartition(3), FEATURES, "y", "position", FIT_ROWS, settings, shard_rows=1000)
     check = slice(FIT_ROWS, None)
     assert forest.to_nodes().equals(again.to_nodes())
     assert len({tuple(tree.value) for tree in forest.trees}) == 60 and max(map(depth_of, forest.trees)) == 6
     assert np.mean((data["y"][check] - forest.predict(columns_of(data, check))) ** 2) < 0.15 * data["y"].var()
+    assert min(tree.cover.min() for tree in forest.trees) == 4
+    assert np.mean([tree.cover[0] for tree in forest.trees]) == pytest.approx(FIT_ROWS, rel=0.01)
+
+    error = np.abs(data["y"][check] - forest.predict(columns_of(data, check))).mean()
+    tasks = [FitTask(settings._replace(trees=3, max_depth=2), 1000, 2000), FitTask(settings, FIT_ROWS, ALL_ROWS)]
+    assert forest_check_errors(table_of(spark, **data), FEATURES, "y", "position", tasks)[1] == pytest.approx(error)
+
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table_of(spark, **data))
+    baseline = RandomForestRegressor(labelCol="y", numTrees=60, maxDepth=6, featureSubsetStrategy="0.7", seed=1)
+    predicted = baseline.fit(examples.where(f"position <= {FIT_ROWS}")).transform(examples)
+    assert error < 1.03 * predicted.where(f"position > {FIT_ROWS}").selectExpr("avg(abs(y - prediction))").first()[0]
 
 
 @pytest.mark.parametrize("rows", [1, 40])
@@ -224,6 +252,23 @@ def test_kmeans_finds_blobs_and_a_lone_outlier(spark, blob_size, tolerance):
         assert silhouettes[k] == pytest.approx(brute_force_silhouette(points, labels), abs=tolerance)
 
 
+def test_silhouettes_of_large_heavy_tailed_clusters(spark):
+    random = np.random.default_rng(10)
+    points = np.vstack([centre + random.standard_t(2.5, size=(11_000, 2)) for centre in ([0, 0], [9, 4])])
+    _, search = search_of(spark, points)
+    clustering = search.best_of([2], starts=3)[2]
+    labels = ((points[:, None] - clustering.centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert clustering.sizes.min() > 10_000
+    assert search.silhouettes({2: clustering})[2] == pytest.approx(brute_force_silhouette(points, labels), abs=0.001)
+
+
+def test_kmeans_refuses_a_start_that_has_not_converged(spark, monkeypatch):
+    _, search = search_of(spark, np.random.default_rng(11).normal(size=(50, 2)))
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        search.best_of([3], starts=1)
+
+
 def test_kmeans_fills_as_many_clusters_as_there_are_distinct_points(spark):
     _, search = search_of(spark, np.array([[1.0, 1.0]] * 6000 + [[1.0, 1.01], [0.0, 0.0]]))
     assert search.max_clusters == 3

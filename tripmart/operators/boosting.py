@@ -1,48 +1,40 @@
-"""Gradient-boosted regression trees for many settings at once, in few passes over the data.
+"""Gradient-boosted regression trees for many settings at once, from histograms summed over all rows.
 
-MLlib scans the data once per tree level and model, which for a parameter search is tens of
-thousands of scans, and it has neither leaf budgets nor patience. Here one pass advances every
-model by a block of rounds:
+MLlib scans the data once per tree level and model, which for a parameter search is tens of thousands
+of scans, and it has neither leaf budgets nor patience. Here all models share each pass, and successive
+trees overlap in it: while the oldest get their leaf values, younger ones gain a level each, on the
+residuals that the trees before them leave so far. In a pass every shard sums up, per model,
 
-1. Each shard adds the previous block to its scores and measures the error on its check rows.
-2. Each shard boosts through the shapes of the current block and reports residual sums and row
-   counts per leaf. Their totals over all shards become the leaf values.
-3. For each model one shard, a different one every time, searches the shapes of the next block.
+1. the error on its check rows after each newly finished tree;
+2. residuals and rows per leaf of the trees whose shape is complete, and how their leaves overlap, from
+   which each tree's leaf values follow exactly as if the trees had been fitted one after another;
+3. residuals and rows per leaf, feature and bin of the trees that still grow.
 
-So splits are searched on rotating shards, as in stochastic gradient boosting (Friedman, 2002),
-while every leaf value, error and stopping decision comes from all rows.
+Spark adds the shards' sums, and every split, leaf value and stop is decided on the totals. Residuals lie
+on a grid on which adding is exact, so the trees don't depend on how the rows are sharded.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count
+from functools import partial
+from itertools import count, takewhile
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmart.functions.numeric import uniform_draw
-from tripmart.operators.shards import Shards, as_numpy
-from tripmart.operators.tree_search import BINS, BoostSettings, search_shape
+from tripmart.operators.binned import BINS, BinnedRows, FitTask, FittedRows, on_grid, row_draws
+from tripmart.operators.tree_search import BoostSettings, Draft, GrowingTree
 from tripmart.operators.trees import Ensemble, Shape, Tree
 
-BLOCK_ROUNDS = 100
+# Shards are rewritten with current scores only this often. In between, tasks apply the newer trees again.
+_PASSES_PER_REWRITE = 12
+_DRAW_BITS = 24
 
-_BINNING_SAMPLE = 10_000
-_MAX_SHARD_ROWS = 2**18
-
-
-class BoostTask(NamedTuple):
-    """Fit on the rows at positions 1 to ``fit_through`` and check on the following ones up to ``check_through``."""
-
-    settings: BoostSettings
-    fit_through: int
-    check_through: int
+BoostTask = FitTask[BoostSettings]
 
 
 class Boosted(NamedTuple):
@@ -53,74 +45,39 @@ class Boosted(NamedTuple):
 
 
 class _Order(NamedTuple):
-    """What a pass does for one model: the three steps of the module's description."""
+    """What a pass does for one model. Of the finished trees that its stored scores lack, the last are new."""
 
     task: BoostTask
-    to_apply: list[Tree]
-    to_fit: list[Shape]
-    first_round: int
-    searching_shard: int
-    shapes_wanted: int
+    base: float
+    grid: float
+    unapplied: list[tuple[np.ndarray, np.ndarray]]
+    unmeasured: int
+    drafts: list[Draft]
 
 
 def fit_boosted(
-    rows: DataFrame, features: Sequence[str], target: str, position: str, tasks: Sequence[BoostTask]
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    position: str,
+    tasks: Sequence[BoostTask],
+    shard_rows: int = 2**17,
 ) -> list[Boosted]:
     """Fit all ``tasks`` with squared error. ``position`` numbers ``rows`` from 1 without gaps."""
-    if min(task.fit_through for task in tasks) < 1:
-        raise ValueError("there are no rows to fit on")
     if min(task.settings.rounds for task in tasks) < 1:
         raise ValueError("a model needs at least one tree")
-    total = max(task.check_through for task in tasks)
-    rows = rows.where(F.col(position) <= total).select(position, target, *features)
-    edges, bases = _bin_edges(rows, features, position, tasks), _target_means(rows, target, position, tasks)
-
-    def prepare(shard: pa.Table) -> dict:
-        shard = shard.sort_by(position)
-        places = shard[position].to_numpy()
-        columns = as_numpy(shard.select(features).columns)
-        return {
-            "places": places,
-            "target": as_numpy([shard[target]])[0],
-            "bins": np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], dtype=np.uint8),
-            "scores": {no: np.full((places <= task.check_through).sum(), bases[no]) for no, task in enumerate(tasks)},
-        }
-
-    shards = Shards.pack(rows, F.col(position) - 1, _shard_count(total), prepare)
-    fits = [_Fit(task, first_shard=number) for number, task in enumerate(tasks)]
-    while orders := {number: fit.next_order(shards.count) for number, fit in enumerate(fits) if not fit.finished}:
-        shards, reports = shards.advance(lambda shard_no, state: _step(shard_no, state, orders), _merge_reports)
+    binned = BinnedRows.of(rows, features, target, position, tasks, shard_rows=shard_rows, most_copies=len(tasks))
+    fits = [_Fit(task, binned.fitted[task.fit_through]) for task in tasks]
+    shards, copies, passes = binned.shards, binned.copies, count(1)
+    while orders := {number: fit.next_order() for number, fit in enumerate(fits) if not fit.finished}:
+        if rewrite := next(passes) % _PASSES_PER_REWRITE == 0:
+            shards, reports = shards.advance(lambda _, state: _step(state, orders, copies), _add_reports)
+        else:
+            reports = shards.summarise(lambda state: _step(state, orders, copies)[1], _add_reports)
         for number, report in reports.items():
-            fits[number].record(*report)
+            fits[number].record(orders[number], iter(report), rewrite)
     shards.release()
-    return [fit.result(base, edges) for fit, base in zip(fits, bases)]
-
-
-def _shard_count(rows: int) -> int:
-    """More shards run faster and larger ones find better splits, so both grow with the rows until shards are full.
-
-    The count depends on the data alone: the size of the cluster mustn't change the model.
-    """
-    return max(2 ** max(1, round(math.log(rows / 2000, 4))), math.ceil(rows / _MAX_SHARD_ROWS))
-
-
-def _bin_edges(rows: DataFrame, features: Sequence[str], position: str, tasks: Sequence[BoostTask]) -> list[np.ndarray]:
-    """Candidate thresholds: as in MLlib, quantiles of a sample of the fitted rows whose size doesn't grow."""
-    fitted = max(task.fit_through for task in tasks)
-    sample = rows.where((F.col(position) <= fitted) & (uniform_draw(F.xxhash64(position)) <= _BINNING_SAMPLE / fitted))
-    shares = ", ".join(f"{step / BINS}d" for step in range(1, BINS))
-    quantiles = sample.selectExpr(*[f"percentile({name}, array({shares}))" for name in features]).first()
-    return [np.unique(values) for values in quantiles]
-
-
-def _target_means(rows: DataFrame, target: str, position: str, tasks: Sequence[BoostTask]) -> list[float]:
-    """Each model's starting score. Decimal sums don't depend on the order of their terms."""
-    ends = sorted({task.fit_through for task in tasks})
-    means = rows.selectExpr(
-        *[f"avg(CAST({target} AS decimal(18, 6))) FILTER (WHERE {position} <= {end})" for end in ends]
-    )
-    by_end = dict(zip(ends, means.first()))
-    return [float(by_end[task.fit_through]) for task in tasks]
+    return [fit.result() for fit in fits]
 
 
 @dataclass
@@ -128,32 +85,42 @@ class _Fit:
     """The progress of one model between passes."""
 
     task: BoostTask
-    first_shard: int
-    passes: int = 0
-    shapes: list[Shape] = field(default_factory=list)
+    rows: FittedRows
+    growing: list[GrowingTree] = field(default_factory=list)
     trees: list[Tree] = field(default_factory=list)
+    unapplied: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     errors: list[float] = field(default_factory=list)
     kept: int = 0
     finished: bool = False
 
-    def next_order(self, shard_count: int) -> _Order:
-        wanted = min(BLOCK_ROUNDS, self.task.settings.rounds - len(self.trees) - len(self.shapes))
-        searching_shard = (self.first_shard + self.passes) % min(shard_count, self.task.fit_through)
-        return _Order(self.task, self.trees[len(self.errors) :], self.shapes, len(self.trees), searching_shard, wanted)
-
-    def record(self, error_sums: np.ndarray, leaf_totals: np.ndarray, next_shapes: list[tuple]) -> None:
-        """Take in a pass's merged report, which has one part for each of its three steps."""
-        self._track_errors(error_sums)
-        if self.finished:
-            return
-        ends = np.cumsum([len(shape.feature) for shape in self.shapes], dtype=int)
-        for shape, totals in zip(self.shapes, np.split(leaf_totals, ends, axis=1)):
-            self.trees.append(_fitted_tree(shape, totals, self.task.settings))
-        self.shapes = [Shape(*arrays) for arrays in next_shapes]
-        self.passes += 1
+    def next_order(self) -> _Order:
+        settings, started = self.task.settings, len(self.trees) + len(self.growing)
+        wave = max(1, round(settings.rate_per_pass / settings.learning_rate))
+        for round_no in range(started, min(started + wave, settings.rounds)):
+            self.growing.append(GrowingTree(round_no, len(self.rows.edges), settings))
+        drafts = [tree.draft() for tree in self.growing]
+        unmeasured = len(self.trees) - len(self.errors)
+        return _Order(self.task, self.rows.mean, self.rows.grid, self.unapplied, unmeasured, drafts)
+
+    def record(self, order: _Order, report: Iterator[np.ndarray], scores_stored: bool) -> None:
+        """Take in the totals of a pass, in the order in which ``_sums`` yields them."""
+        self._track_errors(next(report))
+        if scores_stored:
+            self.unapplied = []
+        first_new = len(self.trees)
+        for draft in _complete(order.drafts):
+            residual_sums, rows = next(report), next(report)
+            for earlier in self.trees[first_new:]:
+                residual_sums = residual_sums - next(report).astype(float) @ earlier.value
+            self.trees.append(_fitted_tree(Shape(*draft.nodes), residual_sums, rows, self.task.settings))
+            self.unapplied.append((draft.nodes, self.trees[-1].value))
+            del self.growing[0]
+        for tree in self.growing:
+            if tree.wanted:
+                tree.grow(np.stack([next(report), next(report)], axis=1))
 
     def _track_errors(self, error_sums: np.ndarray) -> None:
-        """Go through a block tree by tree, so that stopping doesn't depend on where blocks end."""
+        """Go through new trees one by one, so that stopping doesn't depend on how many a pass finishes."""
         settings, check_rows = self.task.settings, self.task.check_through - self.task.fit_through
         patience = settings.patience if check_rows else None
         for error in error_sums / max(check_rows, 1):
@@ -164,69 +131,83 @@ class _Fit:
                 self.finished = True
                 return
 
-    def result(self, base: float, edges: list[np.ndarray]) -> Boosted:
-        """The kept trees, with bin numbers turned back into thresholds on the features."""
-        table = np.array([np.resize(values, BINS) for values in edges])
-        trees = [
-            tree._replace(shape=tree.shape._replace(threshold=table[tree.shape.feature, tree.shape.threshold]))
-            for tree in self.trees[: self.kept]
-        ]
+    def result(self) -> Boosted:
+        trees = [tree._replace(shape=self.rows.on_features(tree.shape)) for tree in self.trees[: self.kept]]
         checked = self.task.check_through > self.task.fit_through
-        return Boosted(Ensemble(base, trees), self.errors[self.kept - 1] if checked else None)
+        return Boosted(Ensemble(self.rows.mean, trees), self.errors[self.kept - 1] if checked else None)
 
 
-def _leaf_values(totals: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    residual_sums, counts = totals
-    return settings.learning_rate * residual_sums / np.maximum(counts + settings.leaf_penalty, 1)
+def _complete(drafts: list[Draft]) -> Iterator[Draft]:
+    """The oldest trees, as far as their shapes are final."""
+    return takewhile(lambda draft: not draft.wanted, drafts)
 
 
-def _fitted_tree(shape: Shape, leaf_totals: np.ndarray, settings: BoostSettings) -> Tree:
+def _fitted_tree(shape: Shape, residual_sums: np.ndarray, rows: np.ndarray, settings: BoostSettings) -> Tree:
     """A shape with its leaf values, and with covers and gains summed up from the leaves."""
-    sums, counts = leaf_totals[0].tolist(), np.maximum(leaf_totals[1], 1).tolist()
+    sums, counts = residual_sums.tolist(), np.maximum(rows, 1.0).tolist()
     gains = np.zeros(len(sums))
     for node, _, _, left, right in reversed(shape.splits()):
         sums[node], counts[node] = sums[left] + sums[right], counts[left] + counts[right]
         gap = sums[left] / counts[left] - sums[right] / counts[right]
         gains[node] = gap**2 * counts[left] * counts[right] / counts[node]
-    return Tree(shape, _leaf_values(leaf_totals, settings), np.array(counts), gains)
+    return Tree(shape, settings.leaf_values(residual_sums, rows), np.array(counts), gains)
 
 
-def _step(shard_no: int, state: dict, orders: dict[int, _Order]) -> tuple[dict, dict]:
-    scores = {number: state["scores"][number].copy() for number in orders}
-    reports = {number: _carry_out(order, shard_no, state, scores[number]) for number, order in orders.items()}
+def _step(state: dict, orders: dict[int, _Order], copies: int) -> tuple[dict, dict]:
+    """A shard with the current scores of the models that this copy of it serves, and their sums."""
+    scores, reports = {}, {}
+    for number, order in orders.items():
+        if number % copies == state["copy"]:
+            rows = np.searchsorted(state["places"], order.task.check_through, side="right")
+            scores[number] = state["scores"][number].copy() if "scores" in state else np.full(rows, order.base)
+            reports[number] = list(_sums(order, state, scores[number]))
     return state | {"scores": scores}, reports
 
 
-def _merge_reports(first: dict, second: dict) -> dict:
-    """Adding sums the arrays and joins the lists of shapes, of which only one shard has any."""
-    return {number: tuple(a + b for a, b in zip(report, second[number])) for number, report in first.items()}
+def _add_reports(first: dict, second: dict) -> dict:
+    add = partial(np.add, dtype=float)
+    return first | second | {number: list(map(add, first[number], second[number])) for number in first.keys() & second}
 
 
-def _carry_out(order: _Order, shard_no: int, state: dict, scores: np.ndarray) -> tuple:
-    """One model's pass over one shard: error sums, leaf totals and, on the searching shard, new shapes."""
-    settings = order.task.settings
+def _sums(order: _Order, state: dict, scores: np.ndarray) -> Iterator[np.ndarray]:
+    """One model's sums over one shard, as the module describes them. Brings ``scores`` up to date."""
+    settings, grid = order.task.settings, order.grid
     fit_rows = np.searchsorted(state["places"], order.task.fit_through, side="right")
-    bins, target = state["bins"][:, : len(scores)], state["target"][: len(scores)]
-
+    bins, target = state["bins"][order.task.fit_through][:, : len(scores)], state["target"][: len(scores)]
     error_sums = []
-    for tree in order.to_apply:
-        scores += tree.value[tree.shape.leaf_of(bins)]
-        error_sums.append(np.abs(target[fit_rows:] - np.maximum(scores[fit_rows:], 0)).sum())
-
-    fit_bins, residuals = bins[:, :fit_rows], (target - scores)[:fit_rows]
-    round_numbers = count(order.first_round)
-
-    def boost(shape: Shape | None) -> tuple[Shape, np.ndarray]:
-        """Fit one more tree to the shard's own residuals, searching its shape unless that is given."""
-        random = np.random.default_rng([settings.seed, next(round_numbers), shard_no])
-        drawn = random.random(fit_rows, dtype=np.float32) < settings.row_share
-        shape = shape or search_shape(fit_bins, residuals, drawn, settings, random)
-        leaves, nodes = shape.leaf_of(fit_bins), len(shape.feature)
-        totals = np.array([np.bincount(leaves, residuals * drawn, nodes), np.bincount(leaves, drawn, nodes)])
-        residuals[:] -= _leaf_values(totals, settings)[leaves]
-        return shape, totals
-
-    leaf_totals = [boost(shape)[1] for shape in order.to_fit]
-    searches = order.shapes_wanted if shard_no == order.searching_shard else 0
-    new_shapes = [tuple(boost(None)[0]) for _ in range(searches)]
-    return np.array(error_sums), np.hstack([np.empty((2, 0)), *leaf_totals]), new_shapes
+    for number, (nodes, values) in enumerate(order.unapplied):
+        scores += values[Shape(*nodes).leaf_of(bins)]
+        if number >= len(order.unapplied) - order.unmeasured:
+            error_sums.append(on_grid(np.abs(target[fit_rows:] - np.maximum(scores[fit_rows:], 0)), grid).sum())
+    yield np.array(error_sums)
+
+    bins, residuals = bins[:, :fit_rows], on_grid((target - scores)[:fit_rows], grid)
+    left_by_drafts, complete, earlier = residuals.copy(), len(list(_complete(order.drafts))), []
+    for draft in order.drafts:
+        draws = row_draws(state["places"][:fit_rows], settings.seed, draft.round_no, _DRAW_BITS)
+        drawn = draws < int(settings.row_share * 2**_DRAW_BITS)
+        leaves, size = Shape(*draft.nodes).leaf_of(bins), len(draft.values)
+        if len(earlier) < complete:
+            yield np.bincount(leaves, residuals * drawn, size)
+            yield np.bincount(leaves, drawn, size)
+            for others, other_size in earlier:
+                yield np.bincount(leaves * other_size + others, drawn, size * other_size).astype("u4").reshape(size, -1)
+            earlier.append((leaves, size))
+        elif draft.wanted:
+            yield from _histograms(draft, bins, left_by_drafts, leaves, drawn)
+        left_by_drafts -= on_grid(draft.values, grid)[leaves]
+
+
+def _histograms(
+    draft: Draft, bins: np.ndarray, residuals: np.ndarray, leaves: np.ndarray, drawn: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Residual sums, then row counts, per wanted leaf and feature, up to each bin."""
+    shape = len(draft.wanted), len(draft.features), BINS
+    first_cell = np.full(len(draft.values), -1)
+    first_cell[draft.wanted] = np.arange(shape[0]) * shape[1] * BINS
+    first_cell = first_cell[leaves]
+    members = np.flatnonzero(drawn & (first_cell >= 0))
+    cells = np.arange(shape[1])[:, None] * BINS + first_cell[members]
+    cells += bins[draft.features].take(members, axis=1)
+    yield np.bincount(cells.ravel(), np.tile(residuals[members], shape[1]), math.prod(shape)).reshape(shape).cumsum(2)
+    yield np.bincount(cells.ravel(), minlength=math.prod(shape)).reshape(shape).cumsum(2).astype("u4")

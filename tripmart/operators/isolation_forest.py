@@ -51,12 +51,16 @@ def isolation_score(
 
     # Each tree takes the rows with its smallest draws. Shuffling only about twice as many candidates
     # keeps groups small, and the chance that a tree gets too few is below 1e-18.
-    candidate_share = (2 * sample_size + 64) / total
+    share = min(1.0, (2 * sample_size + 64) / total)
+    # The first tree that wants a row follows from one geometric draw, so most rows are dismissed unexpanded.
+    first_tree = F.floor(F.log(uniform_draw(F.col("identity"))) / (math.log1p(-share) if share < 1 else -math.inf))
     candidates = (
         rows.select(*values, F.xxhash64(F.lit(seed), *key).alias("identity"))
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+        .where(first_tree < trees)
+        .withColumn("tree", F.explode(F.sequence(first_tree, F.lit(trees - 1))))
         .withColumn("draw", uniform_draw(F.xxhash64("identity", "tree")))
-        .where(F.col("draw") <= candidate_share)
+        .withColumn("draw", F.col("draw") * F.when(F.col("tree") == first_tree, share).otherwise(1.0))
+        .where(F.col("draw") <= share)
     )
     forest = Ensemble.from_nodes(0.0, candidates.groupBy("tree").applyInArrow(grow, _NODES).toArrow())
     return -F.pow(2.0, -forest.output(values) / (trees * expected_path_length(sample_size)))

@@ -1,15 +1,16 @@
 """K-means with many restarts and cluster counts that share every pass over the points.
 
-MLlib fits one start at a time, so a sweep of seven counts with ten starts would scan the points
-over a thousand times. Here each start is first settled on a small weighted sample (a lightweight
-coreset: Bachem, Lucic and Krause, 2018), and all starts then run Lloyd's iteration on all points
-side by side.
+MLlib fits one start at a time, so a sweep of seven counts with ten starts would scan the points over a
+thousand times. Here k-means|| (Bahmani et al., 2012) draws candidates from all points once, and every
+point is summed into the cell of its nearest candidate. Starts are seeded on those cells, and then run
+Lloyd's iteration on all points side by side. The same cells give the silhouettes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from operator import add
 from typing import NamedTuple
 
@@ -18,19 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.numeric import uniform_draw
 from tripmart.operators.shards import Shards, as_numpy
-from tripmart.session import concurrently
 
 # A start has converged when at most this share of the points lies nearer to another cluster's mean.
 CONVERGED_SHARE = 0.002
-MAX_ITERATIONS = 300
-CORESET_POINTS = 2000
-SILHOUETTE_PEERS = 1024
+MAX_ITERATIONS = 1000
+SEEDING_ROUNDS, CANDIDATES_PER_ROUND = 3, 512
 
-_SHARD_POINTS = 4096
-# Points, and the random draw of each by which samples are taken.
-_Shard = tuple[np.ndarray, np.ndarray]
+# Shards are large, except that a table is cut into a few of them early on so that several cores work on it.
+_SMALL_SHARD_POINTS, _FEW_SHARDS, _LARGE_SHARD_POINTS = 2048, 8, 2**17
+_POINTS_PER_STEP = 512
 
 
 class Clustering(NamedTuple):
@@ -60,21 +58,26 @@ class KMeansSearch:
         if not self.size:
             return
 
-        def prepare(shard: pa.Table) -> _Shard:
+        def prepare(shard: pa.Table) -> tuple[np.ndarray, int]:
             shard = shard.sort_by("draw")
-            return _matrix(shard, features), shard["draw"].to_numpy()
+            return np.column_stack(as_numpy(shard.select(features).columns)), abs(shard["draw"][0].as_py())
 
+        few_shards = min(_FEW_SHARDS, math.ceil(self.size / _SMALL_SHARD_POINTS))
+        count = max(few_shards, math.ceil(self.size / _LARGE_SHARD_POINTS))
         drawn = points.select(*features, F.xxhash64(F.lit(seed), *key).alias("draw"))
-        self._shards, (sample, weights), distinct = concurrently(
-            points.sparkSession,
-            lambda: Shards.pack(drawn, F.col("draw"), math.ceil(self.size / _SHARD_POINTS), prepare),
-            lambda: _coreset(drawn, features, self.size),
-            lambda: _matrix(drawn.drop("draw").distinct().orderBy(*features).limit(max_clusters).toArrow(), features),
-        )
-        # Nearly weightless distinct points let the sample seed as many clusters as the data can fill.
-        self._sample = np.vstack([sample, distinct])
-        self._weights = np.append(weights, np.full(len(distinct), 1e-9))
-        self.max_clusters = len(distinct)
+        self._shards = Shards.pack(drawn, F.col("draw"), count, prepare)
+
+        self._candidates = np.empty((0, len(features)))
+        winners = partial(_first_distinct, wanted=max(CANDIDATES_PER_ROUND, max_clusters))
+        for _ in range(SEEDING_ROUNDS):
+            race = partial(_race, candidates=self._candidates)
+            entries = self._shards.summarise(lambda shard, race=race: winners(race(*shard)), winners)
+            self._candidates = np.vstack([self._candidates, entries[:, 1:]])
+        cells = self._cells([self._candidates[:1]])[0][0]
+        # Rounding may leave a candidate that all but equals another without points. It can still seed a cluster.
+        self._weights = np.maximum(cells[:, 0], 1e-9)
+        self._cell_means = np.where(cells[:, :1] > 0, cells[:, 2:] / self._weights[:, None], self._candidates)
+        self.max_clusters = min(max_clusters, len(self._candidates))
 
     def best_of(self, cluster_counts: Sequence[int], starts: int) -> dict[int, Clustering]:
         """For each count, the converged clustering with the lowest inertia among ``starts`` starts."""
@@ -89,11 +92,13 @@ class KMeansSearch:
                 break
             steps = {run: (centres, results[run].centres if run in results else None) for run, centres in runs.items()}
             for run, (totals, moved) in self._shards.summarise(_lloyd_pass(steps), _add_by_key).items():
-                if moved <= CONVERGED_SHARE * self.size and results[run].sizes.all():
+                if not moved or (moved <= CONVERGED_SHARE * self.size and results[run].sizes.all()):
                     del runs[run]
                 else:
                     results[run] = _clustering(runs[run], totals)
                     runs[run] = self._next_centres(results[run])
+        if runs:
+            raise RuntimeError(f"{len(runs)} k-means starts have not converged after {MAX_ITERATIONS} passes")
 
         def shortcomings(clustering: Clustering) -> tuple[bool, float]:
             return not clustering.sizes.all(), clustering.inertia
@@ -101,80 +106,83 @@ class KMeansSearch:
         return {k: min((results[k, start] for start in range(starts)), key=shortcomings) for k in cluster_counts}
 
     def silhouettes(self, clusterings: Mapping[int, Clustering]) -> dict[int, float]:
-        """The mean Euclidean silhouette of all points.
+        """The mean Euclidean silhouette of all points, each against all members of every cluster.
 
-        A point's mean distance to a cluster is taken over at most ``SILHOUETTE_PEERS`` random members,
-        which is exact for smaller clusters and keeps the cost linear in the number of points.
+        Members enter through their cell's size, mean and radius. A point's mean distance to them lies between
+        its distance d to their mean and the root of d² + radius², so small cells leave little room for error.
         """
         if not clusterings:
             return {}
+        summaries = list(zip(clusterings.values(), self._cells([found.centres for found in clusterings.values()])))
 
-        def peers_in(shard: _Shard) -> dict:
-            (points, draws), found = shard, {}
-            for k, clustering in clusterings.items():
-                labels = _nearest(points, clustering.centres)
-                for number in range(k):
-                    found[k, number] = _first_peers(points[labels == number], draws[labels == number])
-            return found
+        def silhouette_sums(shard: tuple) -> np.ndarray:
+            return sum(np.array([_silhouette_sum(points, *pair) for pair in summaries]) for points in _steps(shard[0]))
 
-        def pool_peers(first: dict, second: dict) -> dict:
-            return {key: _first_peers(*map(np.concatenate, zip(first[key], second[key]))) for key in first}
+        return dict(zip(clusterings, (self._shards.summarise(silhouette_sums, add) / self.size).tolist()))
 
-        peers = self._shards.summarise(peers_in, pool_peers)
+    def _cells(self, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each set of centres, the points' summed ``_moments`` by cluster and nearest candidate."""
+        candidates = self._candidates
 
-        def silhouette_sums(shard: _Shard) -> np.ndarray:
-            return np.array([_silhouette_sum(*shard, clustering, peers) for clustering in clusterings.values()])
+        def cell_totals(shard: tuple) -> list[np.ndarray]:
+            points, size = shard[0], len(candidates)
+            cell, moments = _nearest_of_many(points, candidates), _moments(points)
+            flat = (_totals(moments, _nearest(points, own) * size + cell, len(own) * size) for own in centre_sets)
+            return [totals.reshape(-1, size, len(moments)) for totals in flat]
 
-        sums = self._shards.summarise(silhouette_sums, add)
-        return dict(zip(clusterings, (sums / self.size).tolist()))
+        return self._shards.summarise(cell_totals, lambda first, second: list(map(add, first, second)))
 
     def _settled_start(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++ seeds, moved by Lloyd's iteration until they rest on the weighted sample."""
-        sample, weights = self._sample, self._weights
-        centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
-        gaps = _squared_distances(sample, centres)[:, 0]
+        """Greedy k-means++ seeds, moved by Lloyd's iteration until they rest on the weighted cells."""
+        cells, weights = self._cell_means, self._weights
+        centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
+        gaps = _squared_distances(cells, centres)[:, 0]
         while len(centres) < k:
             pull = weights * gaps + np.finfo(float).tiny
-            trials = sample[random.choice(len(sample), 3, p=pull / pull.sum())]
-            trial_gaps = np.minimum(gaps[:, None], _squared_distances(sample, trials))
+            trials = cells[random.choice(len(cells), 3, p=pull / pull.sum())]
+            trial_gaps = np.minimum(gaps[:, None], _squared_distances(cells, trials))
             best = (weights @ trial_gaps).argmin()
             centres, gaps = np.vstack([centres, trials[best]]), trial_gaps[:, best]
-        moments = _moments(sample) * weights[:, None]
+        moments = _moments(cells) * weights
         for _ in range(MAX_ITERATIONS):
-            moved = self._next_centres(_clustering(centres, _totals(moments, _nearest(sample, centres), k)))
+            moved = self._next_centres(_clustering(centres, _totals(moments, _nearest(cells, centres), k)))
             if np.array_equal(moved, centres):
                 break
             centres = moved
         return centres
 
     def _next_centres(self, clustering: Clustering) -> np.ndarray:
-        """The clusters' means; the centre of an empty cluster moves to the worst-served sample point."""
+        """The clusters' means; the centre of an empty cluster moves to the worst-served candidate."""
         centres, placed = clustering.means.copy(), clustering.sizes > 0
         for empty in np.flatnonzero(~placed):
-            centres[empty] = self._sample[_squared_distances(self._sample, centres[placed]).min(axis=1).argmax()]
-            placed[empty] = True
+            gaps = _squared_distances(self._candidates, centres[placed]).min(axis=1)
+            centres[empty], placed[empty] = self._candidates[gaps.argmax()], True
         return centres
 
 
-def _matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
-    return np.column_stack(as_numpy(rows.select(features).columns))
+def _race(points: np.ndarray, seed: int, candidates: np.ndarray) -> np.ndarray:
+    """Rows of a random time and a point. The further a point is from all candidates, the earlier it tends to be."""
+    gaps = np.ones(len(points))
+    if len(candidates):
+        gaps = ((points - candidates[_nearest_of_many(points, candidates)]) ** 2).sum(axis=1)
+    times = np.random.default_rng([seed, len(candidates)]).exponential(size=len(points))
+    return np.column_stack([times[gaps > 0] / gaps[gaps > 0], points[gaps > 0]])
+
+
+def _first_distinct(*races: np.ndarray, wanted: int) -> np.ndarray:
+    entries = np.vstack(races)
+    entries = entries[np.argsort(entries[:, 0])]
+    return entries[np.sort(np.unique(entries[:, 1:], axis=0, return_index=True)[1])[:wanted]]
 
 
-def _coreset(drawn: DataFrame, features: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours far-out points, weighted so that sums over it are unbiased."""
-    importance = F.expr(f"1 + ({' + '.join(f'{name} * {name}' for name in features)}) / {len(features)}")
-    priority = importance / uniform_draw(F.col("draw"))
-    ranked = drawn.select(*features, importance.alias("importance"), priority.alias("priority"))
-    # Several times more points than needed pass this filter, however many there are in all.
-    contenders = ranked.where(F.col("priority") > size / (4 * CORESET_POINTS))
-    top = contenders.orderBy(F.desc("priority")).limit(CORESET_POINTS + 1).toArrow()
-    cutoff = top["priority"][-1].as_py() if top.num_rows > CORESET_POINTS else 0.0
-    sample = top.slice(0, CORESET_POINTS)
-    return _matrix(sample, features), np.maximum(1.0, cutoff / sample["importance"].to_numpy())
+def _steps(points: np.ndarray) -> Iterator[np.ndarray]:
+    return (points[first : first + _POINTS_PER_STEP] for first in range(0, len(points), _POINTS_PER_STEP))
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squared = points @ (-2 * others.T) + (others**2).sum(axis=1) + (points**2).sum(axis=1)[:, None]
+    squared = points @ (-2 * others.T)
+    squared += (others**2).sum(axis=1)
+    squared += (points**2).sum(axis=1)[:, None]
     return np.maximum(squared, 0, out=squared)
 
 
@@ -182,13 +190,17 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ (-2 * centres.T) + (centres**2).sum(axis=1)).argmin(axis=1)
 
 
+def _nearest_of_many(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    return np.concatenate([_nearest(some, candidates) for some in _steps(points)])
+
+
 def _moments(points: np.ndarray) -> np.ndarray:
-    """Per point: 1, its squared length and its coordinates. Summed per cluster they give size, inertia and mean."""
-    return np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
+    """Rows of 1s, squared lengths and coordinates. Summed per cluster they give its size, inertia and mean."""
+    return np.vstack([np.ones(len(points)), (points**2).sum(axis=1), points.T])
 
 
 def _totals(moments: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    return (labels == np.arange(k)[:, None]).astype(float) @ moments
+    return np.column_stack([np.bincount(labels, moment, k) for moment in moments])
 
 
 def _clustering(centres: np.ndarray, totals: np.ndarray) -> Clustering:
@@ -197,11 +209,11 @@ def _clustering(centres: np.ndarray, totals: np.ndarray) -> Clustering:
     return Clustering(centres, sizes, means, max(0.0, float(squares.sum() - (sums * means).sum())))
 
 
-def _lloyd_pass(steps: Mapping[tuple, tuple[np.ndarray, np.ndarray | None]]) -> Callable[[_Shard], dict]:
+def _lloyd_pass(steps: Mapping[tuple, tuple[np.ndarray, np.ndarray | None]]) -> Callable[[tuple], dict]:
     """Per start: the cluster totals under its centres, and how many points left the cluster they were in."""
 
-    def summary(state: _Shard) -> dict:
-        points, moments, outcome = state[0], _moments(state[0]), {}
+    def summary(shard: tuple) -> dict:
+        points, moments, outcome = shard[0], _moments(shard[0]), {}
         for run, (centres, previous) in steps.items():
             labels = _nearest(points, centres)
             moved = len(points) if previous is None else (labels != _nearest(points, previous)).sum()
@@ -215,20 +227,22 @@ def _add_by_key(first: dict, second: dict) -> dict:
     return {key: tuple(map(add, values, second[key])) for key, values in first.items()}
 
 
-def _first_peers(points: np.ndarray, draws: np.ndarray) -> _Shard:
-    first = np.argsort(draws)[:SILHOUETTE_PEERS]
-    return points[first], draws[first]
+def _distance_sums(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each point's summed distance to the members of cells, which are taken to spread evenly in all directions."""
+    cells = cells[cells[:, 0] > 0]
+    sizes, means = cells[:, 0], cells[:, 2:] / cells[:, :1]
+    squared_radii = np.maximum(cells[:, 1] / sizes - (means**2).sum(axis=1), 0)
+    squared = _squared_distances(points, means)
+    squared += (1 - 1 / points.shape[1]) * squared_radii
+    return np.sqrt(squared, out=squared) @ sizes
 
 
-def _silhouette_sum(points: np.ndarray, draws: np.ndarray, clustering: Clustering, peers: dict) -> float:
-    k, labels = len(clustering.centres), _nearest(points, clustering.centres)
+def _silhouette_sum(points: np.ndarray, clustering: Clustering, cells: np.ndarray) -> float:
+    labels = _nearest(points, clustering.centres)
     within, nearest_other = np.zeros(len(points)), np.full(len(points), np.inf)
     for number in np.flatnonzero(clustering.sizes).tolist():
-        peer_points, peer_draws = peers[k, number]
         own = labels == number
-        # A point that is itself among the peers mustn't count its own distance of 0.
-        others = len(peer_draws) - (own & (draws <= peer_draws[-1]))
-        distance = np.sqrt(_squared_distances(points, peer_points)).sum(axis=1) / np.maximum(others, 1)
+        distance = _distance_sums(points, cells[number]) / np.maximum(clustering.sizes[number] - own, 1)
         within = np.where(own, distance, within)
         nearest_other = np.where(own, nearest_other, np.minimum(nearest_other, distance))
     larger = np.maximum(within, nearest_other)

@@ -57,6 +57,10 @@ class Shards:
         folder = scratch_folder(table.sparkSession, "shards")
         return cls(stage(table, folder, _WIDE_ROWS), count, folder)
 
+    def map_states(self, rows_of: Callable[[Any], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        states = self.table.select("shard", "state")
+        return states.mapInArrow(lambda batches: (r for _, state in _unpacked(batches) for r in rows_of(state)), schema)
+
     def summarise(self, summary_of: Callable[[Any], Any], merge: Merge) -> Any:
         """The merged summary of all shards' states."""
 

@@ -1,4 +1,4 @@
-"""The settings of a boosted model, and the search for one tree's splits among binned rows."""
+"""The settings of a boosted model, and the choice of a tree's splits from histograms of all rows."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripmart.operators.trees import LEAF, Shape
-
-BINS = 64
+from tripmart.operators.binned import BINS
+from tripmart.operators.trees import LEAF
 
 _NEGLIGIBLE = 1e-9
 
 
 class BoostSettings(NamedTuple):
-    """With ``patience``, fitting stops after so many rounds without a better check error and keeps the best."""
+    """With ``patience``, fitting stops after so many rounds without a better check error and keeps the best.
+
+    Each pass over the rows starts as many trees as have a total learning rate of ``rate_per_pass``, at least one.
+    """
 
     rounds: int
     learning_rate: float
@@ -27,60 +29,81 @@ class BoostSettings(NamedTuple):
     leaf_penalty: float = 1.0
     patience: int | None = None
     seed: int = 42
-
-
-def search_shape(
-    bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, settings: BoostSettings, random: np.random.Generator
-) -> Shape:
-    """Keep splitting the leaf with the highest gain until the depth or leaf budget is used up.
-
-    ``bins`` holds bin numbers as features by rows, and only the ``drawn`` rows count. The shape's
-    thresholds are bin numbers too.
-    """
-    features = np.sort(random.permutation(len(bins))[: max(1, round(settings.feature_share * len(bins)))])
-    # Giving each feature its own range of cell numbers lets one bincount serve them all.
-    cells = np.ascontiguousarray(bins[features].T) + np.arange(len(features), dtype=np.uint16) * np.uint16(BINS)
-    nodes: list[tuple] = []
-    best_splits: list[tuple] = []
-
-    def totals_up_to_bin(members: np.ndarray) -> np.ndarray:
-        """Residual sums and row counts to the left of every feature's every threshold."""
-        own_cells, size = cells.take(members, axis=0).ravel().astype(np.intp), len(features) * BINS
-        sums = np.bincount(own_cells, residuals[members].repeat(len(features)), size)
-        return np.array([sums, np.bincount(own_cells, minlength=size)]).reshape(2, -1, BINS).cumsum(axis=2)
-
-    def add_leaf(members: np.ndarray, depth: int, totals: np.ndarray | None) -> None:
-        nodes.append((LEAF, 0, LEAF, LEAF))
-        if totals is None or len(members) < 2 * settings.min_leaf_rows:
-            return
-        gains = _split_gains(totals, settings)
-        cell = int(gains.argmax())
-        if gains.flat[cell] > _NEGLIGIBLE:
-            heapq.heappush(best_splits, (-gains.flat[cell], len(nodes) - 1, cell, members, depth, totals))
-
-    everyone = np.flatnonzero(drawn)
-    add_leaf(everyone, 0, totals_up_to_bin(everyone))
-    leaves = 1
-    while best_splits and leaves != settings.max_leaves:
-        _, node, cell, members, depth, totals = heapq.heappop(best_splits)
-        feature, threshold = features[cell // BINS], cell % BINS
-        goes_right = bins[feature].take(members) > threshold
-        sides, side_totals = [members[~goes_right], members[goes_right]], [None, None]
-        if depth + 1 != settings.max_depth:
-            smaller = int(len(sides[1]) < len(sides[0]))
-            side_totals[smaller] = totals_up_to_bin(sides[smaller])
-            side_totals[1 - smaller] = totals - side_totals[smaller]
-        nodes[node] = (feature, threshold, len(nodes), len(nodes) + 1)
-        for side, own_totals in zip(sides, side_totals):
-            add_leaf(side, depth + 1, own_totals)
-        leaves += 1
-    return Shape(*np.array(nodes, dtype=np.int32).T.copy())
-
-
-def _split_gains(left: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    rate_per_pass: float = 0.2
+
+    def leaf_values(self, residual_sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return self.learning_rate * residual_sums / np.maximum(rows + self.leaf_penalty, 1)
+
+
+class Draft(NamedTuple):
+    """An unfinished tree as tasks see it: a ``Shape``'s fields, provisional values, and the leaves to sum up."""
+
+    round_no: int
+    features: np.ndarray
+    nodes: np.ndarray
+    values: np.ndarray
+    wanted: list[int]
+
+
+class GrowingTree:
+    """A tree that takes in one set of histograms per pass, until it wants no more."""
+
+    def __init__(self, round_no: int, feature_count: int, settings: BoostSettings):
+        shuffled = np.random.default_rng([settings.seed, round_no]).permutation(feature_count)
+        self.wanted = [0]
+        self._round_no, self._settings = round_no, settings
+        self._features = np.sort(shuffled[: max(1, round(settings.feature_share * feature_count))])
+        self._nodes, self._depths, self._totals = [(LEAF, 0, LEAF, LEAF)], [0], [(0.0, 0.0)]
+        self._siblings: dict[int, np.ndarray] = {}
+        self._best_splits: list[tuple] = []
+
+    def draft(self) -> Draft:
+        values = self._settings.leaf_values(*np.transpose(self._totals))
+        return Draft(self._round_no, self._features, np.array(self._nodes, np.int32).T, values, self.wanted)
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Split leaves, given per wanted leaf the residual sums and row counts up to each feature's each bin.
+
+        Only the smaller child of a split is summed up; the other one is the rest of their parent. Under
+        a leaf budget only the better half of the leaves is split at a time, so that it goes where gains are high.
+        """
+        if self._siblings:
+            histograms = np.concatenate([histograms, np.array(list(self._siblings.values())) - histograms])
+        gains = _split_gains(histograms, self._settings).reshape(len(histograms), -1)
+        best = zip(gains.max(axis=1).tolist(), [*self.wanted, *self._siblings], gains.argmax(axis=1).tolist())
+        for (gain, node, cell), histogram in zip(best, histograms):
+            if gain > _NEGLIGIBLE:
+                heapq.heappush(self._best_splits, (-gain, node, cell, histogram))
+
+        self.wanted, self._siblings = [], {}
+        while self._best_splits and self._spare_leaves() and not self.wanted:
+            quota = min(self._spare_leaves(), len(self._nodes) // 4 + 1) if self._settings.max_leaves else np.inf
+            for _ in range(min(quota, len(self._best_splits))):
+                self._split(*heapq.heappop(self._best_splits)[1:])
+        if not self._spare_leaves():
+            self.wanted = []
+
+    def _spare_leaves(self) -> float:
+        return (self._settings.max_leaves or np.inf) - (len(self._nodes) + 1) // 2
+
+    def _split(self, node: int, cell: int, histogram: np.ndarray) -> None:
+        feature, threshold = divmod(cell, BINS)
+        left, right = len(self._nodes), len(self._nodes) + 1
+        (left_sum, whole_sum), (left_rows, whole_rows) = histogram[:, feature, [threshold, -1]].tolist()
+        self._nodes[node] = (self._features[feature], threshold, left, right)
+        self._nodes += [(LEAF, 0, LEAF, LEAF)] * 2
+        self._depths += [self._depths[node] + 1] * 2
+        self._totals += [(left_sum, left_rows), (whole_sum - left_sum, whole_rows - left_rows)]
+        if self._depths[left] != self._settings.max_depth:
+            smaller, larger = (left, right) if 2 * left_rows <= whole_rows else (right, left)
+            self.wanted.append(smaller)
+            self._siblings[larger] = histogram
+
+
+def _split_gains(histograms: np.ndarray, settings: BoostSettings) -> np.ndarray:
     """The squared error that each threshold would remove; 0 where it leaves too few rows on one side."""
-    (left_sums, left_rows), (right_sums, right_rows) = left, left[:, :, -1:] - left
+    left = histograms.swapaxes(0, 1)
+    (left_sums, left_rows), (right_sums, right_rows) = left, left[..., -1:] - left
     penalty = settings.leaf_penalty + _NEGLIGIBLE
     explained = left_sums**2 / (left_rows + penalty) + right_sums**2 / (right_rows + penalty)
-    unsplit = explained[0, -1]
-    return (explained - unsplit) * (np.minimum(left_rows, right_rows) >= settings.min_leaf_rows)
+    return (explained - explained[..., -1:]) * (np.minimum(left_rows, right_rows) >= settings.min_leaf_rows)

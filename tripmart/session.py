@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,6 +47,11 @@ def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Ite
                 spark.conf.set(key, value)
 
 
+def freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go when it ends rather than at some later garbage collection."""
+    return overridden_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
