@@ -2,7 +2,7 @@
 
 Prose of one language mixes its kinds of characters and its most common words in steady proportions;
 menus, markup, shouting and keyword lists don't. Each language's references are taken from the corpus
-itself, and a document goes if its Jensen-Shannon distance from one of them is too large for its length.
+itself, and a document goes if its Jensen-Shannon distances from them are too large for its length.
 """
 
 from __future__ import annotations
@@ -32,15 +32,14 @@ _UNKNOWN_LANGUAGE = ""
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the base rules, then of the two distances and the least evidence that each of them needs."""
+    """Limits of the base rules, then of the joint distance, and the least evidence that a comparison needs."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 24
-    max_character_distance: float = 0.25
-    max_word_distance: float = 0.28
-    min_characters_to_compare: int = 100
-    min_words_to_compare: int = 50
+    max_distance: float = 0.24
+    min_characters_to_compare: int = 250
+    min_words_to_compare: int = 40
     min_reference_documents: int = 10
 
 
@@ -114,14 +113,14 @@ def _profiles(texts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:
-    """Per language, the mean histograms of its distinct texts that pass the base rules."""
+    """Per language, the mean histograms of its distinct texts among those ``kept``."""
 
     def mean_shares(counts: str, total: str, bins: int) -> Column:
         return F.array(*[F.avg(F.try_divide(F.col(counts)[at], total)) for at in range(bins)])
 
     word_shares = mean_shares("word_counts", "n_words", rules.common_words + 1)
     return (
-        profiles.where("NOT base_failed")
+        profiles.where("kept")
         .select("lang", "text_hash", "n_characters", "n_words", "character_counts", "word_counts")
         .distinct()
         .groupBy("lang")
@@ -146,10 +145,21 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
     return F.sqrt(F.abs(divergence))
 
 
-def _too_far(distance: str, limit: float, bins: int, total: str) -> Column:
-    """Beyond the limit, widened by the divergence that chance alone gives a sample of that size."""
-    chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), total)
-    return F.coalesce(F.col(distance) > F.sqrt(limit**2 + chance), F.lit(False))
+def _judged(profiles: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    """The two divergences add up, each less what chance alone gives a sample of its size."""
+
+    def distance(kind: str, least: int) -> Column:
+        counts, total, shares = F.col(f"{kind}_counts"), F.col(f"n_{kind}s"), F.col(f"{kind}_shares")
+        return F.when(total >= max(least, 1), jensen_shannon_distance(counts, total, shares)).alias(f"{kind}_distance")
+
+    def excess(kind: str) -> Column:
+        chance = F.try_divide((F.size(f"{kind}_counts") - 1) / (8 * math.log(2)), f"n_{kind}s")
+        return F.coalesce(F.col(f"{kind}_distance") ** 2 - chance, F.lit(0.0))
+
+    distances = distance("character", rules.min_characters_to_compare), distance("word", rules.min_words_to_compare)
+    is_near = excess("character") + excess("word") <= rules.max_distance**2
+    compared = lookup(profiles, references, ["lang"]).select("*", *distances)
+    return compared.withColumn("kept", ~F.col("base_failed") & is_near)
 
 
 def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -162,7 +172,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A distance is null, and rejects nothing, if the text is too short to compare or its language has too
     few texts for a reference. Rows whose ``lang`` is null or absent are compared on characters only, with
-    each other. Copies count once in a reference, and get the same verdict whatever their ids.
+    each other. Copies count once in a reference, and get the same verdict whatever their ids. Other
+    columns are ignored, and an empty table gives no rows.
     """
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = docs.select(
@@ -171,18 +182,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         whole_text().alias("text"),
     )
     profiles = settle(_profiles(lookup(texts, settle(_common_words(texts, rules)), ["lang"]), rules))
-
-    def distance(counts: str, total: str, shares: str, least: int) -> Column:
-        return F.when(F.col(total) >= max(least, 1), jensen_shannon_distance(*map(F.col, (counts, total, shares))))
-
-    compared = lookup(profiles, settle(_references(profiles, rules)), ["lang"]).select(
-        "*",
-        distance("character_counts", "n_characters", "character_shares", rules.min_characters_to_compare).alias(
-            "character_distance"
-        ),
-        distance("word_counts", "n_words", "word_shares", rules.min_words_to_compare).alias("word_distance"),
-    )
-    odd_characters = _too_far("character_distance", rules.max_character_distance, _CHARACTER_CLASSES, "n_characters")
-    odd_words = _too_far("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
-    kept = (~F.col("base_failed") & ~odd_characters & ~odd_words).alias("kept")
-    return compared.select("doc_id", *BASE_MEASURES, "base_failed", kept, "character_distance", "word_distance")
+    judged = profiles.withColumn("kept", ~F.col("base_failed"))
+    # The first references still hold the junk that the base rules let through; the second are taken without it.
+    for _ in range(2):
+        judged = _judged(profiles, settle(_references(judged, rules)), rules)
+    return judged.select("doc_id", *BASE_MEASURES, "base_failed", "kept", "character_distance", "word_distance")
