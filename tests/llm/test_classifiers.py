@@ -34,7 +34,8 @@ def held_out_accuracy(verdicts, truth: dict[int, int]) -> float:
 def assert_odd_rows_are_scored(scores) -> None:
     found = with_verdict(scores, 0.5).collect()
     assert sorted(map(str, (row.doc_id for row in found))) == sorted(str(doc_id) for doc_id, _ in odd_documents())
-    assert all(0 <= row.score <= 1 and row.held_out == (row.doc_id is not None and held_out(row.doc_id)) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert all(row.held_out == (row.doc_id is not None and held_out(row.doc_id)) for row in found)
     assert len({row.score for row in found if row.doc_id in (9001, 9002, 9003)}) == 1
 
 

@@ -49,7 +49,8 @@ def test_each_stage_acts_on_planted_cases_and_spares_the_rest(spark, tmp_path):
     clean = {n: prose(n, 150) for n in range(120)}
     toxic = {n: with_insults(prose(n, 150), n) for n in range(200, 240)}
     passage = prose(1000, 60)
-    planted = {300: clean[0], 301: clean[1].swapcase().replace("É", "é"), 302: f"Write to kim@example.org {prose(302, 40)}"}
+    # The name and address are made up for the test.
+    planted = {300: clean[0], 301: clean[1].swapcase().replace("É", "é"), 302: "It is Zorblat of kim@example.org"}
     planted |= {n: f"{prose(n, 150)}\n{passage}" for n in (303, 304)}
     rows = [*(clean | toxic | planted).items(), *odd_documents()]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
@@ -61,13 +62,13 @@ def test_each_stage_acts_on_planted_cases_and_spares_the_rest(spark, tmp_path):
     for name, function in corpus_pipeline.STAGES[:-1]:
         docs = settle(function(spark, docs, str(tmp_path)))
         found = docs.collect()
-        assert docs.dtypes == columns and all(row.n_chars == (row.text and len(row.text) or row.n_chars) for row in found)
+        assert docs.dtypes == columns and all((row.n_chars or 0) == len(row.text or "") for row in found)
         texts[name] = {row.doc_id: row.text for row in found}
         assert clean.items() <= texts[name].items()
     assert texts["toxicity"].keys() == dict(rows).keys() - toxic.keys()
     assert texts["toxicity"].keys() - texts["simhash_near_dedup"].keys() == {300, 301, 9002, 9003}
     assert texts["substring_dedup"][303] == f"{prose(303, 150)}\n"
-    assert texts["pii"][302] == f"Write to [EMAIL] {prose(302, 40)}"
+    assert texts["pii"][302] == "It is [REMOVED] of [EMAIL]"
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert pieces.where("start = 0").count() == docs.count()
 

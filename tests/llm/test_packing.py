@@ -59,7 +59,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
 
 def test_row_order_and_partitioning_change_nothing(spark):
     rows = [(n, prose(n, 30)) for n in range(100)]
-    one, other = (packed(docs, stream_documents=40) for docs in (documents(spark, rows, 1), documents(spark, rows[::-1], 5)))
+    layouts = documents(spark, rows, 1), documents(spark, rows[::-1], 5)
+    one, other = (packed(docs, stream_documents=40) for docs in layouts)
     assert bag(one, "doc_id", "sequence_id", "offset") == bag(other, "doc_id", "sequence_id", "offset")
 
 

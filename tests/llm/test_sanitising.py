@@ -40,7 +40,13 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     rows += [(n, f"Señor Zorblat, Vexmoor clinic{'!' * n} Z@example.org; ask zorblat") for n in range(300, 306)]
     rows += [(306, "Vexmoor again"), (307, "Loner once at 10.1.2.3 4111111111111111")]
     rows += [(n, "Copied text of +1 555 010 0199") for n in range(310, 315)]
-    texts = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    by_default, texts = (
+        dict(sanitise(documents(spark, rows), policy).select("doc_id", "text").collect())
+        for policy in (Policy(), Policy(min_texts=2))
+    )
+    # The address's last digit spoils the card's check, so that number is caught as a rare term or once uncovered.
+    assert by_default[307] == "[REMOVED] [REMOVED] [REMOVED] [IP] [REMOVED]"
+    assert all(by_default[n] == texts[n] for n in range(307))
     assert texts[300] == f"[REMOVED] [REMOVED], [NAME] clinic{'!' * 300} [EMAIL]; [REMOVED] [REMOVED]"
     assert (texts[307], texts[310]) == ("Loner once at [IP] [CARD]", "Copied text of [PHONE]")
     assert all(texts[n] == text for n, text in rows[:300]) and texts[306] == "Vexmoor again"
@@ -49,7 +55,8 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
 
 
 def test_spans_match_plain_counting(spark, as_if_large):
-    rng, policy = random.Random(2), Policy(generalise_at=0.6, remove_at=0.9, context_terms=3, min_evidence_bits=7.5)
+    rng = random.Random(2)
+    policy = Policy(generalise_at=0.6, remove_at=0.9, context_terms=3, min_texts=2, min_evidence_bits=7.5)
     texts = []
     for _ in range(250):
         words = [f"{rng.choice('wWé')}{int(rng.paretovariate(0.5))}x" for _ in range(12)]
@@ -63,7 +70,8 @@ def test_spans_match_plain_counting(spark, as_if_large):
     counts, pair_texts, near = Counter(), defaultdict(set), []
     for text, row in zip(texts, tokens):
         terms = [term for word, *_ in row for term in [word] * (3 if "@" in word else 1)]
-        pairs = {(a, b) for at, a in enumerate(terms) for b in terms[max(at - 3, 0) : at + 4] if "@" in a and "@" not in b}
+        close = {(one, other) for at, one in enumerate(terms) for other in terms[max(at - 3, 0) : at + 4]}
+        pairs = {(entity, term) for entity, term in close if "@" in entity and "@" not in term}
         counts.update(pairs | set(terms))
         near.append(pairs)
         for pair in pairs:
@@ -72,13 +80,16 @@ def test_spans_match_plain_counting(spark, as_if_large):
     def disclosed(entity: str, term: str) -> float:
         association = math.log2(len(texts) * counts[entity, term] / (counts[entity] * counts[term]))
         support = len(pair_texts[entity, term])
-        return association / math.log2(len(texts) / counts[entity]) if support > 1 and support * association >= 7.5 else 0
+        is_evident = support > 1 and support * association >= 7.5
+        return association / math.log2(len(texts) / counts[entity]) if is_evident else 0
 
     def kind(word: str, pairs: set) -> str | None:
         share = max((disclosed(*pair) for pair in pairs if pair[1] == word), default=0)
         return "email" if "@" in word else "removed" if share >= 0.9 else "generalised" if share >= 0.6 else None
 
-    expected = [[(kind(word, pairs), *at) for word, *at in row if kind(word, pairs)] for row, pairs in zip(tokens, near)]
+    expected = [
+        [(kind(word, pairs), *at) for word, *at in row if kind(word, pairs)] for row, pairs in zip(tokens, near)
+    ]
     assert {span[0] for spans in expected for span in spans} == {"email", "removed", "generalised"}
     result = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
     assert [[tuple(span) for span in row.spans] for row in result] == expected

@@ -94,6 +94,7 @@ def test_odd_documents_make_the_round_trip(spark):
 
 def test_odd_ids_and_empty_tables(spark):
     path = tokenizer_file("piece_bpe_32k.model")
-    encoded = spark.createDataFrame([(1, None), (2, [1, 2]), (3, [None, 99_999]), (4, [258])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [1, 2]), (3, [None, 99_999]), (4, [258])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert dict(decode_documents(encoded, path).collect()) == {1: "", 2: "", 3: " ⁇  ⁇ ", 4: "�"}
     assert decode_documents(encode_documents(documents(spark, []), path), path).isEmpty()

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import overridden_settings
+from tripmart.session import freeing_shuffle_files
 from tripmart.sources.filesystem import OwnedFolder
 from tripmart.sources.scratch import stage
 
@@ -15,8 +15,6 @@ from tripmart.sources.scratch import stage
 # apart different texts under one id.
 KEY = ["key_id", "key_text"]
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -63,5 +61,5 @@ def rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Da
 
 def settle(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and at once free the shuffle files that led to them."""
-    with overridden_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with freeing_shuffle_files(rows.sparkSession):
         return stage(rows, folder)

@@ -52,7 +52,7 @@ class Quantiser:
         return self.centres.get(dimensions, np.zeros(dimensions))
 
     def rotation(self, dimensions: int) -> np.ndarray:
-        """Orthonormal rows: short vectors are padded with zeros and rotated in as many dimensions as a code has bits."""
+        """Orthonormal rows: a vector is padded with zeros and rotated in as many dimensions as its code has bits."""
         bits = 64 * math.ceil(max(dimensions, self.least_bits) / 64)
         basis, triangle = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((bits, dimensions)))
         return (basis * np.sign(np.diag(triangle))).T
@@ -86,7 +86,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """
     return (
         vectors.selectExpr("cast(vec_id AS long) AS vec_id", "cast(embedding AS array<double>) AS embedding")
-        .where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
+        .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
+        .where("forall(embedding, x -> abs(x) < double('inf'))")
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
     )
@@ -114,7 +115,8 @@ def _exact_scores(queries: np.ndarray, vectors: np.ndarray, query_no: np.ndarray
 def _search_block(asking: pa.Table, block: pa.Table, quantiser: Quantiser, k: int, confidence: float) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if asking.num_rows and block.num_rows:
-        found += _best_in_block(*(rows.combine_chunks().to_batches()[0] for rows in (asking, block)), quantiser, k, confidence)
+        batches = (rows.combine_chunks().to_batches()[0] for rows in (asking, block))
+        found += _best_in_block(*batches, quantiser, k, confidence)
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
@@ -162,7 +164,8 @@ def search(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision; ties go
     to the smaller id. A query's candidates are all indexed vectors of its length under another id. If it
-    has fewer than ``k`` it gets them all, and without any it gets no row.
+    has fewer than ``k`` it gets them all, and without any it gets no row. Other columns are ignored, and an
+    empty table gives no rows.
 
     The error bound is ``confidence`` standard deviations wide; at 3 a true neighbour is missed less than
     once in 700 times. A block holds about ``block_numbers`` components and code bits.

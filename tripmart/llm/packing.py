@@ -92,6 +92,7 @@ def pack_documents(
     A stream holds about ``stream_documents`` and takes its longest texts first, so that short ones close
     the gaps; ids and hashes break ties, and the result doesn't depend on row order. A null or empty text
     is a piece of just ``end_id``. Rows with null or repeated ids, and repeated rows, are all packed.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)

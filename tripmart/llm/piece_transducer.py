@@ -160,7 +160,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     A null or empty text has no ids and counts as restored. A text that the normaliser shortens, or that
     holds the space marker U+2581 itself, doesn't. Of equally short paths, the one with the longer last
-    piece wins. Rows are independent, so null ids and repeated rows pass like any other.
+    piece wins. Rows are independent, so null ids and repeated rows pass like any other. Other columns
+    are ignored, and an empty table gives no rows.
     """
     compiled = _compiled(docs.sparkSession, model_path)
 

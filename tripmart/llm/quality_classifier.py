@@ -153,7 +153,8 @@ def fit_discriminant(
 def score_quality(statistics: DataFrame, model: Discriminant) -> DataFrame:
     """For every row of ``document_statistics``, ``doc_id`` and ``score``: the probability that it is good.
 
-    Equal texts score the same, whatever their ids, which may be null or repeated.
+    Equal texts score the same, whatever their ids, which may be null or repeated. No other column plays a
+    part, and an empty table gives no rows.
     """
 
     def score(points: pa.Array) -> pa.Array:

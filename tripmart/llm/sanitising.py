@@ -44,16 +44,18 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 class Policy:
     """What is protected, and from which disclosed share on a term is generalised or removed.
 
-    Any word seen once "always" occurs with its neighbours. A pair therefore counts only if ``min_texts``
-    different texts hold it, and their associations add up to ``min_evidence_bits``.
+    A word that the corpus holds only once leads whoever searches for it straight to the entity beside it,
+    so by default one text is evidence enough. The associations over the ``min_texts`` or more different
+    texts that hold a pair must add up to ``min_evidence_bits``, which spares the chance neighbours of an
+    entity that is printed everywhere.
     """
 
     protected_names: Sequence[str] = ()
     generalise_at: float = 0.9
     remove_at: float = 0.99
     context_terms: int = 20
-    min_texts: int = 2
-    min_evidence_bits: float = 12.0
+    min_texts: int = 1
+    min_evidence_bits: float = 6.0
 
     def detectors(self) -> tuple[Detector, ...]:
         return (*DETECTORS, name_detector(self.protected_names)) if self.protected_names else DETECTORS
@@ -165,7 +167,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entity which it discloses is masked throughout that text; a text without an entity never changes.
 
     A null text stays null and has no spans. A share exactly at a threshold reaches it. Copies and repeated
-    rows each count as a document but together as one text, and are masked alike. Ids play no part.
+    rows each count as a document but together as one text, and are masked alike. Ids play no part. Other
+    columns pass through, except one named ``spans``, and an empty table gives no rows.
     """
 
     def find_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

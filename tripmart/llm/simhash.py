@@ -112,7 +112,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Repeated rows share a group, and so
     do all null and empty texts. A row without an id links like any other; a group of only such rows has
-    a null ``component_id``. Different texts under one id are grouped apart, each by its fingerprint.
+    a null ``component_id``. Different texts under one id are grouped apart, each by its fingerprint. Other
+    columns are ignored, and an empty table gives no rows.
     """
     prints, rooted = _grouped(docs, shingle_words, max_distance)
     rooted = settle(rooted.select("fingerprint", "root", "first.doc_id"))

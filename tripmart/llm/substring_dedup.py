@@ -216,7 +216,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor_words: int = 8, buc
 
     All occurrences go, so there is no tie to break, and repeats within one document count. Repeated
     rows repeat each other. A null text stays null, a text shorter than the window stays whole, and ids
-    may be null or repeated. ``anchor_words`` and ``bucket_size`` change the cost, never the result.
+    may be null or repeated. Other columns pass through unless a result has their name, and an empty table
+    gives no rows. ``anchor_words`` and ``bucket_size`` change the cost, never the result.
     """
     if not 1 <= anchor_words <= window:
         raise ValueError("anchor_words must lie between 1 and the window's length")

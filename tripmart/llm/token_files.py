@@ -84,7 +84,7 @@ class TokenFiles:
         return self._placed(self.stored_rows())
 
     def token_range(self, first: int, end: int) -> DataFrame:
-        """Positions ``first`` up to ``end`` of the corpus: ``doc_id``, ``start`` and ``ids`` of each document's part."""
+        """Positions ``first`` up to ``end`` of the corpus: each document's ``doc_id``, ``start`` and ``ids``."""
         touched = self.shards().where(f"first_token < {end} AND first_token + n_tokens > {first}")
         low, high = touched.selectExpr("min(struct(shard, first_token))", "max(struct(shard, first_token))").first()
         wanted = "false"
@@ -108,7 +108,7 @@ def write_token_files(
     A null or empty text is just ``end_id``. Null ids come last. Rows with one id follow each other in the
     order of their texts' hashes, and a repeated row is written each time. An empty table gives readable
     files without rows. Spark's commit protocol discards the output of lost executors, and an existing
-    corpus at ``path`` is refused rather than replaced.
+    corpus at ``path`` is refused rather than replaced. Other columns are ignored.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 

@@ -238,7 +238,9 @@ def _toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row its ``score``, the probability that it is toxic, from its whole text and nothing else.
 
-    A null or empty text averages to the zero vector, so the softmax's bias alone scores it.
+    A null or empty text averages to the zero vector, so the softmax's bias alone scores it. Rows are
+    independent, so ids may be null and rows repeated. Other columns pass through, except one named ``score``,
+    and an empty table gives no rows.
     """
     return docs.withColumn("score", _toxicity(docs.sparkSession, model))
 
