@@ -105,6 +105,17 @@ def test_contributions_add_up_to_each_models_output(finished, name):
         assert explained.base_value.iloc[0] == pytest.approx(training_mean, rel=0.01)
 
 
+def test_the_drivers_are_those_of_the_best_model(finished):
+    drivers = run(finished, "best_model_drivers").sort_values("importance_rank")
+    stored = frame(finished.store.read("contribution_importance")).sort_values("importance_rank")
+    assert list(drivers.feature) == list(stored.feature) and list(drivers.is_top) == [True] * 15 + [False] * 11
+    assert drivers.description.nunique() == 26 and not drivers.isna().any(axis=None)
+    assert set(zip(drivers.model_name, drivers.val_mae, drivers.test_trips)) == {
+        (finished.registry.best_name(), finished.registry.validation_error(), finished.matrix.sizes.test)
+    }
+    assert_close(drivers.base_value + drivers.mean_contribution.sum(), drivers.mean_output)
+
+
 def test_fallback_contributions(finished):
     test = frame(finished.matrix.split("test")).set_index(KEY).sort_index()[sorted(FEATURES)]
     found = run(finished, "fallback_contributions").pivot(index=KEY, columns="feature")

@@ -14,6 +14,8 @@ from tests.support import assert_close, frame, stated_result, write_tables
 from tripmart.features.columns import FEATURES, MEAN_FEATURES, RECENT_FEATURES
 from tripmart.forecast.registry import ModelNotFoundError
 from tripmart.plans.catalogue import JOBS
+from tripmart.plans.requests import forecast_trip
+from tripmart.plans.workspace import Workspace
 from tripmart.reports import predictions as prediction_reports
 
 KEY = ["transport_mode", "row_id"]
@@ -209,6 +211,30 @@ def test_what_if_answers(run, stated, weights):
     assert_dispatch_follows(found.join(requests.vehicle_capacity), stated)
 
 
+def test_full_answers_join_the_what_if_figures_and_the_impacts(run, stated):
+    full, brief = (run(job).set_index("request_id").sort_index() for job in ("what_if_answers", "request_what_if"))
+    pd.testing.assert_frame_equal(full[brief.columns], brief)
+    assert set(full.model_name) == {"ridge"} and not full.isna().any(axis=None)
+    impacts = stated("request_impacts").pivot(index="request_id", columns="factor", values="impact")
+    factors = ["trend", "fare", "baseline", "distance", "capacity", "weekend_holiday"]
+    assert_close(full[[f"{name}_impact" for name in factors]], impacts)
+    history = stated("request_intake").merge(stated("route_history"), how="left").set_index("request_id").sort_index()
+    assert_close(full.recent_mean, history.rolling_mean_7.fillna(full.historical_median))
+    assert_close(full.recent_std, history.rolling_std_7.fillna(5))
+
+
+def test_one_trip_is_answered_by_rule_as_worked_out_by_hand(spark, tmp_path):
+    trips = [
+        {"row_id": day, "route": "A-B", "trip_date": f"2024-05-0{day}", "passengers": str(10 * day)}
+        for day in (1, 2, 6)
+    ]
+    workspace = Workspace(spark, write_tables(tmp_path, bus_trips=trips))
+    fields = {"route": " a-B ", "trip_date": "2025-06-14", "capacity": 80, "fare_per_passenger": 300, "distance_km": 50}
+    answer = forecast_trip(workspace, **fields).drop("request_id", "trip_date").first()
+    assert answer[:11] == ("Bus", "A-B", 50, "rule", 66, 66, "High", 2, "Buses", 82.5, 19_800)
+    assert_close(answer[11:], [20, 30, 700**0.5, 3, 8, 20, 3, -3, 8.5, 1])
+
+
 def test_without_a_saved_model_what_if_uses_the_rule_and_scoring_fails(run, stated):
     by_rule = stated("request_rule_estimates").drop(columns="transport_mode").set_index("request_id").sort_index()
     found = run("request_what_if", model="best").set_index("request_id").sort_index()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from tests.support import frame, stated_result, table_of
+from tests.awkward_data import awkward_tables
+from tests.support import frame, stated_result, table_of, write_tables
 from tripmart.plans import exploration
 from tripmart.reports import sketches
 
@@ -34,6 +36,11 @@ def assert_route_counts_within_error(estimates: pd.DataFrame, trips: pd.DataFram
     assert ((merged.routes_estimate - merged["nunique"]).abs() <= (0.05 * merged["nunique"]).clip(2)).all()
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_dir, tmp_path) -> str:
+    return data_dir if request.param == "sample" else write_tables(tmp_path, **awkward_tables())
+
+
 def test_cleaning_quantiles(spark, data_dir):
     kept = {
         "bus": frame(stated_result("bus_parsed", data_dir)).dropna(subset="trip_date"),

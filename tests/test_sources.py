@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, frame, table_of, write_tables
-from tripmart.etl.deliveries import MERGED_BUS_TRIPS
 from tripmart.plans import deliveries
 from tripmart.plans.workspace import Workspace
 from tripmart.session import concurrently, overridden_settings
@@ -123,7 +122,7 @@ def test_merging_a_delivery_again_changes_nothing(spark, store, tmp_path):
     tables = write_tables(tmp_path / "tables", **awkward_tables())
     first, second = (frame(deliveries.bus_delivery_merge(spark, tables, store.root)) for _ in range(2))
     assert set(first.outcome) == {"present", "inserted", "repeat"} and set(second.outcome) == {"present"}
-    stored = frame(store.read(MERGED_BUS_TRIPS))
+    stored = frame(store.read("bus_trips_merged"))
     assert {*first.stored_rows, *second.stored_rows} == {len(stored)} and stored.row_id.is_unique
 
     rejected = frame(store.read("bus_rejected_lines"))

@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, frame, stated_result, table_of, write_table, write_tables
+from tripmart.forecast import tuning
+from tripmart.forecast.metrics import measure_models
 from tripmart.forecast.registry import ModelRegistry
 from tripmart.plans import requests, streams
+from tripmart.plans.workspace import Workspace
+from tripmart.session import overridden_settings
 from tripmart.sources.store import TableStore
 from tripmart.streaming.bus import QUARANTINE
-from tripmart.streaming.retraining import Decision
 from tripmart.streaming.upserts import UpsertTable
 
 
@@ -87,8 +91,10 @@ def test_a_repeat_under_a_smaller_id_brings_back_a_trip_that_was_let_go(spark, s
 
 
 def test_streamed_answers_equal_the_batch_scores(spark, run_interrupted, tables, store):
-    answers = run_interrupted(streams.stream_request_scores, "trip_requests")
-    assert_same_rows(answers, requests.request_scores(spark, tables, store.root))
+    expected = requests.request_scores(spark, tables, store.root)
+    # Some lookup tables fit this limit, and the others are read by bucket.
+    with overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500"}):
+        assert_same_rows(run_interrupted(streams.stream_request_scores, "trip_requests"), expected)
 
 
 def test_retraining_promotes_only_winners_and_resumes(spark, run_interrupted, rows, tables, store, tmp_path):
@@ -105,14 +111,55 @@ def test_retraining_promotes_only_winners_and_resumes(spark, run_interrupted, ro
     assert ModelRegistry(store.child("models")).load().name == best
 
     write_table(tmp_path / "inbox" / "trickle.parquet", "bus_trips", rows["bus_trips"][:2])
-    log = streams.stream_model_retraining(spark, tables, store.root, inbox=str(tmp_path / "inbox"))
-    assert log.where("batch_id = 3").first() == Decision(3, len(rows["bus_trips"]) + 2, unlearned_rows=2)
-
-
-def test_upserts_survive_compaction_and_replay(spark, store):
-    table = UpsertTable(store, "totals", ("key",), compact_after=2)
-    for batch_id in (0, 1, 2, 2, 3):
+    log = streams.stream_model_retraining(spark, tables, store.root, inbox=str(tmp_path / "inbox"), min_new_share=0.1)
+    last = log.where("batch_id = 3").first()
+    assert last.arrived_rows == len(rows["bus_trips"]) + 2
+    assert (last.unlearned_rows, last.candidate_name) == (0, "candidate_3")
+
+
+@pytest.mark.parametrize("tuned", [False, True])
+def test_a_small_inbox_adds_to_the_stored_history(spark, data_dir, store, tmp_path, tuned):
+    workspace = Workspace(spark, data_dir, store.root)
+    matrix, registry = workspace.matrix, workspace.registry
+    if tuned:
+        trial = tuning.Trial(0.0, "quick", 1, {"rounds": 6, "learning_rate": 0.5, "max_depth": 3}, [])
+        registry.save(*tuning.refit(matrix, [trial], seed=1))
+    incumbent = workspace.model("quick_tuned" if tuned else None)
+    registry.promote(incumbent.name)
+
+    def bus_error() -> float:
+        best = registry.load()
+        buses = matrix.coded_with(best.origin.codes).split("test").where("transport_mode = 'Bus'")
+        return measure_models([best], buses)[best.name]["test"]["mae"]
+
+    error_before, template = bus_error(), pq.read_table(f"{data_dir}/bus_trips.parquet").to_pylist()[0]
+    arrivals = [template | {"row_id": -day, "route": "0-New", "trip_date": f"2025-07-{day:02}"} for day in range(1, 21)]
+    write_table(tmp_path / "inbox" / "new.parquet", "bus_trips", arrivals)
+    (decision,) = streams.stream_model_retraining(spark, data_dir, store.root, inbox=str(tmp_path / "inbox")).collect()
+    assert (decision.trips, decision.unlearned_rows) == (matrix.sizes.total + 20, 0)
+    unseen = matrix.sizes.total - incumbent.train_rows + 20
+    assert 0.9 * unseen < decision.compared_trips <= unseen
+    assert bus_error() < 1.1 * error_before
+    assert workspace.route_history().routes.where("route = '0-New'").count() == decision.promoted
+
+
+def test_upserts_survive_merging_and_replay_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("tripmart.sources.store.BATCHES_PER_MERGE", 2)
+    table = UpsertTable(store, "totals", ("key",), looked_up_by="key")
+    for batch_id in (0, 1, 2, 2, *range(3, 17), 16):
         table.upsert(table_of(spark, key=[batch_id, batch_id + 1], total=[batch_id] * 2), batch_id)
-    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+        assert len(store.folders("totals")) == batch_id.bit_count() + 1
+    assert dict(table.read().collect()) == {key: min(key, 16) for key in range(18)}
     assert dict(table.read(before=2, matching=table_of(spark, key=[1, 1, 9])).collect()) == {1: 1}
-    assert len(store.folders("totals")) == 2
+    assert store.read("totals").count() == 17 + 2
+
+
+def test_a_one_row_batch_reads_only_its_own_bucket(spark, store):
+    table = UpsertTable(store, "totals", ("key",), looked_up_by="key")
+    table.upsert(spark.range(400_000).selectExpr("id AS key", "-id AS total"), 0)
+    with overridden_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=table_of(spark, key=[77]))
+        assert found.collect() == [(77, -77)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    # A bucket lies on at most two pages of 20,000 rows.
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000 and "parquet" in scan.nodeName()

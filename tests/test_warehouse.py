@@ -79,6 +79,23 @@ def test_trip_ids_stay_unique_for_extreme_row_ids(spark):
     assert frame(with_trip_id(trips, "fact_id")).fact_id.nunique() == 4
 
 
+def test_a_trip_s_id_does_not_depend_on_the_other_trips(spark):
+    usual = table_of(spark, source_dataset=["bus", "railways", "flights"] * 2, row_id=[7] * 3 + [-7] * 3)
+    extreme = table_of(spark, source_dataset=["bus"], row_id=[2**62])
+    alone, together = (set(with_trip_id(trips, "fact_id").collect()) for trips in (usual, usual.union(extreme)))
+    assert alone < together and len({trip.fact_id for trip in together}) == 7
+
+
+def test_a_load_that_stops_before_the_facts_leaves_the_earlier_star(spark, loaded, monkeypatch, tmp_path):
+    rows, versions = awkward_tables(), {name: loaded.warehouse.version(name) for name in TABLES if name != "dim_date"}
+    fewer_trips = write_tables(tmp_path, bus_trips=rows["bus_trips"][:9], holidays=rows["holidays"])
+    monkeypatch.setattr("tripmart.warehouse.facts.build_fact_transport", None)
+    with pytest.raises(TypeError):
+        warehouse.load_warehouse(Workspace(spark, fewer_trips, loaded.store.root))
+    assert {name: loaded.warehouse.version(name) for name in versions} == versions
+    assert_same_rows(olap.bus_kpis(spark, fewer_trips, loaded.store.root), stated_result("bus_kpis", fewer_trips))
+
+
 def test_stored_predictions_follow_new_dimension_keys(spark, tmp_path):
     rows, output = awkward_tables(), str(tmp_path / "output")
     bus_only = write_tables(tmp_path / "bus_only", bus_trips=rows["bus_trips"], holidays=rows["holidays"])

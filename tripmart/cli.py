@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import typing
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,7 @@ from tripmart.plans.requests import forecast_trip
 from tripmart.plans.steps import STEPS, parse_steps, run_all_steps
 from tripmart.plans.workspace import Workspace
 from tripmart.session import build_session
+from tripmart.sources.scratch import SCRATCH_VARIABLE
 from tripmart.warehouse.load import register_views
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
+    if args.command is not _list:
+        os.environ.setdefault(SCRATCH_VARIABLE, f"{args.output}/_scratch")
     return args.command(args)
 
 
@@ -132,13 +136,13 @@ def _sql(args: argparse.Namespace) -> int:
 
 
 def _forecast(args: argparse.Namespace) -> int:
-    """forecast one planned trip with the best model"""
+    """answer a what-if question about one planned trip, with the best model or else by rule"""
     forecast_trip(_workspace(args), **dict(args.fields)).show(vertical=True, truncate=False)
     return 0
 
 
 def _import_csv(args: argparse.Namespace) -> int:
-    """create a raw table from plain CSV exports"""
+    """create or extend a raw table from plain CSV exports"""
     landing = import_exports(_workspace(args), args.csv_root, args.dataset)
     log.info("imported %d rows; set %d broken lines aside", landing.rows.count(), landing.rejected_lines.count())
     return 0

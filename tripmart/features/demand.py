@@ -14,13 +14,14 @@ from tripmart.features.timeline import Timeline
 from tripmart.functions.calendar import calendar_fields
 from tripmart.functions.modes import mode_code
 from tripmart.operators.codes import build_codes, with_codes
-from tripmart.operators.history import previous_columns, with_history
-from tripmart.operators.numbering import number_rows
+from tripmart.operators.history import previous_columns, with_history, with_slices
 from tripmart.operators.skew import find_hot_keys
 from tripmart.session import concurrently
 
 UNKNOWN_FARE = 5000.0
 TRIP_COLUMNS = (*TRIP_KEY, "trip_date", "route", "mode_type", "split", TARGET)
+# A trip's place in time, and the one category name that the columns above lack.
+BOOKKEEPING = ("trip_no", "operator")
 # The columns of unified trips that the features are made from.
 TIMELINE_INPUTS = (*TRIP_KEY, "trip_date", *CODE_FEATURES, TARGET, "capacity", "distance_km", "fare_per_passenger")
 
@@ -33,7 +34,7 @@ def _with_demand_history(
 ) -> DataFrame:
     """Add all history features to ``rows``: one shuffle by service type and one by route.
 
-    ``numbered`` is the staged table that ``rows`` extend. Only trips equal in ``scope`` share history.
+    ``numbered`` is the cheaply scanned table that ``rows`` extend. Only trips equal in ``scope`` share history.
     """
     rows, numbered = (table.withColumn("month_num", F.month("trip_date")) for table in (rows, numbered))
     services, routes = concurrently(
@@ -49,7 +50,7 @@ def _with_demand_history(
 
 
 def build_demand_features(timeline: Timeline, codes: DataFrame, holidays: DataFrame) -> DataFrame:
-    """``TRIP_COLUMNS``, ``FEATURES`` and ``trip_no`` for trips of all modes. History without enough trips is null."""
+    """``TRIP_COLUMNS``, ``FEATURES`` and ``BOOKKEEPING`` for all trips. History without enough trips is null."""
     trips = with_holidays(with_codes(timeline.trips, codes, CODE_FEATURES), "trip_date", holidays)
     featured = _with_demand_history(
         trips, timeline.trips, timeline.sizes.total, ["transport_mode"], "mode_type", "modetype"
@@ -59,19 +60,25 @@ def build_demand_features(timeline: Timeline, codes: DataFrame, holidays: DataFr
             "fare_per_passenger": F.coalesce("fare_per_passenger", F.lit(UNKNOWN_FARE)),
             "transport_mode_encoded": mode_code(F.col("transport_mode")),
         }
-    ).select(*TRIP_COLUMNS, *FEATURES, "trip_no")
+    ).select(*TRIP_COLUMNS, *FEATURES, *BOOKKEEPING)
+
+
+def _in_trip_order(bus: DataFrame) -> tuple[DataFrame, int]:
+    """Trips with their sort key as ``trip_no``, and their number. Windows order them, so no global sort is needed."""
+    total = bus.count()
+    # Rises with the date and then with the row id, which stays below half a day's worth.
+    progress = F.unix_date("trip_date") + F.signum("row_id") * F.log1p(F.abs(F.col("row_id").cast("double"))) / 100
+    return with_slices(bus, progress, total).withColumn("trip_no", F.struct("trip_date", "row_id")), total
 
 
 def build_bus_features(bus: DataFrame, holidays: DataFrame) -> DataFrame:
     """The feature table of clean bus trips alone."""
     bus = bus.select("row_id", *BUS_FEATURE_INPUTS)
-    numbered, codes = concurrently(
-        bus.sparkSession,
-        lambda: number_rows(bus, ["trip_date", "row_id"], "trip_no"),
-        lambda: build_codes(bus, list(_BUS_CODES)),
+    (ordered, total), codes = concurrently(
+        bus.sparkSession, lambda: _in_trip_order(bus), lambda: build_codes(bus, list(_BUS_CODES))
     )
-    trips = with_holidays(with_codes(numbered.rows, codes, _BUS_CODES), "trip_date", holidays)
-    return _with_demand_history(trips, numbered.rows, numbered.total, [], "bus_type", "bustype").select(
+    trips = with_holidays(with_codes(ordered, codes, _BUS_CODES), "trip_date", holidays)
+    return _with_demand_history(trips, ordered, total, [], "bus_type", "bustype").select(
         *bus.columns,
         *CALENDAR_FEATURES,
         *RECENT_FEATURES,
@@ -85,7 +92,7 @@ def build_bus_features(bus: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def with_recent_bus_history(bus: DataFrame) -> DataFrame:
     """Clean bus trips with just the lag and rolling features of their route."""
-    numbered = number_rows(bus, ["trip_date", "row_id"], "trip_no")
-    routes = find_hot_keys(numbered.rows, ["route"], numbered.total)
-    lagged = with_history(numbered.rows, routes, position="trip_no", value=TARGET, means={}, lags=LONG_WINDOW)
+    ordered, total = _in_trip_order(bus)
+    routes = find_hot_keys(ordered, ["route"], total)
+    lagged = with_history(ordered, routes, position="trip_no", value=TARGET, means={}, lags=LONG_WINDOW)
     return lagged.withColumns(recent_statistics(previous_columns(LONG_WINDOW))).select(*bus.columns, *RECENT_FEATURES)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.features.columns import FEATURES, HISTORY_FEATURES, ROUTE_KEY, TARGET
+from tripmart.features.columns import CODE_FEATURES, FEATURES, HISTORY_FEATURES, ROUTE_KEY, TARGET
 from tripmart.features.timeline import SplitSizes
+from tripmart.operators.codes import with_codes
 from tripmart.operators.quantiles import Distributions, group_medians
 from tripmart.operators.skew import lookup
 from tripmart.session import concurrently
@@ -41,17 +42,52 @@ class DemandStatistics:
         )
 
 
+class Codes(NamedTuple):
+    """One version of the dictionaries that turn category names into features."""
+
+    version: str
+    table: DataFrame
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with these codes in place of any that they had. A name without a code counts as the first."""
+        return with_codes(rows.drop(*CODE_FEATURES.values()), self.table, CODE_FEATURES, unknown=0)
+
+
+class Origin(NamedTuple):
+    """The codes that a model was fitted with, and the ISO date of the last trip that it was fitted on."""
+
+    codes: Codes
+    last_day: str | None
+
+
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """The stored matrix, with the names of its features and the sizes of its splits."""
+    """The stored matrix, with the names of its features, its codes, and the sizes and last days of its splits."""
 
     rows: DataFrame
     features: tuple[str, ...]
+    codes: Codes
     sizes: SplitSizes
+    last_days: dict[str, str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, summary: dict[str, Any], codes: Codes) -> TrainingMatrix:
+        sizes = SplitSizes.of(sum(split["trips"] for split in summary["splits"].values()))
+        last_days = {name: split["last_date"] for name, split in summary["splits"].items()}
+        return cls(rows, tuple(summary["features"]), codes, sizes, last_days)
 
     def split(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*names))
 
+    def origin(self, last_fitted_split: str = "train") -> Origin:
+        return Origin(self.codes, self.last_days.get(last_fitted_split))
+
+    def coded_with(self, codes: Codes) -> TrainingMatrix:
+        """The matrix as a model that was fitted with ``codes`` must see it."""
+        if codes.version == self.codes.version:
+            return self
+        return replace(self, rows=codes.applied_to(self.rows), codes=codes)
+
 
 def fill_history(features: DataFrame, training: DemandStatistics, trips: DataFrame) -> DataFrame:
     """Fill missing history from statistics of the training trips, so later splits leak nothing.
@@ -90,13 +126,12 @@ def summarise_matrix(rows: DataFrame) -> dict[str, Any]:
     }
 
 
-def store_matrix(store: TableStore, rows: DataFrame) -> TrainingMatrix:
+def store_matrix(store: TableStore, rows: DataFrame, codes: Codes) -> TrainingMatrix:
     """Store the filled features together with their summary."""
-    store.write_document(MATRIX_SUMMARY, summarise_matrix(store.replace(MATRIX, rows)))
-    return load_matrix(store)
+    with store.together() as pending:
+        pending.write_document(MATRIX_SUMMARY, summarise_matrix(pending.replace(MATRIX, rows)))
+    return load_matrix(store, codes)
 
 
-def load_matrix(store: TableStore) -> TrainingMatrix:
-    summary = store.read_document(MATRIX_SUMMARY)
-    sizes = SplitSizes.of(sum(split["trips"] for split in summary["splits"].values()))
-    return TrainingMatrix(store.read(MATRIX), tuple(summary["features"]), sizes)
+def load_matrix(store: TableStore, codes: Codes) -> TrainingMatrix:
+    return TrainingMatrix.of(store.read(MATRIX), store.read_document(MATRIX_SUMMARY), codes)

@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.features.columns import CODE_FEATURES, MEAN_FEATURES, RECENT_FEATURES, ROUTE_KEY, TARGET
-from tripmart.features.matrix import DemandStatistics
+from tripmart.features.columns import MEAN_FEATURES, RECENT_FEATURES, ROUTE_KEY, TARGET
+from tripmart.features.matrix import Codes, DemandStatistics
 from tripmart.features.recent import LONG_WINDOW, latest_statistics
 from tripmart.functions.calendar import calendar_fields
 from tripmart.functions.modes import mode_code
-from tripmart.operators.codes import with_codes
 from tripmart.operators.history import latest_per_group
 from tripmart.operators.skew import lookup
 from tripmart.session import concurrently
@@ -23,12 +22,9 @@ ROUTE_HISTORY = "route_history"
 NETWORK_DEMAND = "network_demand"
 WHAT_IF_DEVIATION = 5.0
 
-# The stored mean-demand tables, each named after the feature it supplies, and their keys.
-MEAN_KEYS = {
-    "modetype_hist_mean": ("transport_mode", "mode_type"),
-    "route_month_mean": (*ROUTE_KEY, "month_num"),
-    "route_modetype_mean": (*ROUTE_KEY, "mode_type"),
-}
+# The stored mean-demand tables and their keys. A route's row holds its means per month and service type as maps.
+SERVICE_MEANS, ROUTE_MEANS = "service_means", "route_means"
+MEAN_KEYS = {SERVICE_MEANS: ("transport_mode", "mode_type"), ROUTE_MEANS: ROUTE_KEY}
 
 
 @dataclass(frozen=True)
@@ -66,11 +62,18 @@ def load_route_history(store: TableStore) -> RouteHistory:
 
 
 def store_demand_means(store: TableStore, trips: DataFrame) -> dict[str, DataFrame]:
-    def store_mean(name: str) -> DataFrame:
-        groups = trips.withColumn("month_num", F.month("trip_date")).groupBy(*MEAN_KEYS[name])
-        return store.replace(name, groups.agg(F.avg(TARGET).alias(name)))
+    def means_by(key: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, "mean"))))
 
-    return dict(zip(MEAN_KEYS, concurrently(store.spark, *[partial(store_mean, name) for name in MEAN_KEYS])))
+    by_month, by_service = [*ROUTE_KEY, "month_num"], [*ROUTE_KEY, "mode_type"]
+    dated = trips.withColumn("month_num", F.month("trip_date"))
+    cells = dated.groupingSets([by_month, by_service], *by_month, "mode_type").agg(F.avg(TARGET).alias("mean"))
+    maps = means_by("month_num").alias("month_means"), means_by("mode_type").alias("service_means")
+    tables = {
+        SERVICE_MEANS: trips.groupBy(*MEAN_KEYS[SERVICE_MEANS]).agg(F.avg(TARGET).alias("modetype_hist_mean")),
+        ROUTE_MEANS: cells.groupBy(*ROUTE_KEY).agg(*maps),
+    }
+    return dict(zip(tables, concurrently(store.spark, *[partial(store.replace, *table) for table in tables.items()])))
 
 
 def with_route_history(requests: DataFrame, history: RouteHistory, key_source: DataFrame | None = None) -> DataFrame:
@@ -101,11 +104,11 @@ def _recent_or(typical: Column, deviation: float) -> dict[str, Column]:
 
 
 def with_request_features(
-    requests: DataFrame, history: RouteHistory, means: dict[str, DataFrame], codes: DataFrame
+    requests: DataFrame, history: RouteHistory, means: dict[str, DataFrame], codes: Codes
 ) -> DataFrame:
     """Add all model features to normalised requests; where history is missing, broader history stands in."""
     keyed = _keyed(requests)
-    featured = with_route_history(with_codes(keyed, codes, CODE_FEATURES, unknown=0), history, keyed)
+    featured = with_route_history(codes.applied_to(keyed), history, keyed)
     for name, table in means.items():
         featured = lookup(featured, table, MEAN_KEYS[name], key_source=keyed)
     typical = F.lit(history.median)
@@ -114,15 +117,15 @@ def with_request_features(
             **_recent_or(typical, history.deviation),
             "route_hist_mean": F.coalesce("route_mean", typical),
             "modetype_hist_mean": F.coalesce("modetype_hist_mean", typical),
-            "route_month_mean": F.coalesce("route_month_mean", "route_mean", typical),
-            "route_modetype_mean": F.coalesce("route_modetype_mean", "route_mean", typical),
+            "route_month_mean": F.coalesce(F.try_element_at("month_means", "month_num"), "route_mean", typical),
+            "route_modetype_mean": F.coalesce(F.try_element_at("service_means", "mode_type"), "route_mean", typical),
         }
     )
 
 
-def with_what_if_features(requests: DataFrame, history: RouteHistory, codes: DataFrame) -> DataFrame:
+def with_what_if_features(requests: DataFrame, history: RouteHistory, codes: Codes | None) -> DataFrame:
     """Features for what-if questions: the route's median replaces every long-run mean and fills every gap."""
     keyed = _keyed(requests)
-    featured = with_route_history(with_codes(keyed, codes, CODE_FEATURES, unknown=0), history, keyed)
+    featured = with_route_history(codes.applied_to(keyed) if codes else keyed, history, keyed)
     typical = F.col("historical_median")
     return featured.withColumns(_recent_or(typical, WHAT_IF_DEVIATION) | dict.fromkeys(MEAN_FEATURES, typical))

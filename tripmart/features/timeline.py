@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.numeric import first_match
 from tripmart.operators.numbering import number_rows, top_rows
 
 HELD_OUT_PERCENT = 15
 FOLDS = 3
 
+_ORDER = ["trip_date", "transport_mode", "row_id"]
+
 # Schedules have no date. A linear congruence on the row id spreads them evenly over 2019 to 2024.
 _RAIL_FIRST_DAY = date(2019, 1, 1)
 _RAIL_DAYS, _RAIL_STRIDE, _RAIL_OFFSET = 2192, 1355, 42
@@ -68,13 +73,40 @@ def dated_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_date", day).where("trip_date IS NOT NULL")
 
 
-def build_timeline(trips: DataFrame) -> Timeline:
-    """Split unified trips 70/15/15 in time, so that no model is judged on trips older than those it saw."""
-    numbered = number_rows(dated_trips(trips), ["trip_date", "transport_mode", "row_id"], "trip_no")
-    sizes = SplitSizes.of(numbered.total)
+def _with_splits(trips: DataFrame, sizes: SplitSizes) -> Timeline:
     trip_no = F.col("trip_no")
     split = F.when(trip_no <= sizes.train, "train").when(trip_no <= sizes.train + sizes.val, "val").otherwise("test")
-    return Timeline(numbered.rows.withColumn("split", split), sizes)
+    return Timeline(trips.withColumn("split", split), sizes)
+
+
+def build_timeline(trips: DataFrame) -> Timeline:
+    """Split unified trips 70/15/15 in time, so that no model is judged on trips older than those it saw."""
+    numbered = number_rows(dated_trips(trips), _ORDER, "trip_no")
+    return _with_splits(numbered.rows, SplitSizes.of(numbered.total))
+
+
+def cut_timeline(trips: DataFrame) -> Timeline:
+    """The same splits without sorting all trips: ``trip_no`` is rounded up to the next end of a fold or split.
+
+    Counts per day and mode, which the calendar bounds, show where those ends fall. Only these days are sorted.
+    """
+    trips = dated_trips(trips)
+    days = sorted(trips.groupBy(*_ORDER[:2]).count().collect())
+    trips_through = list(accumulate(day["count"] for day in days))
+    sizes = SplitSizes.of(trips_through[-1] if days else 0)
+    ends = {sizes.train, sizes.train + sizes.val, *(fold.fit_through for fold in expanding_folds(sizes))} - {0}
+    day_of_end = {end: bisect_left(trips_through, end) for end in sorted(ends)}
+
+    def is_day(day: int) -> Column:
+        return (F.col("trip_date") == days[day].trip_date) & (F.col("transport_mode") == days[day].transport_mode)
+
+    earlier = first_match((is_day(day), trips_through[day] - days[day]["count"]) for day in day_of_end.values())
+    cut_days = trips.select(*_ORDER, earlier.cast("bigint").alias("earlier")).where("earlier IS NOT NULL")
+    numbered = number_rows(cut_days, ["row_id"], "place", within="earlier").rows
+    last_trips = numbered.selectExpr("earlier + place AS end", *_ORDER).where(F.col("end").isin(*ends)).collect()
+    key, key_type = F.struct(*_ORDER), "struct<trip_date: date, transport_mode: string, row_id: bigint>"
+    rules = [(key <= F.struct(*map(F.lit, last)).cast(key_type), end) for end, *last in sorted(last_trips)]
+    return _with_splits(trips.withColumn("trip_no", first_match(rules, sizes.total)), sizes)
 
 
 def describe_splits(timeline: Timeline) -> DataFrame:

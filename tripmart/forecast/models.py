@@ -1,4 +1,4 @@
-"""Fitted demand models. Each knows its features and can be used as a column."""
+"""Fitted demand models. Each knows its features and their codes, and can be used as a column."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.features.matrix import Origin
 from tripmart.operators.trees import Ensemble
 
 
@@ -17,6 +18,7 @@ class DemandModel:
     features: tuple[str, ...]
     settings: dict[str, Any]
     train_rows: int
+    origin: Origin
 
     def output(self) -> Column:
         """The model's value for the row's features; it may be negative."""

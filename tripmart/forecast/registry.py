@@ -1,12 +1,14 @@
-"""Saved models: a JSON description each, and for trees a Parquet table of their nodes."""
+"""Saved models: a JSON description each, their category codes, and for trees a table of their nodes."""
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import UTC, datetime
 from typing import Any
 
 from tripmart.features.columns import TARGET
+from tripmart.features.matrix import Codes, Origin
 from tripmart.forecast.models import DemandModel, LinearModel, TreeModel
 from tripmart.operators.trees import Ensemble
 from tripmart.sources.store import TableStore
@@ -21,6 +23,7 @@ class ModelNotFoundError(LookupError):
 class ModelRegistry:
     def __init__(self, store: TableStore):
         self._store = store
+        self._saving_codes = threading.Lock()
 
     def exists(self, name: str = BEST) -> bool:
         return self._store.exists(name)
@@ -29,14 +32,23 @@ class ModelRegistry:
         """The names under which models are saved."""
         return [name for name in self._store.names() if name != BEST]
 
+    def best_name(self) -> str | None:
+        return self.describe()["model_name"] if self.exists() else None
+
     def save(self, model: DemandModel, metrics: dict[str, Any] | None = None) -> None:
         """Save a model under its name, with its ``metrics`` per split if it has been measured."""
+        codes = model.origin.codes
+        with self._saving_codes:
+            if not self._store.exists(f"codes/{codes.version}"):
+                self._store.replace(f"codes/{codes.version}", codes.table)
         description = {
             "model_name": model.name,
             "target": TARGET,
             "features": list(model.features),
             "settings": model.settings,
             "train_rows": model.train_rows,
+            "codes": codes.version,
+            "last_fitted_day": model.origin.last_day,
             "saved_at": datetime.now(UTC).isoformat(timespec="seconds"),
             "metrics": metrics or {},
         }
@@ -64,7 +76,9 @@ class ModelRegistry:
 
     def load(self, name: str = BEST) -> DemandModel:
         saved = self.describe(name)
-        common = (saved["model_name"], tuple(saved["features"]), saved["settings"], saved["train_rows"])
+        codes = Codes(saved["codes"], self._store.read(f"codes/{saved['codes']}"))
+        origin = Origin(codes, saved["last_fitted_day"])
+        common = (saved["model_name"], tuple(saved["features"]), saved["settings"], saved["train_rows"], origin)
         if "linear" in saved:
             return LinearModel(*common, **saved["linear"])
         nodes = self._store.read(saved["trees"]["nodes"]).toArrow()

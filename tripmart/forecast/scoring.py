@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.features.columns import TARGET
-from tripmart.features.serving import RouteHistory, with_request_features
+from tripmart.features.matrix import TrainingMatrix
+from tripmart.features.serving import MEAN_KEYS, RouteHistory, with_request_features, with_what_if_features
 from tripmart.forecast.categories import Thresholds
 from tripmart.forecast.models import DemandModel
 from tripmart.functions.calendar import date_key, is_weekend
@@ -21,6 +24,9 @@ OVERBOOKING = 1.1
 USUAL_LOAD = {"Bus": 0.70, "Rail": 0.75, "Air": 0.82}
 DAY_OFF_RIDERS = 12
 FARE_PER_LOST_RIDER = 150
+RULE = "rule"
+# What each mode dispatches, as answers name it.
+VEHICLE_TYPES = {"Bus": "Buses", "Rail": "Trains / Coaches", "Air": "Aircrafts"}
 
 PREDICTION_COLUMNS = (
     "prediction_id",
@@ -40,7 +46,7 @@ PREDICTION_COLUMNS = (
     "vehicle_capacity",
     "model_name",
 )
-_DISPATCH = ("predicted_demand", "demand_category", "recommended_vehicles")
+DISPATCH = ("predicted_demand", "demand_category", "recommended_vehicles")
 
 
 def vehicles_for(demand: Column, vehicle_capacity: Column | int = VEHICLE_CAPACITY) -> Column:
@@ -72,9 +78,9 @@ def _is_day_off() -> Column:
     return (F.col("is_holiday") == 1) | is_weekend("trip_date")
 
 
-def score_trips(matrix_rows: DataFrame, model: DemandModel, thresholds: Thresholds) -> DataFrame:
+def score_trips(matrix: TrainingMatrix, model: DemandModel, thresholds: Thresholds) -> DataFrame:
     """``PREDICTION_COLUMNS`` for every trip, plus its untruncated passengers for measuring accuracy."""
-    trips = matrix_rows.withColumns(
+    trips = matrix.coded_with(model.origin.codes).rows.withColumns(
         {
             "prediction_id": F.col("trip_no"),
             "date_key": date_key("trip_date"),
@@ -98,28 +104,51 @@ class RequestScorer:
     thresholds: Thresholds
     history: RouteHistory
     means: dict[str, DataFrame]
-    codes: DataFrame
+
+    def with_tables(self, change: Callable[[DataFrame, str], DataFrame]) -> RequestScorer:
+        """The scorer with each lookup table replaced by ``change(table, the column of names that finds its rows)``."""
+        origin = self.model.origin
+        codes = origin.codes._replace(table=change(origin.codes.table, "category"))
+        return RequestScorer(
+            replace(self.model, origin=origin._replace(codes=codes)),
+            self.thresholds,
+            replace(self.history, routes=change(self.history.routes, "route")),
+            {name: change(table, MEAN_KEYS[name][-1]) for name, table in self.means.items()},
+        )
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Forecasts for normalised requests; demand never exceeds the seats offered by over a tenth."""
-        featured = with_request_features(requests, self.history, self.means, self.codes)
+        featured = with_request_features(requests, self.history, self.means, self.model.origin.codes)
         estimate = F.greatest(F.least(self.model.output(), OVERBOOKING * F.col("capacity")), F.lit(0.0))
         request = ("request_id", "transport_mode", "route", "trip_date", "capacity", "vehicle_capacity")
-        return _with_dispatch(featured, estimate, self.thresholds).select(*request, "raw_prediction", *_DISPATCH)
+        return _with_dispatch(featured, estimate, self.thresholds).select(*request, "raw_prediction", *DISPATCH)
 
 
-def answer_what_if(featured: DataFrame, model: DemandModel | None, thresholds: Thresholds) -> DataFrame:
-    """Demand, vehicles, occupancy and revenue for requests with what-if features; by rule if there is no model."""
-    estimate = F.greatest(_rule_estimate() if model is None else model.output(), F.lit(1.0))
+def answer_what_if(
+    requests: DataFrame, history: RouteHistory, model: DemandModel | None, thresholds: Thresholds
+) -> DataFrame:
+    """Demand, vehicles, occupancy, revenue, route history and impacts per request; by rule if there is no model."""
+    featured = with_what_if_features(requests, history, model.origin.codes if model else None)
+    estimate = F.greatest(model.output() if model else _rule_estimate(), F.lit(1.0))
     return _with_dispatch(featured, estimate, thresholds).select(
-        "request_id", "historical_median", "sample_trips", "raw_prediction", *_DISPATCH, *_outlook()
+        *("request_id", "transport_mode", "route", "trip_date", "distance_km"),
+        F.lit(model.name if model else RULE).alias("model_name"),
+        "raw_prediction",
+        *DISPATCH,
+        recode(F.col("transport_mode"), VEHICLE_TYPES).alias("vehicle_type"),
+        *_outlook(),
+        "historical_median",
+        F.col("rolling_mean_7").alias("recent_mean"),
+        F.col("rolling_std_7").alias("recent_std"),
+        "sample_trips",
+        *[factor.impact.alias(f"{name}_impact") for name, factor in _factors().items()],
     )
 
 
 def estimate_by_rule(requests: DataFrame, thresholds: Thresholds) -> DataFrame:
     """What-if answers that need neither a model nor history."""
     answers = _with_dispatch(requests, F.greatest(_rule_estimate(), F.lit(1.0)), thresholds)
-    return answers.select("request_id", "transport_mode", *_DISPATCH, *_outlook())
+    return answers.select("request_id", "transport_mode", *DISPATCH, *_outlook())
 
 
 def _rule_estimate() -> Column:
@@ -128,26 +157,34 @@ def _rule_estimate() -> Column:
     return usual_riders + extra_riders - F.col("fare_per_passenger") / FARE_PER_LOST_RIDER
 
 
-def rule_of_thumb_impacts(requests: DataFrame) -> DataFrame:
-    """Six model-free demand factors for each request that carries its route's history."""
+class _Factor(NamedTuple):
+    label: str
+    impact: Column
+    is_positive: Column
+
+
+def _factors() -> dict[str, _Factor]:
     median = F.col("historical_median")
     trend = F.coalesce("rolling_mean_7", median)
     day_off = _is_day_off()
-    # Each factor's impact, and when it counts as positive.
-    factors = {
-        "Route Baseline": (0.4 * median, F.lit(True)),
-        "Vehicle Capacity": (0.25 * F.col("capacity"), F.lit(True)),
-        "7-Day Trend (Rolling Mean)": (0.3 * (trend - median), trend >= median),
-        "Fare Level": (-F.col("fare_per_passenger") / 100, F.lit(False)),
-        "Weekend / Holiday Factor": (F.when(day_off, 8.5).otherwise(-3.2), day_off),
-        "Route Distance": (0.02 * F.col("distance_km"), F.lit(True)),
+    return {
+        "baseline": _Factor("Route Baseline", 0.4 * median, F.lit(True)),
+        "capacity": _Factor("Vehicle Capacity", 0.25 * F.col("capacity"), F.lit(True)),
+        "trend": _Factor("7-Day Trend (Rolling Mean)", 0.3 * (trend - median), trend >= median),
+        "fare": _Factor("Fare Level", -F.col("fare_per_passenger") / 100, F.lit(False)),
+        "weekend_holiday": _Factor("Weekend / Holiday Factor", F.when(day_off, 8.5).otherwise(-3.2), day_off),
+        "distance": _Factor("Route Distance", 0.02 * F.col("distance_km"), F.lit(True)),
     }
+
+
+def rule_of_thumb_impacts(requests: DataFrame) -> DataFrame:
+    """Six model-free demand factors for each request that carries its route's history."""
     rows = [
         F.struct(
-            F.lit(factor).alias("factor"),
+            F.lit(label).alias("factor"),
             impact.alias("impact"),
-            F.when(positive, "positive").otherwise("negative").alias("direction"),
+            F.when(is_positive, "positive").otherwise("negative").alias("direction"),
         )
-        for factor, (impact, positive) in factors.items()
+        for label, impact, is_positive in _factors().values()
     ]
     return requests.select("request_id", F.inline(F.array(rows)))

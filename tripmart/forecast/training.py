@@ -46,14 +46,15 @@ def train_ridge(matrix: TrainingMatrix, name: str = RIDGE) -> LinearModel:
     if not fit.rows:
         log.warning("there are no training trips, so '%s' predicts no demand at all", name)
     weights = dict(zip(matrix.features, fit.weights))
-    return LinearModel(name, matrix.features, {"penalty": RIDGE_PENALTY}, fit.rows, fit.intercept, weights)
+    settings = {"penalty": RIDGE_PENALTY}
+    return LinearModel(name, matrix.features, settings, fit.rows, matrix.origin(), fit.intercept, weights)
 
 
 def train_forest(matrix: TrainingMatrix, settings: ForestSettings = FOREST) -> TreeModel:
     ensemble = fit_random_forest(
         matrix.split("train"), matrix.features, TARGET, "trip_no", matrix.sizes.train, settings
     )
-    return TreeModel("forest", matrix.features, settings._asdict(), matrix.sizes.train, ensemble)
+    return TreeModel("forest", matrix.features, settings._asdict(), matrix.sizes.train, matrix.origin(), ensemble)
 
 
 def train_boosted(matrix: TrainingMatrix, families: Mapping[str, BoostSettings] = BOOST_FAMILIES) -> list[TreeModel]:
@@ -62,7 +63,7 @@ def train_boosted(matrix: TrainingMatrix, families: Mapping[str, BoostSettings]
     tasks = [BoostTask(settings, train, train + val) for settings in families.values()]
     fitted = fit_boosted(matrix.rows, matrix.features, TARGET, "trip_no", tasks)
     return [
-        TreeModel(name, matrix.features, settings._asdict(), train, result.ensemble)
+        TreeModel(name, matrix.features, settings._asdict(), train, matrix.origin(), result.ensemble)
         for (name, settings), result in zip(families.items(), fitted)
     ]
 
@@ -106,8 +107,10 @@ def train_and_compare(
 def compare_saved_models(matrix: TrainingMatrix, registry: ModelRegistry) -> DataFrame:
     """Every saved model's settings and its accuracy on today's test trips, beside its error when it was saved."""
     models = [registry.load(name) for name in registry.names()]
-    measured = measure_models(models, matrix.split("test"))
-    best = registry.describe()["model_name"] if registry.exists() else None
+    measured, best = {}, registry.best_name()
+    for version, codes in {model.origin.codes.version: model.origin.codes for model in models}.items():
+        alike = [model for model in models if model.origin.codes.version == version]
+        measured |= measure_models(alike, matrix.coded_with(codes).split("test"))
     rows = [
         (
             model.name,

@@ -94,13 +94,19 @@ def top_routes(scored: DataFrame) -> DataFrame:
     )
 
 
+def _fallback_quota(trips: int) -> int:
+    return min(trips, max(FALLBACK_MINIMUM, trips * FALLBACK_PERCENT // 100))
+
+
+def watchlist_size(scored: DataFrame) -> int:
+    per_mode = scored.groupBy("transport_mode").agg(*_counts()).collect()
+    return sum(row.anomalies or _fallback_quota(row.trips) for row in per_mode)
+
+
 def watchlist(scored: DataFrame) -> DataFrame:
     """Flagged trips with a reason, strangest first. A mode without any is shown by its lowest-scored trips."""
-    quotas = {
-        row.transport_mode: min(row.trips, max(FALLBACK_MINIMUM, row.trips * FALLBACK_PERCENT // 100))
-        for row in scored.groupBy("transport_mode").agg(*_counts()).collect()
-        if not row.anomalies
-    }
+    per_mode = scored.groupBy("transport_mode").agg(*_counts()).collect()
+    quotas = {row.transport_mode: _fallback_quota(row.trips) for row in per_mode if not row.anomalies}
     # Finding the score at each quota first spares sorting the other 95% of those modes.
     unflagged = _score_distributions(scored, list(quotas))
     unflagged.locate({mode: [quota - 1] for mode, quota in quotas.items()})

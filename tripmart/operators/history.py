@@ -8,12 +8,14 @@ table is still shuffled only once, and results equal those of the plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.skew import HotKeys
+from tripmart.operators.skew import HotKeys, rows_per_task
 
 
 def previous_columns(depth: int) -> list[str]:
@@ -37,6 +39,16 @@ def latest_per_group(
     )
 
 
+def with_slices(rows: DataFrame, progress: Column, total_rows: int) -> DataFrame:
+    """Prepare unnumbered rows for ``with_history``, by quantiles of a number that never falls along their order."""
+    slices = math.ceil(total_rows / rows_per_task(rows.sparkSession, total_rows))
+    if slices < 2:
+        return rows.withColumn("_quantile", F.lit(0))
+    measured = rows.withColumn("_progress", progress)
+    cutter = QuantileDiscretizer(numBuckets=slices, relativeError=0.1 / slices)
+    return cutter.setInputCol("_progress").setOutputCol("_quantile").fit(measured).transform(measured).drop("_progress")
+
+
 def with_history(
     rows: DataFrame,
     groups: HotKeys,
@@ -49,13 +61,13 @@ def with_history(
 ) -> DataFrame:
     """Add statistics of the earlier rows in each row's group.
 
-    ``position`` numbers all rows without gaps, and ``value`` is never null. Each entry of ``means``
-    names an output column and the further keys that earlier rows must share. ``lags`` adds
-    ``previous_columns(lags)``. Seeds are computed from ``seed_source``, if given: the same rows in
-    a form that is cheaper to scan.
+    ``position`` numbers all rows without gaps, or is any sort key of rows that went through ``with_slices``.
+    ``value`` is never null. Each entry of ``means`` names an output column and the further keys that earlier
+    rows must share. ``lags`` adds ``previous_columns(lags)``. Seeds are computed from ``seed_source``, if
+    given: the same rows in a form that is cheaper to scan.
     """
     keys = list(groups.keys)
-    slice_no = F.expr(f"{position} div {groups.fair_share}")
+    slice_no = F.expr("int(_quantile)" if "_quantile" in rows.columns else f"{position} div {groups.fair_share}")
     sliced = rows.withColumns(
         {
             "_slice": F.when(groups.is_hot, slice_no).otherwise(0),

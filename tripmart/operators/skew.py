@@ -34,7 +34,8 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
-def _fair_share(spark: SparkSession, total_rows: int) -> int:
+def rows_per_task(spark: SparkSession, total_rows: int) -> int:
+    """A key's fair share of the rows, beyond which it is hot."""
     least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     return max(least, total_rows // (_SHARES_PER_PARTITION * shuffle_partitions(spark)))
 
@@ -42,7 +43,7 @@ def _fair_share(spark: SparkSession, total_rows: int) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], total_rows: int | None = None) -> HotKeys:
     """Count rows per key. By the size of a fair share, at most four keys per shuffle partition are hot."""
     total_rows = rows.count() if total_rows is None else total_rows
-    fair_share = _fair_share(rows.sparkSession, total_rows)
+    fair_share = rows_per_task(rows.sparkSession, total_rows)
     if total_rows <= fair_share:
         return HotKeys(tuple(keys), (), fair_share)
     hot = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > fair_share).collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.mining.anomalies import watchlist
+from tripmart.mining.anomalies import watchlist_size
 from tripmart.plans.workspace import Workspace
 from tripmart.reports import corridors, overview, predictions
 
@@ -13,7 +13,7 @@ def overview_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Give the headline row: records, routes, model accuracy, anomalies and clusters."""
     workspace = Workspace(spark, data_dir, output_dir)
     clusters, anomalies, metrics = workspace.mining_and_metrics()
-    return overview.headline(workspace.matrix.rows, metrics, watchlist(anomalies), clusters)
+    return overview.headline(workspace.matrix.rows, metrics, watchlist_size(anomalies), clusters)
 
 
 def route_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def approx_cleaning_quantiles(spark: SparkSession, data_dir: str, output_dir: st
 
 def approx_route_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each route's median demand over its training trips."""
-    timeline = Workspace(spark, data_dir, output_dir).timeline("route", "passengers")
+    timeline = Workspace(spark, data_dir, output_dir).splits("route", "passengers")
     return sketches.estimate_route_medians(timeline.split("train"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.features import serving, timeline
 from tripmart.features.columns import CODE_FEATURES, TARGET, TRIP_KEY
-from tripmart.features.demand import TIMELINE_INPUTS, build_demand_features
+from tripmart.features.demand import BOOKKEEPING, TIMELINE_INPUTS, build_demand_features
 from tripmart.features.unified import UNIFIED_TRIPS
 from tripmart.forecast.categories import Thresholds
 from tripmart.operators.codes import build_codes
@@ -26,12 +26,12 @@ def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def split_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show each split's size, date range and mean demand per mode, to reveal drift between the splits."""
-    return timeline.describe_splits(Workspace(spark, data_dir, output_dir).timeline(TARGET))
+    return timeline.describe_splits(Workspace(spark, data_dir, output_dir).splits(TARGET))
 
 
 def category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dictionaries that turn routes, service types and operators into model codes."""
-    return Workspace(spark, data_dir, output_dir).write_codes()
+    return Workspace(spark, data_dir, output_dir).write_codes().table
 
 
 def demand_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,22 +44,22 @@ def demand_features(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: build_codes(timeline.dated_trips(trips), list(CODE_FEATURES)),
         lambda: workspace.raw("holidays"),
     )
-    return build_demand_features(*inputs).drop("trip_no")
+    return build_demand_features(*inputs).drop(*BOOKKEEPING)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the features with missing history filled from training statistics alone."""
-    return Workspace(spark, data_dir, output_dir).write_matrix().rows.drop("trip_no", "filled_mask")
+    return Workspace(spark, data_dir, output_dir).write_matrix().rows.drop(*BOOKKEEPING, "filled_mask")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the three expanding time folds on which model settings are compared."""
-    return timeline.describe_folds(Workspace(spark, data_dir, output_dir).timeline(TARGET))
+    return timeline.describe_folds(Workspace(spark, data_dir, output_dir).splits(TARGET))
 
 
 def demand_thresholds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Calibrate the limits between low, medium and high demand on the training trips."""
-    training_trips = Workspace(spark, data_dir, output_dir).timeline(TARGET).split("train")
+    training_trips = Workspace(spark, data_dir, output_dir).splits(TARGET).split("train")
     return Thresholds.calibrate(training_trips).describe(training_trips)
 
 

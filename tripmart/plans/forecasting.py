@@ -6,6 +6,7 @@ if there is none. Without it, the job uses a default model and fits that first i
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tripmart.features.columns import TARGET, TRIP_KEY
 from tripmart.features.timeline import Timeline, sample_test_trips
 from tripmart.forecast import explain, metrics, training, tuning
 from tripmart.forecast.models import DemandModel
+from tripmart.forecast.registry import BEST
 from tripmart.forecast.scoring import PREDICTION_COLUMNS
 from tripmart.functions.numeric import recode
 from tripmart.plans.workspace import Workspace
@@ -71,18 +73,34 @@ def _start_with_baseline(workspace: Workspace) -> None:
         workspace.registry.promote(baseline.name)
 
 
-def run_tuning(workspace: Workspace) -> DataFrame:
-    return workspace.store.replace("tuned_model_metrics", tuning.tune(workspace.matrix, workspace.registry))
+def run_tuning(workspace: Workspace, grids: Mapping[str, tuning.Grid] = tuning.FAMILY_GRIDS) -> DataFrame:
+    return workspace.store.replace("tuned_model_metrics", tuning.tune(workspace.matrix, workspace.registry, grids))
 
 
-def tune_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, families: str = "boost_a,boost_b,boost_c"
+) -> DataFrame:
     """Search boosted-tree settings on time folds, and promote the winner only if it beats the best model.
 
+    ``families`` may also name ``forest``. If no best model is saved yet, the linear baseline is fitted
+    and becomes the one to beat.
+    """
+    known, names = {**tuning.FAMILY_GRIDS, tuning.FOREST: tuning.FOREST_GRID}, families.replace(" ", "").split(",")
+    if unknown := sorted(set(names) - known.keys()):
+        raise ValueError(f"unknown families {unknown}; choose from {', '.join(known)}")
+    workspace = Workspace(spark, data_dir, output_dir)
+    _start_with_baseline(workspace)
+    return run_tuning(workspace, {name: known[name] for name in names})
+
+
+def forest_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search random forest settings on time folds, and promote the winner only if it beats the best model.
+
     If no best model is saved yet, the linear baseline is fitted and becomes the one to beat.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     _start_with_baseline(workspace)
-    return run_tuning(workspace)
+    return workspace.store.replace("tuned_forest_metrics", tuning.tune_forest(workspace.matrix, workspace.registry))
 
 
 def batch_predictions(
@@ -104,11 +122,14 @@ def residual_histogram(
     return metrics.residual_bands(Workspace(spark, data_dir, output_dir).predictions(), bins)
 
 
+def _test_trips(workspace: Workspace, model: DemandModel) -> DataFrame:
+    return workspace.matrix.coded_with(model.origin.codes).split("test")
+
+
 def write_explanations(workspace: Workspace, model: DemandModel) -> DataFrame:
     """Store the contributions for every test trip, and the features ranked by them."""
-    contributions = workspace.store.replace(
-        "contributions", explain.explain_trips(workspace.matrix.split("test"), model)
-    )
+    explained = explain.explain_trips(_test_trips(workspace, model), model)
+    contributions = workspace.store.replace("contributions", explained)
     workspace.store.replace("contribution_importance", explain.rank_features(contributions))
     return contributions
 
@@ -121,20 +142,43 @@ def explain_model(
     return write_explanations(workspace, workspace.tree_model(model))
 
 
-def _baseline_contributions(workspace: Workspace) -> DataFrame:
-    return explain.linear_contributions(workspace.matrix.split("test"), workspace.model(None))
-
-
 def linear_contributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the linear baseline's prediction for every test trip exactly into feature contributions."""
     workspace = Workspace(spark, data_dir, output_dir)
-    return workspace.store.replace("linear_contributions", _baseline_contributions(workspace))
+    baseline = workspace.model(None)
+    contributions = explain.linear_contributions(_test_trips(workspace, baseline), baseline)
+    return workspace.store.replace("linear_contributions", contributions)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the features by their mean absolute contribution to the linear baseline, and store the ranking."""
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Rank the features by their mean absolute contribution to a model, and store the ranking."""
     workspace = Workspace(spark, data_dir, output_dir)
-    return workspace.store.replace("feature_importance", explain.rank_features(_baseline_contributions(workspace)))
+    loaded = workspace.model(model)
+    contributions = explain.explain_trips(_test_trips(workspace, loaded), loaded)
+    return workspace.store.replace("feature_importance", explain.rank_features(contributions))
+
+
+def _start_with_all_models(workspace: Workspace) -> None:
+    if not workspace.registry.exists():
+        run_training(workspace)
+
+
+def best_model_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Store what drives a model on the test trips: each feature's meaning, importance and range of impact.
+
+    The default is the best model; if there is none yet, all five candidates are trained first.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    if model is None:
+        _start_with_all_models(workspace)
+    loaded = workspace.registry.load(model or BEST)
+    summary = explain.summarise_drivers(explain.explain_trips(_test_trips(workspace, loaded), loaded))
+    val_mae = F.lit(workspace.registry.validation_error(model or BEST)).cast("double")
+    return workspace.store.replace("model_drivers", summary.withColumn("val_mae", val_mae))
 
 
 def fallback_contributions(
@@ -143,14 +187,14 @@ def fallback_contributions(
     """Approximate the contributions for every test trip cheaply, from a model's own feature importances."""
     workspace = Workspace(spark, data_dir, output_dir)
     loaded = workspace.tree_model(model)
-    return explain.approximate_contributions(workspace.matrix.split("test"), loaded)
+    return explain.approximate_contributions(_test_trips(workspace, loaded), loaded)
 
 
 def explain_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, size: int = 200, seed: int = 42
 ) -> DataFrame:
     """Draw a repeatable random sample of test trips whose explanations can be read one by one."""
-    timeline = Workspace(spark, data_dir, output_dir).timeline("route", TARGET)
+    timeline = Workspace(spark, data_dir, output_dir).splits("route", TARGET)
     test_trips = F.lit(timeline.sizes.test).cast("bigint").alias("test_trips")
     return sample_test_trips(timeline, size, seed).select(
         "sample_no", *TRIP_KEY, "trip_date", "route", TARGET, test_trips
@@ -169,13 +213,17 @@ def sample_waterfalls(
 ) -> DataFrame:
     """Walk from the base value to the prediction of each sampled test trip, strongest features first."""
     workspace = Workspace(spark, data_dir, output_dir)
-    loaded, matrix = workspace.model(model), workspace.matrix
+    loaded = workspace.model(model)
+    matrix = workspace.matrix.coded_with(loaded.origin.codes)
     sample = sample_test_trips(Timeline(matrix.rows, matrix.sizes), size, seed)
     return explain.waterfalls(explain.explain_trips(sample, loaded, background=matrix.split("test")), steps)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Measure every saved model on the current test trips, to see which is best and whether it has aged."""
+    """Measure every saved model on the current test trips, to see which is best and whether it has aged.
+
+    If there is no best model yet, all five candidates are trained first.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    _start_with_baseline(workspace)
+    _start_with_all_models(workspace)
     return training.compare_saved_models(workspace.matrix, workspace.registry)

@@ -34,18 +34,32 @@ def _staged_requests(workspace: Workspace) -> DataFrame:
 def request_scorer(workspace: Workspace, model_name: str | None) -> scoring.RequestScorer:
     """The saved model together with the stored history, building whatever part is still missing."""
     model = workspace.model(model_name)
-    parts = (workspace.thresholds, workspace.route_history, workspace.demand_means, workspace.codes)
+    parts = (workspace.thresholds, workspace.route_history, workspace.demand_means)
     return scoring.RequestScorer(model, *workspace.request_lookups(*parts))
 
 
+def _what_if(workspace: Workspace, requests: DataFrame, model_name: str | None) -> DataFrame:
+    try:
+        model = workspace.model(model_name)
+    except ModelNotFoundError as absent:
+        log.warning("answering by the load rule: %s", absent)
+        model = None
+    staged, (history, thresholds) = concurrently(
+        workspace.spark,
+        lambda: stage(requests),
+        lambda: workspace.request_lookups(workspace.route_history, workspace.thresholds),
+    )
+    return scoring.answer_what_if(staged, history, model, thresholds)
+
+
 def forecast_trip(workspace: Workspace, model: str = BEST, **fields: Any) -> DataFrame:
-    """Score one planned trip, given by columns of ``trip_requests``; those left out take their defaults."""
+    """The what-if answer for one trip, given by columns of ``trip_requests``; those left out take their defaults."""
     schema = SCHEMAS["trip_requests"]
     if unknown := sorted(fields.keys() - set(schema.names)):
         raise ValueError(f"unknown request fields {unknown}; choose from {', '.join(schema.names)}")
     values = {"request_id": 1, "requested_at": datetime.now().isoformat(), **fields}
     request = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in schema]
-    return request_scorer(workspace, model).score(take_in_requests(workspace.spark.range(1).select(request)))
+    return _what_if(workspace, take_in_requests(workspace.spark.range(1).select(request)), model)
 
 
 def request_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,17 +95,23 @@ def request_what_if(
 ) -> DataFrame:
     """Answer what-if requests with demand, vehicles, occupancy and revenue; by rule if the model isn't saved."""
     workspace = Workspace(spark, data_dir, output_dir)
-    try:
-        loaded = workspace.model(model)
-    except ModelNotFoundError as absent:
-        log.warning("answering by the load rule: %s", absent)
-        loaded = None
-    requests, (history, codes, thresholds) = concurrently(
-        spark,
-        lambda: _staged_requests(workspace),
-        lambda: workspace.request_lookups(workspace.route_history, workspace.codes, workspace.thresholds),
+    return _what_if(workspace, _requests(workspace), model).select(
+        *("request_id", "historical_median", "sample_trips", "raw_prediction"),
+        *scoring.DISPATCH,
+        *("occupancy_expected_pct", "estimated_revenue"),
     )
-    return scoring.answer_what_if(serving.with_what_if_features(requests, history, codes), loaded, thresholds)
+
+
+def what_if_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Answer what-if requests in full: demand, vehicles, occupancy, revenue, route history and six impacts.
+
+    The default is the best model, or the linear baseline while none is promoted. If the named ``model``
+    isn't saved, a fixed load rule answers.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    return _what_if(workspace, _requests(workspace), model or (BEST if workspace.registry.exists() else None))
 
 
 def request_rule_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

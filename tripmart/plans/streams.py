@@ -65,11 +65,18 @@ def stream_request_scores(
 
 
 def stream_model_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    min_new_share: float = 0.0,
 ) -> DataFrame:
     """Refit the demand model as bus trips arrive, and promote it only if it beats the best one.
 
-    Returns the log of decisions: per batch, both models' validation errors and whether the candidate won.
+    The trips of an ``inbox`` add to the stored ones. A batch leads to a refit once ``min_new_share`` of the
+    arrived rows are new, and the last batch always does. Returns the log of decisions: per batch, both
+    models' errors on the trips that neither was fitted on, and whether the candidate won.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     inputs = {
@@ -78,6 +85,14 @@ def stream_model_retraining(
         if workspace.has_source(source)
     }
     other_sources = workspace.clean_tables(inputs) if inputs else {}
-    job = retraining.Retraining(workspace.store, workspace.registry, other_sources, workspace.raw("holidays"))
+    job = retraining.Retraining(
+        workspace.store,
+        workspace.registry,
+        workspace.raw("bus_trips") if inbox and workspace.has_raw("bus") else None,
+        other_sources,
+        workspace.raw("holidays"),
+        min_new_share=min_new_share,
+    )
     job.start(_inbox(workspace, "bus_trips", inbox)).awaitTermination()
+    job.catch_up()
     return workspace.store.read(retraining.DECISIONS)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Collection, Mapping
-from functools import cached_property, partial
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.etl import merging
 from tripmart.etl.bus import clean_bus
 from tripmart.etl.flights import clean_flights, with_airline_tier
 from tripmart.etl.mapping import NoSourcesError, SourceMapping
@@ -20,13 +22,14 @@ from tripmart.features.demand import TIMELINE_INPUTS, build_demand_features
 from tripmart.features.matrix import (
     CODES,
     MATRIX_SUMMARY,
+    Codes,
     DemandStatistics,
     TrainingMatrix,
     fill_history,
     load_matrix,
     store_matrix,
 )
-from tripmart.features.timeline import Timeline, build_timeline, dated_trips
+from tripmart.features.timeline import Timeline, build_timeline, cut_timeline, dated_trips
 from tripmart.features.unified import UNIFIED_TRIPS
 from tripmart.forecast.categories import Thresholds
 from tripmart.forecast.metrics import accuracy_by_split_and_mode
@@ -39,9 +42,10 @@ from tripmart.mining.clusters import cluster_routes
 from tripmart.mining.routes import PROFILE_INPUTS, route_profiles
 from tripmart.operators.codes import build_codes
 from tripmart.session import concurrently
+from tripmart.sources import filesystem
 from tripmart.sources.scratch import scratch_folder, stage
 from tripmart.sources.store import TableStore
-from tripmart.sources.tables import TABLE_OF_SOURCE, read_table, table_exists
+from tripmart.sources.tables import TABLE_OF_SOURCE, read_table, table_exists, table_path
 from tripmart.warehouse.facts import TRIP_FACTS
 
 log = logging.getLogger(__name__)
@@ -59,8 +63,9 @@ DEFAULT_TREE_MODEL = "boost_a"
 class Workspace:
     """The raw tables in ``data_dir`` and the stored products in ``output_dir``, as one job sees them.
 
-    Methods named ``write_…`` always recompute and store a product. The like-named plain ones reuse
-    what is stored. With ``stored_sources_only``, a source counts as absent until it has been cleaned.
+    Methods named ``write_…`` always recompute and store a product, along with the versions of the sources
+    behind it. The like-named plain ones reuse what is stored, unless a source has changed since. With
+    ``stored_sources_only``, sources are taken as they were last cleaned, and count as absent before that.
     """
 
     def __init__(
@@ -74,20 +79,43 @@ class Workspace:
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.store = TableStore(spark, output_dir or scratch_folder(spark, "output").path)
-        self.warehouse = TableStore(spark, warehouse_dir) if warehouse_dir else self.store.child("warehouse")
-        self.registry = ModelRegistry(self.store.child("models"))
         self._stored_sources_only = stored_sources_only
+        self._output = TableStore(spark, output_dir or scratch_folder(spark, "output").path)
+        versions = {source: version for source in SOURCES if (version := self._source_version(source))}
+        self.store = self._output.made_from(versions)
+        self.warehouse = TableStore(spark, warehouse_dir, versions) if warehouse_dir else self.store.child("warehouse")
+        self.registry = ModelRegistry(self.store.child("models"))
         self._clean: dict[str, DataFrame] = {}
         self._timeline: Timeline | None = None
+        self._matrix: TrainingMatrix | None = None
 
     # Sources
 
     def raw(self, table: str) -> DataFrame:
+        """A table of the data folder; that of a source includes the deliveries that were merged into it."""
+        if table in TABLE_OF_SOURCE.values() and (merged := self.merged(table)).exists():
+            return merged.raw_rows()
         return read_table(self.spark, self.data_dir, table)
 
+    def merged(self, table: str) -> merging.MergedTable:
+        return merging.MergedTable(self._output, self.data_dir, table)
+
     def has_raw(self, source: str) -> bool:
-        return table_exists(self.spark, self.data_dir, TABLE_OF_SOURCE[source])
+        table = TABLE_OF_SOURCE[source]
+        return table_exists(self.spark, self.data_dir, table) or self.merged(table).exists()
+
+    def _raw_version(self, source: str) -> str:
+        table = TABLE_OF_SOURCE[source]
+        export = filesystem.fingerprint(self.spark, table_path(self.data_dir, table))
+        return "+".join(filter(None, [export, self.merged(table).version()]))
+
+    def _source_version(self, source: str) -> str | None:
+        current = None if self._stored_sources_only else self._raw_version(source)
+        return current or self._output.recorded_inputs(CLEAN_TABLES[source]).get(source)
+
+    def store_of_source(self, source: str) -> TableStore:
+        """The store for what is made from one raw source alone."""
+        return self._output.made_from({source: self._raw_version(source)})
 
     def has_source(self, source: str) -> bool:
         return self.store.exists(CLEAN_TABLES[source]) or (not self._stored_sources_only and self.has_raw(source))
@@ -95,7 +123,10 @@ class Workspace:
     def clean_table(self, source: str, columns: Collection[str]) -> DataFrame:
         """A source's clean rows with at least ``columns``. Unless the table is stored, only those are computed."""
         if source not in self._clean or not set(columns) <= set(self._clean[source].columns):
-            self._clean[source] = self._stored(CLEAN_TABLES[source], partial(self._clean_from_raw, source, columns))
+            name = CLEAN_TABLES[source]
+            cleaned_version = self.store.recorded_inputs(name).get(source)
+            is_current = cleaned_version is not None and cleaned_version == self.store.inputs.get(source)
+            self._clean[source] = self.store.read(name) if is_current else self._clean_from_raw(source, columns)
         return self._clean[source]
 
     def _clean_from_raw(self, source: str, columns: Collection[str]) -> DataFrame:
@@ -119,8 +150,8 @@ class Workspace:
         return mapping.apply(clean, columns)
 
     def facts(self, *columns: str, source: str | None = None) -> DataFrame:
-        """Columns of the trip facts, of one source or all: from the warehouse if it has been loaded."""
-        if not self.warehouse.exists("fact_transport"):
+        """Columns of the trip facts, of one source or all: from the warehouse if it is up to date."""
+        if not self.warehouse.is_current("fact_transport"):
             return self.mapped(TRIP_FACTS, columns, [source] if source else SOURCES)
         facts = self.warehouse.read("fact_transport")
         return (facts.where(F.col("source_dataset") == source) if source else facts).select(*columns)
@@ -141,12 +172,18 @@ class Workspace:
             self._timeline = build_timeline(self.trips("trip_date", *columns))
         return self._timeline
 
-    def write_codes(self) -> DataFrame:
-        trips = dated_trips(self.trips("trip_date", *CODE_FEATURES))
-        return self.store.replace(CODES, build_codes(trips, list(CODE_FEATURES)))
+    def splits(self, *columns: str) -> Timeline:
+        """The trips with their split, for jobs that need no exact place in time and so no sort."""
+        return cut_timeline(self.trips("trip_date", *columns))
+
+    def write_codes(self) -> Codes:
+        trips, version = dated_trips(self.trips("trip_date", *CODE_FEATURES)), uuid.uuid4().hex
+        return Codes(version, self._also_from(codes=version).replace(CODES, build_codes(trips, list(CODE_FEATURES))))
 
-    def codes(self) -> DataFrame:
-        return self._stored(CODES, self.write_codes)
+    def codes(self) -> Codes:
+        if not self.store.is_current(CODES):
+            return self.write_codes()
+        return Codes(self.store.recorded_inputs(CODES)["codes"], self.store.read(CODES))
 
     def write_matrix(self) -> TrainingMatrix:
         def training_statistics() -> DemandStatistics:
@@ -157,34 +194,43 @@ class Workspace:
             self.spark, training_statistics, self.write_codes, partial(self.raw, "holidays")
         )
         timeline = self.timeline(*TIMELINE_INPUTS)
-        features = build_demand_features(timeline, codes, holidays)
-        matrix = store_matrix(self.store, fill_history(features, training, timeline.trips))
+        filled = fill_history(build_demand_features(timeline, codes.table, holidays), training, timeline.trips)
+        self._matrix = store_matrix(self._also_from(codes=codes.version), filled, codes)
         log.info("training matrix: %s", self.store.read_document(MATRIX_SUMMARY))
-        return matrix
+        return self._matrix
+
+    def _has_matrix(self) -> bool:
+        """Whether a matrix is stored that was made from the current sources and the stored codes."""
+        codes = self.store.recorded_inputs(CODES).get("codes", "")
+        return self._also_from(codes=codes).is_current(MATRIX_SUMMARY)
 
-    @cached_property
+    @property
     def matrix(self) -> TrainingMatrix:
-        return load_matrix(self.store) if self.store.exists(MATRIX_SUMMARY) else self.write_matrix()
+        if self._matrix is None:
+            self._matrix = load_matrix(self.store, self.codes()) if self._has_matrix() else self.write_matrix()
+        return self._matrix
 
     def modelled_trips(self, *columns: str) -> DataFrame:
-        """The timeline's rows: those of the stored matrix if there is one, so that they match the saved models."""
-        return self.matrix.rows if self.store.exists(MATRIX_SUMMARY) else self.timeline(*columns).trips
+        """The timeline's rows; those of the stored matrix spare cleaning and sorting them again."""
+        return self.matrix.rows if self._matrix or self._has_matrix() else self.timeline(*columns).trips
 
     def thresholds(self) -> Thresholds:
-        return Thresholds.calibrate(self.modelled_trips(TARGET).where("split = 'train'"))
+        at_hand = self._matrix or self._timeline or self._has_matrix()
+        trips = self.modelled_trips(TARGET) if at_hand else self.splits(TARGET).trips
+        return Thresholds.calibrate(trips.where("split = 'train'"))
 
     def write_route_history(self) -> serving.RouteHistory:
         return serving.store_route_history(self.store, self.modelled_trips("route", TARGET))
 
     def route_history(self) -> serving.RouteHistory:
-        stored = self.store.exists(serving.ROUTE_HISTORY)
+        stored = self.store.is_current(serving.ROUTE_HISTORY)
         return serving.load_route_history(self.store) if stored else self.write_route_history()
 
     def write_demand_means(self) -> dict[str, DataFrame]:
         return serving.store_demand_means(self.store, self.modelled_trips("route", "mode_type", TARGET))
 
     def demand_means(self) -> dict[str, DataFrame]:
-        stored = all(map(self.store.exists, serving.MEAN_KEYS))
+        stored = all(map(self.store.is_current, serving.MEAN_KEYS))
         return {name: self.store.read(name) for name in serving.MEAN_KEYS} if stored else self.write_demand_means()
 
     def request_lookups(self, *products: Callable[[], Any]) -> list[Any]:
@@ -208,16 +254,23 @@ class Workspace:
 
     def write_predictions(self, model_name: str | None = None) -> DataFrame:
         model = self.model(model_name)
-        return self.store.replace(PREDICTIONS, score_trips(self.matrix.rows, model, self.thresholds()))
+        scored = score_trips(self.matrix, model, self.thresholds())
+        return self._also_from(model=model_name or RIDGE).replace(PREDICTIONS, scored)
 
     def predictions(self) -> DataFrame:
-        return self._stored(PREDICTIONS, self.write_predictions)
+        """The stored predictions. If the trips have changed, the model that made them scores these again."""
+        model_name = self.store.recorded_inputs(PREDICTIONS).get("model")
+        return self._stored(PREDICTIONS, partial(self.write_predictions, model_name))
+
+    def _metrics_store(self) -> TableStore:
+        return self._also_from(predictions=self.store.version(PREDICTIONS))
 
     def write_metrics(self) -> DataFrame:
-        return self.store.replace(METRICS, accuracy_by_split_and_mode(self.predictions()))
+        accuracy = accuracy_by_split_and_mode(self.predictions())
+        return self._metrics_store().replace(METRICS, accuracy)
 
     def metrics(self) -> DataFrame:
-        return self._stored(METRICS, self.write_metrics)
+        return self.store.read(METRICS) if self._metrics_store().is_current(METRICS) else self.write_metrics()
 
     # Mining
 
@@ -240,9 +293,12 @@ class Workspace:
 
     def mining_and_metrics(self) -> list[DataFrame]:
         """Clusters, anomalies and metrics. Missing ones are built side by side from one cleaning of the sources."""
-        if not all(map(self.store.exists, (CLUSTERS, ANOMALIES, METRICS))):
+        if not all(map(self.store.is_current, (CLUSTERS, ANOMALIES, METRICS))):
             self.share_cleaning(*UNIFIED_TRIPS.types)
         return concurrently(self.spark, self.clusters, self.anomalies, self.metrics)
 
+    def _also_from(self, **inputs: str) -> TableStore:
+        return self.store.made_from({**self.store.inputs, **inputs})
+
     def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.store.read(name) if self.store.exists(name) else build()
+        return self.store.read(name) if self.store.is_current(name) else build()

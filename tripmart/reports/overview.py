@@ -13,10 +13,10 @@ from tripmart.operators.numbering import number_rows
 SHORTLIST_ROUTES = 100
 
 
-def headline(trips: DataFrame, metrics: DataFrame, watchlist: DataFrame, clusters: DataFrame) -> DataFrame:
+def headline(trips: DataFrame, metrics: DataFrame, watchlist_size: int, clusters: DataFrame) -> DataFrame:
     """One row: records and routes of the modelled ``trips``, test accuracy, anomalies and clusters."""
     test = metrics.where((F.col("split") == "test") & (F.col("transport_mode") == ALL))
-    anomalies = watchlist.agg(F.count("*")).scalar()
+    anomalies = F.lit(watchlist_size).cast("bigint")
     records = trips.selectExpr(
         "count(*) AS total_records",
         "count(DISTINCT route) AS total_routes",

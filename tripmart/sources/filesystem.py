@@ -15,6 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when a file or folder is rewritten or gains data; None if it doesn't exist."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    # Object stores keep no time for folders, so that of Spark's completion marker stands in.
+    dated = location if system.getFileStatus(location).isFile() else location.suffix("/_SUCCESS")
+    written_at = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else 0
+    content = system.getContentSummary(location)
+    return f"{content.getFileCount()}-{content.getLength()}-{written_at}"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     system, location = _resolve(spark, folder)

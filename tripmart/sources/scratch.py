@@ -6,7 +6,7 @@ later pass reads only the columns it needs and the optimiser knows its true size
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,19 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.sources.filesystem import OwnedFolder
 
+SCRATCH_VARIABLE = "TRIPMART_SCRATCH_DIR"
+
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without the setting."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may do without the setting. It then uses the folder that the environment
+    variable ``TRIPMART_SCRATCH_DIR`` names, or else its warehouse folder.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-    return context.getCheckpointDir()
+    return (folder or os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:

@@ -1,27 +1,34 @@
 """Named tables and JSON documents under one output folder.
 
 Every write goes to a folder of its own, ``<name>/<version>-<attempt>-<kind>``, and counts only once
-its manifest exists. A table is its newest ``full`` folder plus the ``added`` folders after it. So
-an interrupted write leaves the earlier table intact, a job may replace a table that it is reading,
-and nothing is ever deleted; ``superseded`` lists what a retention job may remove.
+its manifest exists. A table is its newest ``full`` folder plus the ``added`` folders after it; a
+``since`` folder stands for a run of those. So an interrupted write leaves the earlier table intact, a
+job may replace a table that it is reading, and nothing is ever deleted; ``superseded`` lists what a
+retention job may remove.
 
 Each table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
+import math
 import re
-from collections.abc import Sequence
-from typing import Any
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.sources import filesystem
 
+BATCHES_PER_MERGE = 8
+
 _MANIFEST = "_manifest.json"
-_WRITE_FOLDER = re.compile(r"(?P<version>\d{10})-\d{3}-(?P<kind>full|added)")
+_WRITE_FOLDER = re.compile(r"(?P<version>\d{10})-\d{3}-(?P<kind>full|added|since(?P<since>\d+))(?:-(?P<group>\w+))?")
 
 # Standard CSV: a header, quotes doubled inside quoted fields, and no trimming.
 _CSV = {
@@ -40,43 +47,75 @@ class NotStoredError(LookupError):
     """A table or document is needed that no earlier job has stored."""
 
 
+class _Write(NamedTuple):
+    """A folder with the rows of versions ``since`` to ``version``. It counts once the file ``marker`` exists."""
+
+    version: int
+    since: int
+    folder: str
+    marker: str
+
+
+@dataclasses.dataclass
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    """``inputs`` names the versions of whatever new writes are made from, and is recorded with each of them."""
+
+    spark: SparkSession
+    root: str
+    inputs: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    group: str | None = None
+
+    def __post_init__(self) -> None:
+        self.root = self.root.rstrip("/")
 
     def child(self, name: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/{name}")
+        return TableStore(self.spark, f"{self.root}/{name}", self.inputs)
+
+    def made_from(self, inputs: Mapping[str, str]) -> TableStore:
+        return dataclasses.replace(self, inputs=inputs)
+
+    @contextmanager
+    def together(self) -> Iterator[TableStore]:
+        """A view whose writes all start to count at once when the block ends, or never if it fails."""
+        group = uuid.uuid4().hex
+        yield dataclasses.replace(self, group=group)
+        filesystem.publish_text(self.spark, self._group_marker(group), "")
 
     def names(self) -> list[str]:
         return [name for name in filesystem.child_names(self.spark, self.root) if self.exists(name)]
 
     def exists(self, name: str, before: int | None = None) -> bool:
-        return bool(self.folders(name, before))
+        return any(self._live_writes(name, before))
+
+    def recorded_inputs(self, name: str) -> dict[str, str]:
+        return self._manifest(name).get("inputs", {}) if self.exists(name) else {}
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table exists and was made from this view's inputs."""
+        return self.exists(name) and self.inputs.items() <= self.recorded_inputs(name).items()
 
     def folders(self, name: str, before: int | None = None) -> list[str]:
         """The folders that make up a table, newest first; optionally as it was ``before`` a version."""
-        current: dict[int, str] = {}
-        for version, kind, folder in reversed(self._writes(name)):
-            if version in current or (before is not None and version >= before):
-                continue
-            if filesystem.exists(self.spark, f"{folder}/{_MANIFEST}"):
-                current[version] = folder
-                if kind == "full":
-                    break
-        return list(current.values())
+        return [write.folder for write in self._live_writes(name, before)]
+
+    def newest_folder(self, name: str, before: int | None = None) -> str:
+        for write in self._live_writes(name, before):
+            return write.folder
+        raise NotStoredError(f"'{name}' is not stored in {self.root}; run the job that writes it first")
+
+    def version(self, name: str) -> str:
+        """A text that changes with every write to a table; empty if there is none."""
+        return self.newest_folder(name).rpartition("/")[2] if self.exists(name) else ""
 
     def superseded(self, name: str) -> list[str]:
         """Folders of replaced or abandoned writes, which new readers no longer see."""
-        current = self.folders(name)
-        return [
-            folder for *_, folder in self._writes(name) if current and folder < current[0] and folder not in current
-        ]
+        live = self.folders(name)
+        older = [write.folder for write in self._writes(name) if live and write.folder < live[0]]
+        return [folder for folder in older if folder not in live]
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
-        folders = self._required_folders(name, before)
-        manifest = json.loads(filesystem.read_text(self.spark, f"{folders[0]}/{_MANIFEST}"))
-        return self._scan(folders, StructType.fromJson(manifest["schema"]), manifest["format"])
+        manifest = self._manifest(name, before)
+        return self._scan(self.folders(name, before), StructType.fromJson(manifest["schema"]), manifest["format"])
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         if not self.exists(name):
@@ -101,40 +140,66 @@ class TableStore:
         """
         return self._write(self._new_folder(name, "added", version), rows, "parquet", ())
 
+    def append_batch(
+        self, name: str, rows: DataFrame, batch_id: int, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Append a stream's batch, after merging each full run of 8, 64, 512, ... earlier ones through ``condense``.
+
+        The number of live folders, and of times that a row is rewritten, grow with the logarithm of the batches.
+        """
+        span = 1
+        while batch_id and batch_id % (span * BATCHES_PER_MERGE) == 0:
+            span *= BATCHES_PER_MERGE
+        run = [write for write in self._live_writes(name, batch_id) if write.version >= batch_id - span]
+        if len(run) > 1:
+            merged = condense(self._scan([write.folder for write in run], rows.schema, "parquet"))
+            self._write(self._new_folder(name, f"since{run[-1].since}", run[0].version), merged, "parquet", ())
+        return self.append(name, rows, version=batch_id)
+
     def compact(self, name: str) -> None:
         """Merge an appended table's folders into one. The newest stays apart, as a stream may yet replay it."""
-        current = set(self.folders(name))
-        versions = [version for version, _, folder in self._writes(name) if folder in current]
+        versions = [write.version for write in self._live_writes(name)]
         if len(versions) > 2:
-            self.replace(name, self.read(name, before=versions[-1]), version=versions[-2])
+            self.replace(name, self.read(name, before=versions[0]), version=versions[1])
 
     def read_document(self, name: str) -> dict[str, Any]:
-        return json.loads(filesystem.read_text(self.spark, f"{self._required_folders(name)[0]}/document.json"))
+        return json.loads(filesystem.read_text(self.spark, f"{self.newest_folder(name)}/document.json"))
 
     def write_document(self, name: str, document: dict[str, Any]) -> None:
         folder = self._new_folder(name, "full", None)
         filesystem.publish_text(self.spark, f"{folder}/document.json", json.dumps(document, indent=2))
         self._complete(folder, format="json")
 
-    def _writes(self, name: str) -> list[tuple[int, str, str]]:
-        table = f"{self.root}/{name}"
-        matches = map(_WRITE_FOLDER.fullmatch, filesystem.child_names(self.spark, table))
-        return [(int(match["version"]), match["kind"], f"{table}/{match[0]}") for match in matches if match]
+    def _group_marker(self, group: str) -> str:
+        return f"{self.root}/_groups/{group}"
+
+    def _writes(self, name: str) -> list[_Write]:
+        table, writes = f"{self.root}/{name}", []
+        for match in filter(None, map(_WRITE_FOLDER.fullmatch, filesystem.child_names(self.spark, table))):
+            since = match["version"] if match["kind"] == "added" else match["since"] or 0
+            marker = self._group_marker(match["group"]) if match["group"] else f"{table}/{match[0]}/{_MANIFEST}"
+            writes.append(_Write(int(match["version"]), int(since), f"{table}/{match[0]}", marker))
+        return writes
+
+    def _live_writes(self, name: str, before: int | None = None) -> Iterator[_Write]:
+        uncovered = math.inf if before is None else before
+        for write in reversed(self._writes(name)):
+            if write.version < uncovered and filesystem.exists(self.spark, write.marker):
+                uncovered = write.since
+                yield write
 
-    def _required_folders(self, name: str, before: int | None = None) -> list[str]:
-        folders = self.folders(name, before)
-        if not folders:
-            raise NotStoredError(f"'{name}' is not stored in {self.root}; run the job that writes it first")
-        return folders
+    def _manifest(self, name: str, before: int | None = None) -> dict[str, Any]:
+        return json.loads(filesystem.read_text(self.spark, f"{self.newest_folder(name, before)}/{_MANIFEST}"))
 
     def _new_folder(self, name: str, kind: str, version: int | None) -> str:
-        taken = [number for number, *_ in self._writes(name)]
+        taken = [write.version for write in self._writes(name)]
         if version is None:
             version = max(taken, default=-1) + 1
-        return f"{self.root}/{name}/{version:010d}-{taken.count(version):03d}-{kind}"
+        suffix = f"-{self.group}" if self.group else ""
+        return f"{self.root}/{name}/{version:010d}-{taken.count(version):03d}-{kind}{suffix}"
 
     def _complete(self, folder: str, **manifest: Any) -> None:
-        filesystem.publish_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        filesystem.publish_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest | {"inputs": self.inputs}))
 
     def _write(self, folder: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrame:
         rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(folder)

@@ -30,7 +30,7 @@ def daily_demand_table(store: TableStore) -> UpsertTable:
 
 
 def _history_table(store: TableStore) -> UpsertTable:
-    return UpsertTable(store, "bus_route_history", ("route",))
+    return UpsertTable(store, "bus_route_history", ("route",), looked_up_by="route")
 
 
 def _digest() -> Column:
@@ -49,8 +49,8 @@ def start_landing(inbox: Inbox, store: TableStore) -> StreamingQuery:
         trips.persist()
         try:
             dated = parse_date("trip_date").isNotNull()
-            store.append(LANDED, trips.where(dated).select(typed_bus_columns()), version=batch_id)
-            store.append(QUARANTINE, trips.where(~dated).drop("digest"), version=batch_id)
+            store.append_batch(LANDED, trips.where(dated).select(typed_bus_columns()), batch_id)
+            store.append_batch(QUARANTINE, trips.where(~dated).drop("digest"), batch_id)
         finally:
             trips.unpersist()
 
@@ -89,11 +89,17 @@ def start_route_history(inbox: Inbox, store: TableStore) -> StreamingQuery:
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _update_history(store, store.append(_TRIP_LOG, batch, version=batch_id), batch_id)
+        logged = store.append_batch(_TRIP_LOG, batch.sortWithinPartitions("trip_date"), batch_id, _in_date_order)
+        _update_history(store, logged, batch_id)
 
     return inbox.start(_history_table(store).name, sightings, store, update, "update")
 
 
+def _in_date_order(log: DataFrame) -> DataFrame:
+    """Ordered so that a filter on a few days skips the rest of the log."""
+    return log.repartitionByRange("trip_date", "digest").sortWithinPartitions("trip_date")
+
+
 def _update_history(store: TableStore, sightings: DataFrame, batch_id: int) -> None:
     table = _history_table(store)
     trip = ["route", "digest", "trip_date", "passengers"]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.etl.requests import normalise_requests
 from tripmart.forecast.scoring import RequestScorer
+from tripmart.operators.buckets import BUCKET, in_buckets, touched_buckets
+from tripmart.operators.skew import fits_broadcast
 from tripmart.sources.scratch import scratch_scope, stage
 from tripmart.sources.store import TableStore
 from tripmart.streaming.arrivals import Inbox, first_arrivals
@@ -15,10 +19,20 @@ ANSWERS = "request_answers"
 
 
 def start_request_scoring(inbox: Inbox, store: TableStore, scorer: RequestScorer) -> StreamingQuery:
-    """Append one answer per request id, whenever its retries arrive and however late it is."""
+    """Append one answer per request id, whenever its retries arrive and however late it is.
+
+    Lookup tables are sized once. Those too large to broadcast are laid out in buckets, and a batch reads
+    only the buckets of the names that it asks about.
+    """
+    prepared = scorer.with_tables(lambda table, key: table if fits_broadcast(table) else stage(in_buckets(table, key)))
 
-    def answer(requests: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            store.append(ANSWERS, scorer.score(stage(normalise_requests(requests))), version=batch_id)
+            requests = stage(normalise_requests(batch))
+            wanted = cache(lambda: touched_buckets(requests, "route", "service_type", "depot"))
+            narrowed = prepared.with_tables(
+                lambda table, _: table.where(wanted()).drop(BUCKET) if BUCKET in table.columns else table
+            )
+            store.append_batch(ANSWERS, narrowed.score(requests), batch_id)
 
     return inbox.start(ANSWERS, first_arrivals(inbox.read(store.spark), "request_id"), store, answer)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.etl.bus import clean_bus
-from tripmart.features.columns import CODE_FEATURES, FEATURES
+from tripmart.features.columns import CODE_FEATURES
 from tripmart.features.demand import TIMELINE_INPUTS, build_demand_features
-from tripmart.features.matrix import CODES, DemandStatistics, TrainingMatrix, fill_history
+from tripmart.features.matrix import Codes, DemandStatistics, TrainingMatrix, fill_history, summarise_matrix
+from tripmart.features.serving import store_demand_means, store_route_history
 from tripmart.features.timeline import Timeline, build_timeline
 from tripmart.features.unified import UNIFIED_TRIPS
 from tripmart.forecast.metrics import measure_models
@@ -30,8 +33,8 @@ ARRIVED_TRIPS = "retraining_bus_trips"
 DECISIONS = "retraining_decisions"
 
 _DECISION_SCHEMA = (
-    "batch_id bigint, arrived_rows bigint, unlearned_rows bigint, trips bigint, candidate_name string, "
-    "candidate_mae double, incumbent_name string, incumbent_mae double, promoted boolean"
+    "batch_id bigint, arrived_rows bigint, unlearned_rows bigint, trips bigint, compared_trips bigint, "
+    "candidate_name string, candidate_mae double, incumbent_name string, incumbent_mae double, promoted boolean"
 )
 
 
@@ -42,6 +45,7 @@ class Decision(NamedTuple):
     arrived_rows: int
     unlearned_rows: int
     trips: int | None = None
+    compared_trips: int | None = None
     candidate_name: str | None = None
     candidate_mae: float | None = None
     incumbent_name: str | None = None
@@ -51,77 +55,104 @@ class Decision(NamedTuple):
 
 @dataclass(frozen=True)
 class Retraining:
-    """Fit a candidate on all trips so far, and promote it only if it beats the best model.
+    """Fit a candidate on the ``stored_trips`` and all that arrived, and promote it only if it beats the best model.
 
-    Both are measured on the same, current validation trips: errors from different periods aren't
-    comparable. Category codes are only ever extended, so the saved model reads them as it learned
-    them. A late trip changes the history of all trips after it, so features are rebuilt for every
-    candidate. Waiting until ``min_new_share`` of the arrived rows are new keeps the total cost of
-    that proportional to the data, however small the batches are.
+    Both are measured, each with its own category codes, on the trips of the days after the last that
+    either was fitted on. A late trip changes the history of all trips after it, so features are rebuilt for
+    every candidate. A caller may bound that cost by waiting until ``min_new_share`` of the arrived rows are
+    new; ``catch_up`` then learns the rest.
     """
 
     store: TableStore
     registry: ModelRegistry
+    stored_trips: DataFrame | None
     other_sources: Mapping[str, DataFrame]
     holidays: DataFrame
     train: Callable[[TrainingMatrix, str], DemandModel] = train_ridge
-    min_new_share: float = 0.1
+    min_new_share: float = 0.0
 
     def start(self, inbox: Inbox) -> StreamingQuery:
+        self._promote(self._last_decision())
         return inbox.start(DECISIONS, inbox.read(self.store.spark), self.store, self._on_batch)
 
+    def catch_up(self) -> None:
+        """Once the stream has stopped, refit if any arrived row is still unlearned."""
+        if (decision := self._last_decision()).unlearned_rows:
+            self._decide(decision, refit=True)
+
     def _on_batch(self, raw: DataFrame, batch_id: int) -> None:
-        """The decision is logged before it is acted on, so a replayed batch only has to act again."""
-        decision = self._last_decision()
-        if decision.batch_id != batch_id:
-            new_rows = self.store.append(ARRIVED_TRIPS, raw, version=batch_id).count()
-            decision = Decision(batch_id, decision.arrived_rows + new_rows, decision.unlearned_rows + new_rows)
-            if decision.unlearned_rows > self.min_new_share * decision.arrived_rows:
-                with scratch_scope():
-                    decision = self._challenge(decision)
+        last = self._last_decision()
+        if last.batch_id != batch_id:
+            new_rows = self.store.append_batch(ARRIVED_TRIPS, raw, batch_id).count()
+            pending = Decision(batch_id, last.arrived_rows + new_rows, last.unlearned_rows + new_rows)
+            self._decide(pending, refit=pending.unlearned_rows > self.min_new_share * pending.arrived_rows)
+
+    def _decide(self, pending: Decision, refit: bool) -> None:
+        """A decision is published with the history that its model serves from, and only then acted on."""
+        with scratch_scope(), self.store.together() as outcome:
+            decision = self._challenge(pending, outcome) if refit else pending
             logged = literal_table(self.store.spark, [decision], _DECISION_SCHEMA)
-            self.store.append(DECISIONS, logged, version=batch_id)
-        if decision.promoted:
+            outcome.append_batch(DECISIONS, logged, decision.batch_id)
+        self._promote(decision)
+
+    def _promote(self, decision: Decision) -> None:
+        """Safe to repeat after a stop: a winner replaces only the model that it has beaten."""
+        if decision.promoted and self.registry.best_name() == decision.incumbent_name:
             self.registry.promote(decision.candidate_name)
 
     def _last_decision(self) -> Decision:
-        if folders := self.store.folders(DECISIONS):
-            return Decision(*self.store.spark.read.schema(_DECISION_SCHEMA).parquet(folders[0]).first())
-        return Decision(batch_id=-1, arrived_rows=0, unlearned_rows=0)
-
-    def _challenge(self, pending: Decision) -> Decision:
-        bus = clean_bus(self.store.read(ARRIVED_TRIPS), UNIFIED_TRIPS.inputs("bus", TIMELINE_INPUTS)).table
+        if not self.store.exists(DECISIONS):
+            return Decision(batch_id=-1, arrived_rows=0, unlearned_rows=0)
+        newest = self.store.newest_folder(DECISIONS)
+        return Decision(*self.store.spark.read.schema(_DECISION_SCHEMA).parquet(newest).first())
+
+    def _challenge(self, pending: Decision, outcome: TableStore) -> Decision:
+        raw = self.store.read(ARRIVED_TRIPS)
+        raw = raw if self.stored_trips is None else raw.unionByName(self.stored_trips)
+        bus = clean_bus(raw, UNIFIED_TRIPS.inputs("bus", TIMELINE_INPUTS)).table
         timeline = build_timeline(UNIFIED_TRIPS.apply({"bus": bus, **self.other_sources}, TIMELINE_INPUTS))
         if not timeline.sizes.train:
             return pending
 
-        matrix = self._matrix(timeline)
-        candidate = self.train(matrix, f"candidate_{pending.batch_id}")
         incumbent = self.registry.load() if self.registry.exists() else None
-        measured = measure_models([candidate, incumbent] if incumbent else [candidate], matrix.split("val", "test"))
-        self.registry.save(candidate, measured[candidate.name])
-
-        error = measured[candidate.name]["val"]["mae"]
-        error_to_beat = measured[incumbent.name]["val"]["mae"] if incumbent else None
+        matrix = self._matrix(timeline, incumbent)
+        candidate = self.train(matrix, f"candidate_{pending.batch_id}")
+        self.registry.save(candidate, measure_models([candidate], matrix.split("val", "test"))[candidate.name])
+        last_seen = max(model.origin.last_day or "" for model in (candidate, incumbent) if model)
+        ours = _accuracy_after(last_seen, candidate, matrix)
+        theirs = _accuracy_after(last_seen, incumbent, matrix) if incumbent else {}
+        promoted = incumbent is None or bool(ours) and ours["mae"] < theirs["mae"]
+        if promoted:
+            concurrently(
+                self.store.spark,
+                lambda: store_route_history(outcome, matrix.rows),
+                lambda: store_demand_means(outcome, matrix.rows),
+            )
         return pending._replace(
             unlearned_rows=0,
             trips=timeline.sizes.total,
+            compared_trips=ours.get("trips", 0),
             candidate_name=candidate.name,
-            candidate_mae=error,
+            candidate_mae=ours.get("mae"),
             incumbent_name=incumbent.name if incumbent else None,
-            incumbent_mae=error_to_beat,
-            promoted=error_to_beat is None or error < error_to_beat,
+            incumbent_mae=theirs.get("mae"),
+            promoted=promoted,
         )
 
-    def _matrix(self, timeline: Timeline) -> TrainingMatrix:
-        def updated_codes() -> DataFrame:
-            columns = list(CODE_FEATURES)
-            if self.store.exists(CODES):
-                return self.store.replace(CODES, extend_codes(self.store.read(CODES), timeline.trips, columns))
-            return self.store.replace(CODES, build_codes(timeline.trips, columns))
+    def _matrix(self, timeline: Timeline, incumbent: DemandModel | None) -> TrainingMatrix:
+        def staged_codes() -> DataFrame:
+            if incumbent:
+                return stage(extend_codes(incumbent.origin.codes.table, timeline.trips, list(CODE_FEATURES)))
+            return stage(build_codes(timeline.trips, list(CODE_FEATURES)))
 
         codes, training = concurrently(
-            self.store.spark, updated_codes, lambda: DemandStatistics.of(timeline.split("train"))
+            self.store.spark, staged_codes, lambda: DemandStatistics.of(timeline.split("train"))
         )
-        features = build_demand_features(timeline, codes, self.holidays)
-        return TrainingMatrix(stage(fill_history(features, training, timeline.trips)), FEATURES, timeline.sizes)
+        rows = stage(fill_history(build_demand_features(timeline, codes, self.holidays), training, timeline.trips))
+        return TrainingMatrix.of(rows, summarise_matrix(rows), Codes(uuid.uuid4().hex, codes))
+
+
+def _accuracy_after(day: str, model: DemandModel, matrix: TrainingMatrix) -> dict:
+    """The model's figures on all trips after a day; none if there is no such trip."""
+    later = matrix.coded_with(model.origin.codes).rows.where(F.col("trip_date") > F.lit(day).cast("date"))
+    return measure_models([model], later.withColumn("split", F.lit("later")))[model.name].get("later", {})

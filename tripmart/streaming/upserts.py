@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.buckets import BUCKET, in_buckets, touched_buckets
 from tripmart.sources.store import TableStore
 
 
@@ -14,22 +15,18 @@ from tripmart.sources.store import TableStore
 class UpsertTable:
     """A batch writes only its changed rows, and readers take each key's newest one.
 
-    After ``compact_after`` such writes the table is rewritten whole, which bounds the work of
-    reading. A replayed batch supersedes its earlier attempt.
+    Older versions of a row drop out when batches are merged. A replayed batch supersedes its earlier
+    attempt. A table that batches also read is laid out in buckets of the key that it is ``looked_up_by``.
     """
 
     store: TableStore
     name: str
     keys: tuple[str, ...]
-    compact_after: int = 32
+    looked_up_by: str | None = None
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if len(self.store.folders(self.name, before=batch_id)) < self.compact_after:
-            self.store.append(self.name, stamped, version=batch_id)
-        else:
-            everything = self.store.read(self.name, before=batch_id).unionByName(stamped)
-            self.store.replace(self.name, self._newest(everything), version=batch_id)
+        stamped = self._laid_out(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self.store.append_batch(self.name, stamped, batch_id, lambda versions: self._laid_out(self._newest(versions)))
 
     def exists(self, before: int | None = None) -> bool:
         return self.store.exists(self.name, before)
@@ -38,8 +35,13 @@ class UpsertTable:
         """The current rows; optionally as they were ``before`` a batch, and only for the keys in ``matching``."""
         versions = self.store.read(self.name, before)
         if matching is not None:
+            if self.looked_up_by:
+                versions = versions.where(touched_buckets(matching, self.looked_up_by))
             versions = versions.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._newest(versions).drop("batch_id")
+        return self._newest(versions).drop("batch_id", BUCKET)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return in_buckets(rows, self.looked_up_by) if self.looked_up_by else rows
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in versions.columns if name not in self.keys])

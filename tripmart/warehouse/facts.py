@@ -11,7 +11,6 @@ from tripmart.etl.mapping import SourceMapping, copied, derived, fixed
 from tripmart.functions.calendar import date_key
 from tripmart.functions.numeric import recode
 from tripmart.functions.text import route_name
-from tripmart.operators.numbering import number_rows
 from tripmart.operators.skew import lookup
 from tripmart.warehouse.schema import DIMENSIONS, TABLES
 
@@ -21,8 +20,8 @@ FLIGHT_CLASS = "Economy"
 RAIL_MODE = {"mode_name": "Railway", "sub_type": "Train", "operator": "Rail Operator"}
 MODE_NAMES = {"Bus": "Bus", "Rail": RAIL_MODE["mode_name"], "Air": "Flight"}
 
-_SOURCE_NUMBERS = {"bus": 1, "railways": 2, "flights": 3}
-_IDS_PER_ROW = 4
+# Arbitrary bit patterns whose top three bits differ from each other's, also when inverted.
+_SOURCE_MASKS = {"bus": 0, "railways": 0x2545F4914F6CDD1D, "flights": 0x5851F42D4C957F2D}
 
 
 def fact_date_key(day: Column | str) -> Column:
@@ -89,12 +88,11 @@ LOCATION_TYPES = {"bus": "Depot", "railways": "Station", "flights": "Airport"}
 def with_trip_id(trips: DataFrame, output: str) -> DataFrame:
     """Add an id that is unique over ``source_dataset`` and ``row_id``, and the same on every load.
 
-    Packing the two into one number needs no shuffle. Row ids too large for that are ranked instead.
+    It is the row id with its source's bits flipped, which needs neither a scan nor a shuffle. Ids of one
+    source never collide. Those of two sources can't while row ids lie within ±2^61, and beyond that only
+    if two differ in exactly those bits, which the integrity checks would report.
     """
-    lowest, highest = trips.agg(F.min("row_id"), F.max("row_id")).first()
-    if lowest is not None and max(-lowest, highest) >= 2**63 // _IDS_PER_ROW:
-        return number_rows(trips, ["source_dataset", "row_id"], output).rows
-    return trips.withColumn(output, F.col("row_id") * _IDS_PER_ROW + recode(F.col("source_dataset"), _SOURCE_NUMBERS))
+    return trips.withColumn(output, F.col("row_id").bitwiseXOR(recode(F.col("source_dataset"), _SOURCE_MASKS)))
 
 
 def with_dimension_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
