@@ -13,10 +13,11 @@ from tripmart.features.recent import LONG_WINDOW, recent_statistics
 from tripmart.features.timeline import Timeline
 from tripmart.functions.calendar import calendar_fields
 from tripmart.functions.modes import mode_code
-from tripmart.operators.codes import build_codes, with_codes
+from tripmart.operators.codes import build_codes, codes_of, with_codes
 from tripmart.operators.history import previous_columns, with_history, with_slices
-from tripmart.operators.skew import find_hot_keys
+from tripmart.operators.skew import find_hot_keys, lookup
 from tripmart.session import concurrently
+from tripmart.sources.scratch import stage
 
 UNKNOWN_FARE = 5000.0
 TRIP_COLUMNS = (*TRIP_KEY, "trip_date", "route", "mode_type", "split", TARGET)
@@ -25,6 +26,7 @@ BOOKKEEPING = ("trip_no", "operator")
 # The columns of unified trips that the features are made from.
 TIMELINE_INPUTS = (*TRIP_KEY, "trip_date", *CODE_FEATURES, TARGET, "capacity", "distance_km", "fare_per_passenger")
 
+_FEATURE_TABLE = (*TRIP_COLUMNS, *FEATURES, *BOOKKEEPING)
 _BUS_CODES = {"route": "route_encoded", "bus_type": "bus_type_encoded", "depot": "depot_encoded"}
 BUS_FEATURE_INPUTS = (*_BUS_CODES, "trip_date", TARGET)
 
@@ -49,9 +51,9 @@ def _with_demand_history(
     return by_route.withColumns(recent_statistics(previous_columns(LONG_WINDOW)) | calendar_fields("trip_date"))
 
 
-def build_demand_features(timeline: Timeline, codes: DataFrame, holidays: DataFrame) -> DataFrame:
-    """``TRIP_COLUMNS``, ``FEATURES`` and ``BOOKKEEPING`` for all trips. History without enough trips is null."""
-    trips = with_holidays(with_codes(timeline.trips, codes, CODE_FEATURES), "trip_date", holidays)
+def _features_except_route_code(timeline: Timeline, codes: DataFrame, holidays: DataFrame) -> DataFrame:
+    other_codes = {column: feature for column, feature in CODE_FEATURES.items() if column != "route"}
+    trips = with_holidays(with_codes(timeline.trips, codes, other_codes), "trip_date", holidays)
     featured = _with_demand_history(
         trips, timeline.trips, timeline.sizes.total, ["transport_mode"], "mode_type", "modetype"
     )
@@ -60,7 +62,29 @@ def build_demand_features(timeline: Timeline, codes: DataFrame, holidays: DataFr
             "fare_per_passenger": F.coalesce("fare_per_passenger", F.lit(UNKNOWN_FARE)),
             "transport_mode_encoded": mode_code(F.col("transport_mode")),
         }
-    ).select(*TRIP_COLUMNS, *FEATURES, *BOOKKEEPING)
+    ).select(*[name for name in _FEATURE_TABLE if name != CODE_FEATURES["route"]])
+
+
+def build_demand_features(timeline: Timeline, codes: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``TRIP_COLUMNS``, ``FEATURES`` and ``BOOKKEEPING`` for all trips. History without enough trips is null."""
+    featured = _features_except_route_code(timeline, codes, holidays)
+    route_codes = codes_of(codes, "route", CODE_FEATURES["route"])
+    return lookup(featured, route_codes, ["route"], key_source=timeline.trips).select(*_FEATURE_TABLE)
+
+
+def build_features_and_medians(
+    timeline: Timeline, codes: DataFrame, holidays: DataFrame, route_medians: DataFrame
+) -> DataFrame:
+    """The same with each trip's ``route_median``, which shares one lookup with the route's code."""
+    by_mode = F.map_from_entries(F.collect_list(F.struct("transport_mode", "route_median"))).alias("medians")
+    medians = route_medians.groupBy("route").agg(by_mode)
+    featured, routes = concurrently(
+        codes.sparkSession,
+        lambda: _features_except_route_code(timeline, codes, holidays),
+        lambda: stage(codes_of(codes, "route", CODE_FEATURES["route"]).join(medians, "route", "left")),
+    )
+    median = F.try_element_at("medians", "transport_mode").alias("route_median")
+    return lookup(featured, routes, ["route"], key_source=timeline.trips).select(*_FEATURE_TABLE, median)
 
 
 def _in_trip_order(bus: DataFrame) -> tuple[DataFrame, int]:

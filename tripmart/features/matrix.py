@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.features.columns import CODE_FEATURES, FEATURES, HISTORY_FEATURES, ROUTE_KEY, TARGET
-from tripmart.features.timeline import SplitSizes
+from tripmart.features.demand import build_features_and_medians
+from tripmart.features.timeline import SplitSizes, Timeline
 from tripmart.operators.codes import with_codes
 from tripmart.operators.quantiles import Distributions, group_medians
-from tripmart.operators.skew import lookup
 from tripmart.session import concurrently
 from tripmart.sources.scratch import stage
 from tripmart.sources.store import TableStore
@@ -89,17 +89,19 @@ class TrainingMatrix:
         return replace(self, rows=codes.applied_to(self.rows), codes=codes)
 
 
-def fill_history(features: DataFrame, training: DemandStatistics, trips: DataFrame) -> DataFrame:
-    """Fill missing history from statistics of the training trips, so later splits leak nothing.
+def filled_features(timeline: Timeline, codes: Codes, holidays: DataFrame, training: DemandStatistics) -> DataFrame:
+    """All features, with missing history filled from statistics of the training trips, so later splits leak nothing.
 
     ``filled_cells`` counts a row's filled values, and bit i of ``filled_mask`` says that the i-th
-    history feature was one. ``trips`` is the timeline that ``features`` came from.
+    history feature was one.
     """
+    features = build_features_and_medians(timeline, codes.table, holidays, training.route_medians)
+    names = features.drop("route_median").columns
     typical = f"coalesce(route_median, {training.median!r}d)"
     fills = dict.fromkeys(HISTORY_FEATURES, typical) | {"rolling_std_7": f"{training.deviation!r}d"}
     mask = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(HISTORY_FEATURES))
-    return lookup(features, training.route_medians, ROUTE_KEY, key_source=trips).selectExpr(
-        *[f"coalesce({name}, {fills[name]}) AS {name}" if name in fills else name for name in features.columns],
+    return features.selectExpr(
+        *[f"coalesce({name}, {fills[name]}) AS {name}" if name in fills else name for name in names],
         f"bit_count({mask}) AS filled_cells",
         f"{mask} AS filled_mask",
     )

@@ -35,7 +35,7 @@ class FitTask(NamedTuple, Generic[Settings]):
 class FittedRows(NamedTuple):
     """What is known of all the rows that a task fits on.
 
-    ``edges`` holds the largest value of each feature's each bin. ``grid`` is a power of two in whose
+    ``edges`` holds the upper limit of each feature's each bin. ``grid`` is a power of two in whose
     multiples targets and residuals add up exactly, so that no sum depends on how the rows are sharded.
     """
 
@@ -111,23 +111,29 @@ class BinnedRows:
 
 
 def _describe(fitted: DataFrame, features: Sequence[str], target: str) -> dict[int, FittedRows]:
-    """Bins about equally full, from counts of all rows. Decimal sums don't depend on the order of their terms."""
+    """Bins about equally full, from counts of all rows. Decimal sums don't depend on the order of their terms.
+
+    An edge lies midway between two bins, so that a feature which drifts a little later on stays on its side.
+    """
     values = fitted.select("_end", F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
     band = F.signum("value"), F.floor(_BAND_RESOLUTION * F.log(F.abs("value")))
     of_feature = Window.partitionBy("_end", "feature")
     rows_to_middle = F.sum("size").over(of_feature.orderBy("top")) - F.col("size") / 2
+    extent = F.min("bottom").alias("bottom"), F.max("top").alias("top")
+    next_bottom = F.coalesce(F.lead("bottom").over(of_feature.orderBy("top")), "top")
     found = (
         values.groupBy("_end", "feature", *band)
-        .agg(F.count("*").alias("size"), F.max("value").alias("top"))
+        .agg(F.count("*").alias("size"), F.min("value").alias("bottom"), F.max("value").alias("top"))
         .withColumn("bin", F.floor(BINS * rows_to_middle / F.sum("size").over(of_feature)))
         .groupBy("_end", "feature", "bin")
-        .agg(F.max("top").alias("top"))
+        .agg(*extent)
+        .withColumn("edge", (F.col("top") + next_bottom) / 2)
         .groupBy("_end", "feature")
-        .agg(F.sort_array(F.collect_list("top")))
+        .agg(F.sort_array(F.collect_list("edge")))
     )
     edges: dict[int, list[np.ndarray]] = {}
-    for end, _, tops in sorted(found.collect()):
-        edges.setdefault(end, []).append(np.pad(tops, (0, BINS - len(tops)), "edge"))
+    for end, _, limits in sorted(found.collect()):
+        edges.setdefault(end, []).append(np.pad(limits, (0, BINS - len(limits)), "edge"))
 
     exact = F.col(target).cast("decimal(18, 6)")
     return {

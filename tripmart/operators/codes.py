@@ -39,10 +39,14 @@ def extend_codes(codes: DataFrame, rows: DataFrame, columns: Sequence[str]) -> D
     return codes.unionByName(_coded(unseen, next_codes))
 
 
+def codes_of(codes: DataFrame, column: str, output: str) -> DataFrame:
+    """One column's dictionary, with its names under ``column`` and their codes under ``output``."""
+    return codes.where(F.col("column_name") == column).selectExpr(f"category AS {column}", f"code AS {output}")
+
+
 def with_codes(rows: DataFrame, codes: DataFrame, outputs: Mapping[str, str], unknown: int = -1) -> DataFrame:
     """For each ``column: output`` pair, add the column's code; null and unseen values get ``unknown``."""
     encoded = rows
     for column, output in outputs.items():
-        entries = codes.where(F.col("column_name") == column).selectExpr(f"category AS {column}", f"code AS {output}")
-        encoded = lookup(encoded, entries, [column], key_source=rows)
+        encoded = lookup(encoded, codes_of(codes, column, output), [column], key_source=rows)
     return encoded.fillna(unknown, list(outputs.values()))

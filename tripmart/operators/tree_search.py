@@ -90,7 +90,8 @@ class GrowingTree:
         feature, threshold = divmod(cell, BINS)
         left, right = len(self._nodes), len(self._nodes) + 1
         (left_sum, whole_sum), (left_rows, whole_rows) = histogram[:, feature, [threshold, -1]].tolist()
-        self._nodes[node] = (self._features[feature], threshold, left, right)
+        next_filled = int(np.searchsorted(histogram[1, feature], left_rows, side="right"))
+        self._nodes[node] = (self._features[feature], (threshold + next_filled) // 2, left, right)
         self._nodes += [(LEAF, 0, LEAF, LEAF)] * 2
         self._depths += [self._depths[node] + 1] * 2
         self._totals += [(left_sum, left_rows), (whole_sum - left_sum, whole_rows - left_rows)]

@@ -18,14 +18,14 @@ from tripmart.etl.mapping import NoSourcesError, SourceMapping
 from tripmart.etl.rail import clean_rail
 from tripmart.features import serving
 from tripmart.features.columns import CODE_FEATURES, TARGET, TRIP_KEY
-from tripmart.features.demand import TIMELINE_INPUTS, build_demand_features
+from tripmart.features.demand import TIMELINE_INPUTS
 from tripmart.features.matrix import (
     CODES,
     MATRIX_SUMMARY,
     Codes,
     DemandStatistics,
     TrainingMatrix,
-    fill_history,
+    filled_features,
     load_matrix,
     store_matrix,
 )
@@ -191,10 +191,9 @@ class Workspace:
 
         self.share_cleaning(*TIMELINE_INPUTS)
         training, codes, holidays = concurrently(
-            self.spark, training_statistics, self.write_codes, partial(self.raw, "holidays")
+            self.spark, training_statistics, self.codes, partial(self.raw, "holidays")
         )
-        timeline = self.timeline(*TIMELINE_INPUTS)
-        filled = fill_history(build_demand_features(timeline, codes.table, holidays), training, timeline.trips)
+        filled = filled_features(self.timeline(*TIMELINE_INPUTS), codes, holidays, training)
         self._matrix = store_matrix(self._also_from(codes=codes.version), filled, codes)
         log.info("training matrix: %s", self.store.read_document(MATRIX_SUMMARY))
         return self._matrix

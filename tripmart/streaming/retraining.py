@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.etl.bus import clean_bus
 from tripmart.features.columns import CODE_FEATURES
-from tripmart.features.demand import TIMELINE_INPUTS, build_demand_features
-from tripmart.features.matrix import Codes, DemandStatistics, TrainingMatrix, fill_history, summarise_matrix
+from tripmart.features.demand import TIMELINE_INPUTS
+from tripmart.features.matrix import Codes, DemandStatistics, TrainingMatrix, filled_features, summarise_matrix
 from tripmart.features.serving import store_demand_means, store_route_history
 from tripmart.features.timeline import Timeline, build_timeline
 from tripmart.features.unified import UNIFIED_TRIPS
@@ -145,11 +145,12 @@ class Retraining:
                 return stage(extend_codes(incumbent.origin.codes.table, timeline.trips, list(CODE_FEATURES)))
             return stage(build_codes(timeline.trips, list(CODE_FEATURES)))
 
-        codes, training = concurrently(
+        dictionaries, training = concurrently(
             self.store.spark, staged_codes, lambda: DemandStatistics.of(timeline.split("train"))
         )
-        rows = stage(fill_history(build_demand_features(timeline, codes, self.holidays), training, timeline.trips))
-        return TrainingMatrix.of(rows, summarise_matrix(rows), Codes(uuid.uuid4().hex, codes))
+        codes = Codes(uuid.uuid4().hex, dictionaries)
+        rows = stage(filled_features(timeline, codes, self.holidays, training))
+        return TrainingMatrix.of(rows, summarise_matrix(rows), codes)
 
 
 def _accuracy_after(day: str, model: DemandModel, matrix: TrainingMatrix) -> dict:
