@@ -48,7 +48,8 @@ def unigram_model(path: Path, byte_fallback: bool = True) -> str:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_segments_give_the_ids_of_whole_texts(name):
+def test_segments_give_the_ids_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.segments._REMEMBERED_SEGMENTS", 2000)
     texts, library = scrambled_texts(), Tokenizer.from_file(tokenizer_file(name))
     memory = SegmentMemory(LibraryTokenizer(library.to_str()))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]

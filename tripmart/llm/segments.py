@@ -64,8 +64,10 @@ class SegmentMemory:
     def _packed_ids(self, segments: np.ndarray) -> pa.Array:
         packed = list(map(self._known.get, segments))
         new = [at for at, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > _REMEMBERED_SEGMENTS:
-            self._known.clear()
+        if len(self._known) > _REMEMBERED_SEGMENTS:
+            # What a corpus shows first is mostly what it shows most often, so the latest entries make room.
+            while len(self._known) > 3 * _REMEMBERED_SEGMENTS // 4:
+                self._known.popitem()
         for at, ids in zip(new, self.tokenizer.encode_segments([segment.decode() for segment in segments[new]])):
             packed[at] = ids
             if len(segments[at]) <= _LONGEST_REMEMBERED:

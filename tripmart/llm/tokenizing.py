@@ -31,7 +31,7 @@ _KNOWN_SPLITTINGS = [
 # Every white space or control character of Unicode starts with one of these bytes in UTF-8.
 _MAY_START_WHITESPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _ENDS_A_WORD = ".,;:!?\n"
-_SEGMENTS_PER_CALL = 4096
+_SEGMENTS_PER_CALL = 64
 
 
 class LibraryTokenizer:
