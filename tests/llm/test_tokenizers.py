@@ -5,16 +5,19 @@ from __future__ import annotations
 import json
 import random
 import struct
+import unicodedata
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, documents, odd_documents, prose, with_clashing_columns
-from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, read_piece_model
+from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, read_piece_model
+from tripmart.llm.piece_normaliser import Normaliser
 from tripmart.llm.piece_transducer import PieceTransducer, decode_documents, encode_documents
 from tripmart.llm.segments import SegmentMemory, tokenizer_file
 from tripmart.llm.tokenizing import LibraryTokenizer
@@ -31,19 +34,40 @@ def scrambled_texts(count: int = 3000) -> list[str]:
     return ["".join(rng.choices(_FRAGMENTS, k=rng.randint(0, 25))) for _ in range(count)] + [prose(5, 2000)]
 
 
-def unigram_model(path: Path, byte_fallback: bool = True) -> str:
-    """A small unigram model with made-up scores, written field by field."""
+def field(number: int, payload: bytes | int) -> bytes:
+    """One field of a protocol buffer."""
 
-    def field(number: int, payload: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(payload)]) + payload
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + varint(value >> 7)
 
+    if isinstance(payload, int):
+        return varint(number << 3) + varint(payload)
+    return varint(number << 3 | 2) + varint(len(payload)) + payload
+
+
+def small_model(
+    folder: Path,
+    merges: bool = False,
+    byte_fallback: bool = True,
+    rules: str = "identity",
+    squeeze_spaces: bool = True,
+    extra_pieces: Sequence[tuple[str, float, int]] = (),
+) -> str:
+    """A model with made-up pieces and scores, written field by field, under one of the library's character maps."""
     rng = random.Random(6)
     texts = sorted({"".join(rng.choices("▁aeinrst", k=rng.randint(1, 4))) for _ in range(400)} | set("▁aeinrst"))
-    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *[(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]]
-    pieces += [(text, -rng.randint(512, 4096) / 256, NORMAL) for text in texts]
+    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL)]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256) if byte_fallback]
+    pieces += [*[(text, -rng.randint(512, 4096) / 256, NORMAL) for text in texts], *extra_pieces]
     entries = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces]
-    trainer = field(2, bytes([0x18, 1, 0x98, 0x02, byte_fallback]))
-    path.write_bytes(b"".join(field(1, entry) for entry in entries) + trainer + field(3, field(1, b"identity")))
+    trainer = field(3, 2 if merges else 1) + field(35, byte_fallback)
+    path = folder / "small.model"
+    path.write_bytes(
+        b"".join(field(1, entry) for entry in entries)
+        + SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+        + field(2, trainer)
+        + field(3, field(3, True) + field(4, squeeze_spaces) + field(5, True))
+    )
     return str(path)
 
 
@@ -67,19 +91,51 @@ def test_an_unfamiliar_way_of_splitting_is_left_to_the_library():
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 def test_shortest_paths_are_the_library_s_encodings(tmp_path, kind):
-    path = tokenizer_file("piece_bpe_32k.model") if kind == "bpe" else unigram_model(tmp_path / "unigram.model")
+    path = tokenizer_file("piece_bpe_32k.model") if kind == "bpe" else small_model(tmp_path)
     library, transducer = SentencePieceProcessor(model_file=path), PieceTransducer(read_piece_model(path))
     rng = random.Random(8)
     texts = scrambled_texts() + library.decode([rng.choices(range(259, len(library)), k=4) for _ in range(3000)])
-    ids = SegmentMemory(transducer).encode(transducer.normalise(pa.array(texts)))
+    ids = transducer.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts, num_threads=1)
     plain = pa.array(["▁" not in text for text in texts])
     assert transducer.decode(ids.filter(plain)).to_pylist() == list(map(library.decode, ids.filter(plain).to_pylist()))
 
 
-def test_a_model_without_byte_fallback_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="no byte fallback"):
-        read_piece_model(unigram_model(tmp_path / "unigram.model", byte_fallback=False))
+@pytest.mark.parametrize("squeeze_spaces", [True, False])
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_character_maps_rewrite_every_character_as_the_library_does(tmp_path, rules, squeeze_spaces):
+    path = small_model(tmp_path, rules=rules, squeeze_spaces=squeeze_spaces)
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    texts = [characters[first : first + 7] for first in range(0, len(characters), 7)]
+    texts += [unicodedata.normalize("NFD", characters), *scrambled_texts(), "e", "\u0301", "", "\x01"]
+    found = Normaliser(read_piece_model(path)).rewrite(pa.array(texts))
+    assert found.to_pylist() == SentencePieceProcessor(model_file=path).normalize(texts)
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("merges", [True, False])
+def test_mapped_characters_user_pieces_and_unknown_ids_match_the_library(tmp_path, merges, byte_fallback):
+    user_pieces = [(text, 0, USER_DEFINED) for text in ["<|endoftext|>", "<|", "ﬁn", "tion", "\n"]]
+    path = small_model(tmp_path, merges, byte_fallback, "nmt_nfkc", extra_pieces=user_pieces)
+    library, transducer = SentencePieceProcessor(model_file=path), PieceTransducer(read_piece_model(path))
+    texts = [*scrambled_texts(), "ﬁne ﬁr ｔｉｏｎ", "東京", "東京", ""]
+    ids = transducer.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts, num_threads=1)
+    plain = ids.filter(pa.array(["▁" not in text for text in texts]))
+    assert transducer.decode(plain).to_pylist() == list(map(library.decode, plain.to_pylist()))
+    assert transducer.encode(pa.array(["", ""])).to_pylist() == [[], []]
+
+
+def test_odd_documents_under_a_character_map(spark, tmp_path):
+    path, rows = small_model(tmp_path, byte_fallback=False, rules="nmt_nfkc"), odd_documents()
+    library = SentencePieceProcessor(model_file=path)
+    found = Counter((row.doc_id, tuple(row.ids)) for row in encode_documents(documents(spark, rows), path).collect())
+    assert found == Counter((doc_id, tuple(library.encode(text or ""))) for doc_id, text in rows)
+
+
+def test_a_model_with_unused_pieces_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="unused pieces"):
+        read_piece_model(small_model(tmp_path, extra_pieces=[("xyz", 0, UNUSED)]))
 
 
 def test_odd_documents_make_the_round_trip(spark):

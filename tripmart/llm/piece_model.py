@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from io import BytesIO
@@ -10,7 +11,7 @@ from typing import NamedTuple
 
 # Numbers of the public file format, a protocol buffer: the kinds of piece and of model, then the fields
 # of the model, of a piece, of the training settings and of the normaliser.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
@@ -32,6 +33,13 @@ class PieceModel(NamedTuple):
     merges: bool
     dummy_prefix: bool
     squeeze_spaces: bool
+    byte_fallback: bool
+    character_map: bytes
+
+    def verbatim_pattern(self) -> re.Pattern[str] | None:
+        """Captures the longest user-defined piece, if the model has any. Those are never normalised or merged."""
+        texts = sorted((piece.text for piece in self.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, texts))})") if texts else None
 
 
 def _varint(stream: BytesIO) -> int:
@@ -52,19 +60,28 @@ def _piece(message: bytes) -> Piece:
 
 
 def read_piece_model(path: str) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback. Other models are refused rather than encoded wrongly."""
+    """Read a unigram or BPE model that marks the starts of words. Others are refused rather than encoded wrongly."""
     fields = list(_fields(Path(path).read_bytes()))
     pieces = [_piece(message) for number, message in fields if number == _PIECE]
-    trainer, normaliser = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+    # A message may be given in several parts, of which the later ones override the earlier.
+    trainer, normaliser = (
+        dict(_fields(b"".join(message for number, message in fields if number == part)))
+        for part in (_TRAINER, _NORMALISER)
+    )
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     unsupported = {
         "a type other than unigram or BPE": model_type not in (_UNIGRAM, _BPE),
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "a character map": normaliser.get(_CHARACTER_MAP),
         "unescaped or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
-        "user-defined or unused pieces": {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE},
+        "unused pieces": any(piece.kind == UNUSED for piece in pieces),
+        "pieces with a run of unescaped spaces": any("  " in piece.text for piece in pieces),
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"{path} has {' and '.join(reasons)}")
-    flags = (bool(normaliser.get(flag, True)) for flag in (_DUMMY_PREFIX, _SQUEEZE_SPACES))
-    return PieceModel(pieces, model_type == _BPE, *flags)
+    return PieceModel(
+        pieces,
+        merges=model_type == _BPE,
+        dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
+        squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+        byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
+    )

@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
 The model is compiled into a cascade: a deterministic normaliser; a lexicon, the trie of all pieces,
-whose accepting states emit a piece and return to the root; and byte-fallback arcs for characters
-without a piece. Composing the cascade with a text gives a lattice whose states are text positions,
-and its shortest path in the tropical semiring (min, +) is the encoding.
+whose accepting states emit a piece and return to the root; and fallback arcs for characters
+without a piece, which emit their bytes or else the unknown id. Composing the cascade with a text gives
+a lattice whose states are text positions, and its shortest path in the tropical semiring (min, +) is
+the encoding.
 
 A unigram model weighs a piece by its negative log probability. The scores of a BPE model are no path
 weights. There the weights sit between pieces: a sequence is what BPE gives exactly if BPE keeps each
@@ -25,13 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.documents import id_and_text
-from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, Piece, PieceModel, read_piece_model
+from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, Piece, PieceModel, read_piece_model
+from tripmart.llm.piece_normaliser import SPACE, Normaliser
 from tripmart.llm.segments import PerWorker, SegmentMemory
-from tripmart.llm.words import small_batches, text_bytes
+from tripmart.llm.words import bounds_of, small_batches, text_bytes
 
-# How SentencePiece writes a space and an unknown id, and what a character without a piece costs
-# beyond the least likely piece.
-_SPACE, _UNKNOWN_TEXT, _FALLBACK_PENALTY = "▁", " ⁇ ", 10.0
+# How SentencePiece writes an unknown id, what a character without a piece costs beyond the least likely
+# piece, and what a user-defined piece of a unigram model gains for each byte after its first.
+_UNKNOWN_TEXT, _FALLBACK_PENALTY, _USER_DEFINED_BONUS = " ⁇ ", 10.0, 0.1
 _NO_PIECE = -1
 _REMEMBERED_PAIRS = 1 << 18
 
@@ -39,7 +41,11 @@ _REMEMBERED_PAIRS = 1 << 18
 def _spelling(piece: Piece) -> bytes:
     if piece.kind == BYTE:
         return bytes([int(piece.text.strip("<>"), 16)])
-    return {NORMAL: piece.text, CONTROL: ""}.get(piece.kind, _UNKNOWN_TEXT).encode()
+    return {NORMAL: piece.text, USER_DEFINED: piece.text, CONTROL: ""}.get(piece.kind, _UNKNOWN_TEXT).encode()
+
+
+def _unigram_weight(piece: Piece) -> float:
+    return -piece.score if piece.kind == NORMAL else -_USER_DEFINED_BONUS * (len(piece.text.encode()) - 1)
 
 
 class PieceTransducer:
@@ -47,8 +53,11 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        normal = {number: piece for number, piece in enumerate(model.pieces) if piece.kind == NORMAL}
-        self._scores = {piece.text: piece.score for piece in normal.values()}
+        self._normaliser = Normaliser(model)
+        self._unmerged = model.verbatim_pattern() if model.merges else None
+        self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
+        self._user_ids = {piece.text: at for at, piece in enumerate(model.pieces) if piece.kind == USER_DEFINED}
+        self._unknown_id = [piece.kind for piece in model.pieces].index(UNKNOWN)
         self._byte_ids = {_spelling(piece)[0]: at for at, piece in enumerate(model.pieces) if piece.kind == BYTE}
         self._spellings = pa.array([*map(_spelling, model.pieces), _UNKNOWN_TEXT.encode()], pa.large_binary())
         self._fallback_weight = _FALLBACK_PENALTY - (0 if model.merges else min(self._scores.values()))
@@ -56,10 +65,12 @@ class PieceTransducer:
         self._accepting: dict[int, tuple[int, float]] = {}
         self._never_joined = np.ones((256, 256), bool)
         self._never_joined[:, 0x80:0xC0] = False
-        for number, piece in normal.items():
-            self._accepting[self._add_path(piece.text)] = number, 1.0 if model.merges else -piece.score
+        for number, piece in enumerate(model.pieces):
+            if piece.kind in (NORMAL, USER_DEFINED):
+                self._accepting[self._add_path(piece.text)] = number, 1.0 if model.merges else _unigram_weight(piece)
         self._merge_steps = lru_cache(len(model.pieces))(self._merge_steps)
         self._pair_weight = lru_cache(_REMEMBERED_PAIRS)(self._pair_weight)
+        self._memory = SegmentMemory(self)
 
     def _add_path(self, text: str) -> int:
         state = 0
@@ -118,26 +129,38 @@ class PieceTransducer:
         backwards, position = array("i"), size
         while position:
             position, piece = arrival[position]
-            if piece == _NO_PIECE:
+            if piece != _NO_PIECE:
+                backwards.append(piece)
+            elif self._model.byte_fallback:
                 backwards.extend(self._byte_ids[byte] for byte in reversed(text[position].encode()))
             else:
-                backwards.append(piece)
+                backwards.append(self._unknown_id)
         return backwards[::-1].tobytes()
 
-    def normalise(self, texts: pa.Array) -> pa.Array:
-        """The normaliser has one path per text, so composing with it is a rewrite of the whole batch."""
-        if self._model.squeeze_spaces:
-            texts = pc.replace_substring_regex(pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), " " + _SPACE), "  +", " ")
-        if self._model.dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return pc.replace_substring(texts, " ", _SPACE)
+    def _path_through_user_pieces(self, text: str) -> bytes:
+        """BPE takes user-defined pieces before any merge, so only the stretches between them have a choice."""
+        return b"".join(
+            array("i", [self._user_ids[part]]).tobytes() if part in self._user_ids else self._shortest_path(part)
+            for part in self._unmerged.split(text)
+        )
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Every path returns to the root between two characters that no piece holds side by side."""
         return self._never_joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def encode_segments(self, segments: list[str]) -> list[bytes]:
-        return list(map(self._shortest_path, segments))
+        return list(map(self._path_through_user_pieces if self._unmerged else self._shortest_path, segments))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Run the whole cascade. Without byte fallback, a run of characters that have no piece is one unknown id."""
+        encoded = self._memory.encode(self._normaliser.rewrite(texts))
+        if self._model.byte_fallback:
+            return encoded
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        after_unknown = np.concatenate([[False], ids == self._unknown_id])
+        after_unknown[bounds] = False
+        kept = (ids != self._unknown_id) | ~after_unknown[:-1]
+        return pa.ListArray.from_arrays(bounds_of(kept)[bounds], ids[kept])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Run the cascade backwards, where it is deterministic."""
@@ -145,31 +168,30 @@ class PieceTransducer:
         flat = ids.flatten().fill_null(unknown).to_numpy()
         data, piece_bounds = text_bytes(self._spellings.take(np.where((flat >= 0) & (flat < unknown), flat, unknown)))
         bounds = piece_bounds[np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])]
-        prefix = _SPACE if self._model.dummy_prefix else ""
+        prefix = SPACE if self._model.dummy_prefix else ""
         spelled = (data[first:end].tobytes().decode(errors="replace") for first, end in pairwise(bounds))
-        return pa.array([text.removeprefix(prefix).replace(_SPACE, " ") for text in spelled], pa.string())
+        return pa.array([text.removeprefix(prefix).replace(SPACE, " ") for text in spelled], pa.string())
 
 
-def _compiled(spark: SparkSession, model_path: str) -> PerWorker[SegmentMemory]:
+def _compiled(spark: SparkSession, model_path: str) -> PerWorker[PieceTransducer]:
     model = read_piece_model(model_path)
-    return PerWorker(spark, lambda: SegmentMemory(PieceTransducer(model)))
+    return PerWorker(spark, lambda: PieceTransducer(model))
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """For every row ``doc_id``, its piece ``ids``, and whether decoding them gives the text back: ``round_trip``.
 
-    A null or empty text has no ids and counts as restored. A text that the normaliser shortens, or that
-    holds the space marker U+2581 itself, doesn't. Of equally short paths, the one with the longer last
-    piece wins. Rows are independent, so null ids and repeated rows pass like any other. Other columns
-    are ignored, and an empty table gives no rows.
+    A null or empty text has no ids and counts as restored. A text that the normaliser changes, that gets
+    an unknown id, or that holds the space marker U+2581 itself, doesn't. Of equally short paths, the one
+    with the longer last piece wins. Rows are independent, so null ids and repeated rows pass like any
+    other. Other columns are ignored, and an empty table gives no rows.
     """
     compiled = _compiled(docs.sparkSession, model_path)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            memory = compiled.get()
-            ids = memory.encode(memory.tokenizer.normalise(batch["text"]))
-            round_trip = pc.equal(memory.tokenizer.decode(ids), batch["text"])
+            ids = compiled.get().encode(batch["text"])
+            round_trip = pc.equal(compiled.get().decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>, round_trip boolean")
@@ -185,7 +207,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": compiled.get().tokenizer.decode(batch["ids"])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": compiled.get().decode(batch["ids"])})
 
     typed = encoded.selectExpr("cast(doc_id AS long) AS doc_id", "cast(ids AS array<int>) AS ids")
     return typed.mapInArrow(decode, "doc_id long, text string")
