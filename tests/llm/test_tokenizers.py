@@ -8,8 +8,10 @@ import struct
 import unicodedata
 from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
@@ -26,6 +28,7 @@ from tripmart.llm.tokenizing import LibraryTokenizer
 _FRAGMENTS = [
     *"     \n\t\r.,;:!?'-=<|>aeinrstAZ019éßΣİ東🙂▁\x00\x1c\x85\xa0́  　\U000e0041",
     *["the", "ing", "'s", "'ll", "aaaa", "====", " " * 19, "tion", "<s>", "<|endoftext|>", "<0x41>"],
+    *["\n\n", "\r\n", "###", "_", "(", "×", "÷", "Ö", "ÿ", "Ж", "я", "\u0338", "<|EndOfText|>", "<|startoftext|>"],
 ]
 
 
@@ -81,6 +84,33 @@ def test_segments_give_the_ids_of_whole_texts(name, monkeypatch):
     assert memory.encode(pa.array(texts)[7:], end_id=9).to_pylist() == [[*ids, 9] for ids in expected[7:]]
 
 
+def test_words_are_cut_free_of_signs_and_line_breaks():
+    definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    data = "Café### süß.\n\nNext\nline  end\n\n<|endoftext|>".encode()
+    edges = np.flatnonzero(LibraryTokenizer(definition).safe_cuts(np.frombuffer(data, np.uint8))) + 1
+    segments = [data[first:end].decode() for first, end in pairwise([0, *edges, len(data)])]
+    assert segments == ["Café", "###", " süß", ".\n", "\n", "Next", "\n", "line ", " end", "\n\n<|endoftext|>"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_depend_neither_on_the_next_text_nor_on_what_shares_a_slot(name, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.segments._REMEMBERED_SEGMENTS", 1)
+    library = Tokenizer.from_file(tokenizer_file(name))
+    memory = SegmentMemory(LibraryTokenizer(library.to_str()))
+    texts = ["\x00" * 32, "end\n\n", "Next", "x" * 31, "x" * 32, "x" * 33, "x", "x\x00", "\U000e0041" * 7, "", " a"]
+    for batch in [texts, *([text] for text in texts for _ in range(2))]:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in batch]
+        assert memory.encode(pa.array(batch)).to_pylist() == expected
+
+
+def test_words_are_encoded_singly_if_no_token_marks_their_ends():
+    definition = json.loads(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    definition["model"]["end_of_word_suffix"] = None
+    library, text = Tokenizer.from_str(json.dumps(definition)), prose(7, 100)
+    found = SegmentMemory(LibraryTokenizer(library.to_str())).encode(pa.array([text]))
+    assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_an_unfamiliar_way_of_splitting_is_left_to_the_library():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -14,10 +14,9 @@ cases the ids equal those of the ``sentencepiece`` library.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import inf
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.llm.documents import id_and_text
 from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, Piece, PieceModel, read_piece_model
 from tripmart.llm.piece_normaliser import SPACE, Normaliser
-from tripmart.llm.segments import PerWorker, SegmentMemory
+from tripmart.llm.segments import PerWorker, SegmentMemory, id_lists
 from tripmart.llm.words import bounds_of, small_batches, text_bytes
 
 # How SentencePiece writes an unknown id, what a character without a piece costs beyond the least likely
@@ -111,7 +110,7 @@ class PieceTransducer:
                 return 0.0
             at_left, at_right = (at_left + 1, at_right) if left_score >= right_score else (at_left, at_right + 1)
 
-    def _shortest_path(self, text: str) -> bytes:
+    def _shortest_path(self, text: str) -> list[int]:
         """Compose lazily, relaxing the lattice's arcs in the order of their start."""
         arcs, accepting, pair_weight, size = self._arcs, self._accepting, self._pair_weight, len(text)
         distance, arrival = [0.0] + [inf] * size, [(0, _NO_PIECE)] * (size + 1)
@@ -126,7 +125,7 @@ class PieceTransducer:
                     piece, weight = accepting[state]
                     if (total := so_far + weight + pair_weight(previous, piece)) < distance[end]:
                         distance[end], arrival[end] = total, (start, piece)
-        backwards, position = array("i"), size
+        backwards, position = [], size
         while position:
             position, piece = arrival[position]
             if piece != _NO_PIECE:
@@ -135,21 +134,21 @@ class PieceTransducer:
                 backwards.extend(self._byte_ids[byte] for byte in reversed(text[position].encode()))
             else:
                 backwards.append(self._unknown_id)
-        return backwards[::-1].tobytes()
+        return backwards[::-1]
 
-    def _path_through_user_pieces(self, text: str) -> bytes:
+    def _path_through_user_pieces(self, text: str) -> list[int]:
         """BPE takes user-defined pieces before any merge, so only the stretches between them have a choice."""
-        return b"".join(
-            array("i", [self._user_ids[part]]).tobytes() if part in self._user_ids else self._shortest_path(part)
-            for part in self._unmerged.split(text)
-        )
+        parts = self._unmerged.split(text)
+        paths = ([self._user_ids[part]] if part in self._user_ids else self._shortest_path(part) for part in parts)
+        return list(chain.from_iterable(paths))
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Every path returns to the root between two characters that no piece holds side by side."""
         return self._never_joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
-    def encode_segments(self, segments: list[str]) -> list[bytes]:
-        return list(map(self._path_through_user_pieces if self._unmerged else self._shortest_path, segments))
+    def encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        path_of = self._path_through_user_pieces if self._unmerged else self._shortest_path
+        return id_lists(map(path_of, segments.to_pylist()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Run the whole cascade. Without byte fallback, a run of characters that have no piece is one unknown id."""

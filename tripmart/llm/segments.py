@@ -8,19 +8,23 @@ from __future__ import annotations
 
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import Generic, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from tripmart.llm.words import as_strings, text_bytes
+from tripmart.llm.words import as_strings, bounds_of, text_bytes
 
-# Together these hold a worker's memory of segments to some 150 MB.
-_REMEMBERED_SEGMENTS = 1_000_000
-_LONGEST_REMEMBERED = 32
+# Together these fix a worker's memory of segments at 100 MB. Longer segments are tokenized each time.
+_REMEMBERED_SEGMENTS, _KEY_BYTES, _MOST_IDS = 1 << 20, 32, 16
+_ID_BYTES = 4
+_NOT_UTF8 = 0xFF
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Value = TypeVar("Value")
 
@@ -48,43 +52,83 @@ class PerWorker(Generic[Value]):
 
 class SegmentTokenizer(Protocol):
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each gap between two bytes, whether cutting the text there leaves its ids unchanged."""
+        """For each gap between two bytes, whether cutting the text there leaves its ids unchanged.
 
-    def encode_segments(self, segments: list[str]) -> list[bytes]:
-        """Each segment's ids as packed 32-bit integers."""
+        The answer may depend on the character before the gap and on the two bytes after it.
+        """
+
+    def encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """Each segment's ids."""
+
+
+def id_lists(ids: Iterable[list[int]]) -> pa.ListArray:
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
+def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next row of ``first`` wherever ``is_first`` holds, and elsewhere the next row of ``second``."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+def _leading(width: int, sizes: np.ndarray) -> np.ndarray:
+    """Marks the first ``sizes[i]`` of ``width`` places in each row ``i``."""
+    return np.tri(width + 1, width, -1, bool).take(sizes, axis=0, mode="clip")
+
+
+def _padded_rows(values: np.ndarray, bounds: np.ndarray, width: int, padding: int) -> np.ndarray:
+    """The first ``width`` values of each row of a flat array, as a matrix."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)
+    return np.where(_leading(width, np.diff(bounds)), windows[bounds[:-1]], padding)
 
 
 class SegmentMemory:
-    """Encodes whole texts with a ``SegmentTokenizer``, which sees only the segments that are new to it."""
+    """Encodes whole texts with a ``SegmentTokenizer``, which sees only the segments that are new to it.
+
+    A segment's hash names the one slot where it may be remembered, and its bytes tell whether it is.
+    """
 
     def __init__(self, tokenizer: SegmentTokenizer):
-        self.tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-
-    def _packed_ids(self, segments: np.ndarray) -> pa.Array:
-        packed = list(map(self._known.get, segments))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        if len(self._known) > _REMEMBERED_SEGMENTS:
-            # What a corpus shows first is mostly what it shows most often, so the latest entries make room.
-            while len(self._known) > 3 * _REMEMBERED_SEGMENTS // 4:
-                self._known.popitem()
-        for at, ids in zip(new, self.tokenizer.encode_segments([segment.decode() for segment in segments[new]])):
-            packed[at] = ids
-            if len(segments[at]) <= _LONGEST_REMEMBERED:
-                self._known[segments[at]] = ids
-        return pa.array(packed, pa.large_binary())
+        self._tokenizer = tokenizer
+        self._keys = np.zeros((_REMEMBERED_SEGMENTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_REMEMBERED_SEGMENTS, _MOST_IDS), np.int32)
+        self._sizes = np.zeros(_REMEMBERED_SEGMENTS, np.uint8)
+
+    def _segment_ids(self, segments: pa.Array) -> pa.ListArray:
+        data, bounds = text_bytes(segments)
+        keys, is_short = _padded_rows(data, bounds, _KEY_BYTES, _NOT_UTF8).view(np.uint64), np.diff(bounds) < _KEY_BYTES
+        hashes = reduce(lambda mixed, word: (mixed ^ mixed >> 32 ^ word) * _MULTIPLIER, keys.T, np.uint64(0))
+        slots = (hashes >> 32).view(np.int64) % len(self._keys)
+        known = is_short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        sizes, rows = self._sizes[slots[known]], self._ids.take(slots[known], axis=0)
+        remembered = pa.ListArray.from_arrays(bounds_of(sizes), rows[_leading(_MOST_IDS, sizes)])
+
+        fresh = self._tokenizer.encode_segments(segments.filter(~known))
+        fits = is_short[~known] & (fresh.value_lengths().to_numpy() <= _MOST_IDS)
+        self._remember(slots[~known][fits], keys[~known][fits], fresh.filter(fits))
+        return interleaved(known, remembered, fresh)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: pa.ListArray) -> None:
+        slots, first = np.unique(slots, return_index=True)
+        bounds = ids.offsets.to_numpy()
+        self._keys[slots], self._sizes[slots] = keys[first], np.diff(bounds)[first]
+        self._ids[slots] = _padded_rows(ids.values.to_numpy(), bounds, _MOST_IDS, 0)[first]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by ``end_id`` if one is given. A null text is an empty one."""
         data, text_bounds = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self.tokenizer.safe_cuts(data)
+        cut[1:-1] = self._tokenizer.safe_cuts(data)
+        # The gap before a text's last byte was judged by the start of the next text.
+        cut[text_bounds - 1] = False
         cut[text_bounds] = True
         edges = np.flatnonzero(cut)
-        segments = as_strings(data, edges).view(pa.binary()).dictionary_encode()
-        distinct = self._packed_ids(segments.dictionary.to_numpy(zero_copy_only=False))
-        packed, segment_bounds = text_bytes(distinct.take(segments.indices))
-        ids, bounds = packed.view(np.int32), segment_bounds[np.searchsorted(edges, text_bounds)] // 4
+        segments = as_strings(data, edges).dictionary_encode()
+        distinct = self._segment_ids(segments.dictionary)
+        # Arrow gathers byte strings faster than lists.
+        packed = as_strings(distinct.values.to_numpy().view(np.uint8), _ID_BYTES * distinct.offsets.to_numpy())
+        packed, segment_bounds = text_bytes(packed.view(pa.binary()).take(segments.indices))
+        ids, bounds = packed.view(np.int32), segment_bounds[np.searchsorted(edges, text_bounds)] // _ID_BYTES
         if end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return pa.ListArray.from_arrays(bounds, ids)

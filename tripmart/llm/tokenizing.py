@@ -5,15 +5,16 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tripmart.llm.segments import PerWorker, SegmentMemory
-from tripmart.llm.words import bytes_among
+from tripmart.llm.segments import PerWorker, SegmentMemory, id_lists, interleaved
+from tripmart.llm.words import as_strings, bytes_among, text_bytes
 
 # The two public ways of splitting text for which the cuts below are safe: byte-level words with their
 # leading space, and lower-cased words without white space. Each is a normaliser and a pre-tokenizer.
@@ -28,10 +29,23 @@ _KNOWN_SPLITTINGS = [
         {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
     ),
 ]
+# How a byte-level vocabulary writes a space.
+_SPACE = "Ġ"
 # Every white space or control character of Unicode starts with one of these bytes in UTF-8.
 _MAY_START_WHITESPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_ENDS_A_WORD = ".,;:!?\n"
-_SEGMENTS_PER_CALL = 64
+# The letters of Latin-1 and basic Cyrillic, which take two bytes each and stay letters in lower case.
+_TWO_BYTE_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x100), *range(0x400, 0x480)])))
+_IS_LETTER_PAIR = np.isin(np.arange(1 << 16), np.frombuffer(_TWO_BYTE_LETTERS.encode(), ">u2"))
+_PLAIN_WORD = f"^ [A-Za-z{_TWO_BYTE_LETTERS}]+$"
+_SIGNS = (string.punctuation + string.digits).encode()
+_EITHER_CASE = (bytes.lower, bytes.upper)
+_TEXTS_PER_CALL, _WORDS_PER_LINE = 64, 64
+
+
+def _is_plain(added_token: dict) -> bool:
+    """Whether the token is visible ASCII and is recognised whatever stands beside it."""
+    needs_context = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return not needs_context and all("!" <= character <= "~" for character in added_token["content"])
 
 
 class LibraryTokenizer:
@@ -43,24 +57,56 @@ class LibraryTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         parts = json.loads(definition)
-        self._may_cut = (parts["normalizer"], parts["pre_tokenizer"]) in _KNOWN_SPLITTINGS and not any(
-            set(token["content"]) & set(" " + _ENDS_A_WORD) or token["lstrip"] or token["rstrip"]
-            for token in parts["added_tokens"]
+        self._may_cut = (parts["normalizer"], parts["pre_tokenizer"]) in _KNOWN_SPLITTINGS and all(
+            map(_is_plain, parts["added_tokens"])
         )
+        # Added tokens are taken out before the text is split: they stay whole, and end the text before them.
+        added = [spell(token["content"].encode()) for token in parts["added_tokens"] for spell in _EITHER_CASE]
+        self._ends_a_word = set(_SIGNS).difference(*added)
+        self._opens_no_word = {*_MAY_START_WHITESPACE, *(token[0] for token in added)}
+        self._end_mark = parts["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._is_marked[number] = token.endswith(self._end_mark) if self._end_mark else token.startswith(_SPACE)
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """Between a letter and the punctuation after it, and before the last space that precedes a word."""
-        cuts = bytes_among(data[:-1], string.ascii_letters.encode()) & bytes_among(data[1:], _ENDS_A_WORD.encode())
-        cuts[:-1] |= (data[1:-1] == ord(" ")) & ~bytes_among(data[2:], _MAY_START_WHITESPACE)
+        """Between a letter and a sign, at the end of a line, and at the last space or line break before a word.
+
+        That space belongs to the word, while the line break stands alone.
+        """
+        ends_letter = bytes_among(data, string.ascii_letters.encode()).copy()
+        wide = np.flatnonzero(data >= 0xC0)
+        ends_letter[wide + 1] = _IS_LETTER_PAIR[data[wide].astype(np.uint16) << 8 | data[wide + 1]]
+        opens_word, line_break = ~bytes_among(data, self._opens_no_word), data == ord("\n")
+        cuts = ends_letter[:-1] & bytes_among(data[1:], self._ends_a_word)
+        cuts |= ends_letter[:-1] & line_break[1:] | line_break[:-1] & opens_word[1:]
+        cuts[:-1] |= (line_break | (data == ord(" ")))[1:-1] & opens_word[2:]
         return cuts & self._may_cut
 
-    def encode_segments(self, segments: list[str]) -> list[bytes]:
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
-        return [
-            array("i", encoding.ids).tobytes()
-            for first in range(0, len(segments), _SEGMENTS_PER_CALL)
-            for encoding in encode(segments[first : first + _SEGMENTS_PER_CALL], add_special_tokens=False)
-        ]
+        return id_lists(
+            encoding.ids
+            for first in range(0, len(texts), _TEXTS_PER_CALL)
+            for encoding in encode(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False)
+        )
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Running text costs half as much as single words, and the tokens' own marks tell the words apart again."""
+        data, bounds = text_bytes(words)
+        lines = as_strings(data, np.append(bounds[::_WORDS_PER_LINE], len(data)))
+        ids = self._encode_each(lines.to_pylist()).values.to_numpy()
+        marked = np.flatnonzero(self._is_marked[ids])
+        if len(marked) != len(words):
+            return self._encode_each(words.to_pylist())
+        bounds = np.append(0, marked + 1) if self._end_mark else np.append(marked, len(ids))
+        return pa.ListArray.from_arrays(bounds, ids)
+
+    def encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        words, others = segments.filter(is_word), segments.filter(~is_word)
+        return interleaved(is_word, self._encode_words(words), self._encode_each(others.to_pylist()))
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> PerWorker[SegmentMemory]:
