@@ -30,6 +30,7 @@ class PieceModel(NamedTuple):
     """A vocabulary in id order. Scores are merge priorities if it ``merges``, else log probabilities."""
 
     pieces: list[Piece]
+    unknown_id: int
     merges: bool
     dummy_prefix: bool
     squeeze_spaces: bool
@@ -79,6 +80,7 @@ def read_piece_model(path: str) -> PieceModel:
         raise ValueError(f"{path} has {' and '.join(reasons)}")
     return PieceModel(
         pieces,
+        unknown_id=[piece.kind for piece in pieces].index(UNKNOWN),
         merges=model_type == _BPE,
         dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
         squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),

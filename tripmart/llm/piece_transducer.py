@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.documents import id_and_text
-from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, Piece, PieceModel, read_piece_model
+from tripmart.llm.piece_model import BYTE, CONTROL, NORMAL, USER_DEFINED, Piece, PieceModel, read_piece_model
 from tripmart.llm.piece_normaliser import SPACE, Normaliser
 from tripmart.llm.segments import PerWorker, SegmentMemory, id_lists
 from tripmart.llm.words import bounds_of, small_batches, text_bytes
@@ -47,18 +47,15 @@ def _unigram_weight(piece: Piece) -> float:
     return -piece.score if piece.kind == NORMAL else -_USER_DEFINED_BONUS * (len(piece.text.encode()) - 1)
 
 
-class PieceTransducer:
-    """The compiled model, as a ``SegmentTokenizer`` of normalised text."""
+class _Lexicon:
+    """The weighted pieces and fallback arcs, as a ``SegmentTokenizer`` of normalised text."""
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._normaliser = Normaliser(model)
         self._unmerged = model.verbatim_pattern() if model.merges else None
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         self._user_ids = {piece.text: at for at, piece in enumerate(model.pieces) if piece.kind == USER_DEFINED}
-        self._unknown_id = [piece.kind for piece in model.pieces].index(UNKNOWN)
         self._byte_ids = {_spelling(piece)[0]: at for at, piece in enumerate(model.pieces) if piece.kind == BYTE}
-        self._spellings = pa.array([*map(_spelling, model.pieces), _UNKNOWN_TEXT.encode()], pa.large_binary())
         self._fallback_weight = _FALLBACK_PENALTY - (0 if model.merges else min(self._scores.values()))
         self._arcs: list[dict[str, int]] = [{}]
         self._accepting: dict[int, tuple[int, float]] = {}
@@ -69,7 +66,6 @@ class PieceTransducer:
                 self._accepting[self._add_path(piece.text)] = number, 1.0 if model.merges else _unigram_weight(piece)
         self._merge_steps = lru_cache(len(model.pieces))(self._merge_steps)
         self._pair_weight = lru_cache(_REMEMBERED_PAIRS)(self._pair_weight)
-        self._memory = SegmentMemory(self)
 
     def _add_path(self, text: str) -> int:
         state = 0
@@ -133,7 +129,7 @@ class PieceTransducer:
             elif self._model.byte_fallback:
                 backwards.extend(self._byte_ids[byte] for byte in reversed(text[position].encode()))
             else:
-                backwards.append(self._unknown_id)
+                backwards.append(self._model.unknown_id)
         return backwards[::-1]
 
     def _path_through_user_pieces(self, text: str) -> list[int]:
@@ -150,15 +146,25 @@ class PieceTransducer:
         path_of = self._path_through_user_pieces if self._unmerged else self._shortest_path
         return id_lists(map(path_of, segments.to_pylist()))
 
+
+class PieceTransducer:
+    """The whole compiled cascade, applied to a batch at a time."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._normaliser = Normaliser(model)
+        self._memory = SegmentMemory(_Lexicon(model))
+        self._spellings = pa.array([*map(_spelling, model.pieces), _UNKNOWN_TEXT.encode()], pa.large_binary())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Run the whole cascade. Without byte fallback, a run of characters that have no piece is one unknown id."""
+        """The ids of each text. Without byte fallback, a run of characters that have no piece is one unknown id."""
         encoded = self._memory.encode(self._normaliser.rewrite(texts))
         if self._model.byte_fallback:
             return encoded
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        after_unknown = np.concatenate([[False], ids == self._unknown_id])
+        after_unknown = np.concatenate([[False], ids == self._model.unknown_id])
         after_unknown[bounds] = False
-        kept = (ids != self._unknown_id) | ~after_unknown[:-1]
+        kept = (ids != self._model.unknown_id) | ~after_unknown[:-1]
         return pa.ListArray.from_arrays(bounds_of(kept)[bounds], ids[kept])
 
     def decode(self, ids: pa.Array) -> pa.Array:
