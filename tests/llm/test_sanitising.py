@@ -54,9 +54,27 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     assert {row.text for row in named.collect()} == {f"{prose(n, 30)} [NAME]" for n in range(2)}
 
 
+def test_a_term_discloses_from_anywhere_in_the_text(spark):
+    filler = "and so on " * 40
+    rows = [(n, f"{filler}{prose(n, 10)}") for n in range(100)]
+    rows += [(100, f"Zorblat {filler}z@example.org")]
+    rows += [(101, f"Vexmoor v@example.org {filler}"), (102, f"v@example.org {filler}Vexmoor")]
+    rows += [(103, f"Quill {filler}quill@example.org"), (104, f"{filler}quill@example.org")]
+    texts = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    assert texts[100] == texts[103] == f"[REMOVED] {filler}[EMAIL]"
+    assert (texts[101], texts[102]) == (f"[REMOVED] [EMAIL] {filler}", f"[EMAIL] {filler}[REMOVED]")
+
+
+def test_every_name_of_a_long_directory_is_masked(spark):
+    names, addresses = (" ".join(form.format(n) for n in range(20_000)) for form in ("Name{}", "p{}@example.org"))
+    rows = [(n, prose(n, 10)) for n in range(100)] + [(100, f"{names} {addresses}")]
+    masked = sanitise(documents(spark, rows)).where("doc_id = 100").first().text
+    assert Counter(masked.split()) == {"[REMOVED]": 20_000, "[EMAIL]": 20_000}
+
+
 def test_spans_match_plain_counting(spark, as_if_large):
     rng = random.Random(2)
-    policy = Policy(generalise_at=0.6, remove_at=0.9, context_terms=3, min_texts=2, min_evidence_bits=7.5)
+    policy = Policy(generalise_at=0.6, remove_at=0.9, min_texts=2, min_evidence_bits=7.5)
     texts = []
     for _ in range(250):
         words = [f"{rng.choice('wWé')}{int(rng.paretovariate(0.5))}x" for _ in range(12)]
@@ -67,13 +85,12 @@ def test_spans_match_plain_counting(spark, as_if_large):
     texts += texts[:20]
 
     tokens = [[(m[0].lower(), *m.span()) for m in re.finditer(r"[^ ,]+", text)] for text in texts]
-    counts, pair_texts, near = Counter(), defaultdict(set), []
+    counts, pair_texts, held = Counter(), defaultdict(set), []
     for text, row in zip(texts, tokens):
-        terms = [term for word, *_ in row for term in [word] * (3 if "@" in word else 1)]
-        close = {(one, other) for at, one in enumerate(terms) for other in terms[max(at - 3, 0) : at + 4]}
-        pairs = {(entity, term) for entity, term in close if "@" in entity and "@" not in term}
-        counts.update(pairs | set(terms))
-        near.append(pairs)
+        terms = {word for word, *_ in row}
+        pairs = {(entity, term) for entity in terms for term in terms if "@" in entity and "@" not in term}
+        counts.update(pairs | terms)
+        held.append(pairs)
         for pair in pairs:
             pair_texts[pair].add(text)
 
@@ -88,7 +105,7 @@ def test_spans_match_plain_counting(spark, as_if_large):
         return "email" if "@" in word else "removed" if share >= 0.9 else "generalised" if share >= 0.6 else None
 
     expected = [
-        [(kind(word, pairs), *at) for word, *at in row if kind(word, pairs)] for row, pairs in zip(tokens, near)
+        [(kind(word, pairs), *at) for word, *at in row if kind(word, pairs)] for row, pairs in zip(tokens, held)
     ]
     assert {span[0] for spans in expected for span in spans} == {"email", "removed", "generalised"}
     result = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()

@@ -1,14 +1,14 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
-Masking an address is of little use if a word beside it occurs nowhere but with that address. The
+Masking an address is of little use if a word in its text occurs nowhere but with that address. The
 protected entities are the direct identifiers. From counts of documents over the whole corpus,
 
     information(entity)      = log2(all / with entity)
-    association(entity, term) = log2(all * with term near entity / (with entity * with term))
+    association(entity, term) = log2(all * with entity and term / (with entity * with term))
 
 and their ratio is the share of the entity's information that the term discloses. It is 1 for a term
 that gives the entity away for certain. Terms are runs between ASCII white space and punctuation, in
-lower case. Nearness is a fixed number of terms, so pairs grow only linearly with the text.
+lower case. An entity is counted with every term of its text, however far apart they stand.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from tripmart.llm.words import (
     bounds_of,
     covered,
     owners,
-    ranges,
     slices,
     small_batches,
     split_words,
@@ -38,6 +37,7 @@ from tripmart.llm.words import (
 
 GENERALISED, REMOVED = "generalised", "removed"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+_CONTENTS = "key_text long, entities array<long>, terms array<string>"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,6 @@ class Policy:
     protected_names: Sequence[str] = ()
     generalise_at: float = 0.9
     remove_at: float = 0.99
-    context_terms: int = 20
     min_texts: int = 1
     min_evidence_bits: float = 6.0
 
@@ -84,19 +83,20 @@ class _Reading:
         self.end_term = np.searchsorted(self.term_start, end)
         self.outside_mentions = ~covered(len(self.codes), self.first_term, self.end_term)
 
-    def contexts(self, text_keys: pa.Array, reach: int) -> pa.Table:
-        """Once per text, each entity with each term near it, and with a null term for the entity's own count."""
-        names = (f"{span.kind}:{identity}".encode() for found in self.found for span, identity in found)
-        entities = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64).view(np.int64)
-        first = np.maximum(self.first_term - reach, self.words.bounds[self.mention_text])
-        sizes = np.minimum(self.end_term + reach, self.words.bounds[self.mention_text + 1]) - first
-        near, mention = ranges(first, sizes), owners(bounds_of(sizes))
-        free = self.outside_mentions[near]
-        mention = np.concatenate([mention[free], np.arange(len(entities))])
-        terms = pa.concat_arrays([self.vocabulary.take(self.codes[near[free]]), pa.nulls(len(entities), pa.string())])
-        text = self.mention_text[mention]
-        pairs = pa.table({"text": text, "key_text": text_keys.take(text), "entity": entities[mention], "term": terms})
-        return pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).drop_columns("text")
+    def contents(self, text_keys: pa.Array) -> pa.RecordBatch:
+        """The different entities and terms of each text that has an entity."""
+        entities = [
+            list({xxhash.xxh3_64_intdigest(f"{span.kind}:{identity}".encode()) for span, identity in found})
+            for found in self.found
+        ]
+        text, codes, _ = self.words.tally(self.codes)
+        bounds = np.searchsorted(text, np.arange(len(self.found) + 1)).astype(np.int32)
+        columns = {
+            "key_text": text_keys,
+            "entities": pa.array(entities, pa.list_(pa.uint64())).view(pa.list_(pa.int64())),
+            "terms": pa.ListArray.from_arrays(bounds, self.vocabulary.take(codes)),
+        }
+        return pa.record_batch(columns).filter([bool(found) for found in self.found])
 
     def spans(self, disclosing: pa.Array) -> list[list[Span]]:
         """Per text, its identifiers and every other occurrence of its ``disclosing`` terms."""
@@ -140,20 +140,40 @@ def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"term": vocabulary, "with_term": np.bincount(words.tally(codes)[1])})
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that reach a threshold, with the ``kind`` of treatment."""
-    counts = F.count("*").alias("together"), F.count_distinct("key_text").alias("texts")
-    pairs = settle(contexts.groupBy("entity", "term").agg(*counts).where(F.col("texts") >= policy.min_texts))
-    entities = pairs.where("term IS NULL").selectExpr("entity", "together AS with_entity")
+def _candidates(texts: DataFrame, contents: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Per text, each pair of ``entity`` and ``term`` that could reach a threshold, with the counts of both.
+
+    A pair occurs at most as often as its entity, so a term above the entity's ``ceiling`` falls short of
+    ``generalise_at`` wherever it stands. Entities that occur in just the same texts disclose alike, so one
+    stands for them all, and a list of addresses found nowhere else makes no more pairs than a single one.
+    """
+    mentions = contents.select("key_text", "copies", F.explode("entities").alias("entity"))
+    ceiling = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1.0 - policy.generalise_at))
+    entities = settle(
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor("key_text").alias("key_texts"))
+        .groupBy("key_texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "with_entity", ceiling.alias("ceiling"))
+    )
+    highest = entities.agg(F.max("ceiling")).first()[0] or 0
     frequencies = texts.select("text").mapInArrow(_term_frequencies, "term string, with_term long")
-    terms = settle(frequencies.groupBy("term").agg(F.sum("with_term").alias("with_term")))
+    terms = frequencies.groupBy("term").agg(F.sum("with_term").alias("with_term"))
+    uses = contents.select("key_text", F.explode("terms").alias("term"))
+    rare_uses = settle(uses.join(settle(terms.where(F.col("with_term") <= highest)), "term"))
+    pairs = rare_uses.join(settle(mentions.join(entities, "entity")), "key_text")
+    return pairs.where("with_term <= ceiling").drop("ceiling")
 
-    information = F.log2(texts.count() / F.col("with_entity"))
+
+def _disclosures(candidates: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """The pairs of ``entity`` and ``term`` that reach a threshold, with the ``kind`` of treatment."""
+    information = F.log2(total / F.col("with_entity"))
     association = information + F.log2(F.col("together") / F.col("with_term"))
     disclosed = F.try_divide(association, information)
     return (
-        pairs.join(terms, "term")
-        .join(entities, "entity")
+        candidates.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
         .where((disclosed >= policy.generalise_at) & (F.col("texts") * association >= policy.min_evidence_bits))
         .select("entity", "term", F.when(disclosed >= policy.remove_at, REMOVED).otherwise(GENERALISED).alias("kind"))
     )
@@ -163,17 +183,17 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Mask direct identifiers, and the terms that would disclose them.
 
     Returns every row with its masked ``text`` and the ``spans`` of the original, ordered by start and then
-    by detector. A span's kind is its detector's, ``generalised`` or ``removed``. A term that stands near an
-    entity which it discloses is masked throughout that text; a text without an entity never changes.
+    by detector. A span's kind is its detector's, ``generalised`` or ``removed``. A term that discloses an
+    entity is masked throughout every text that holds the entity; a text without an entity never changes.
 
     A null text stays null and has no spans. A share exactly at a threshold reaches it. Copies and repeated
     rows each count as a document but together as one text, and are masked alike. Ids play no part. Other
     columns pass through, except one named ``spans``, and an empty table gives no rows.
     """
 
-    def find_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield from _Reading(batch["text"], policy).contexts(batch["key_text"], policy.context_terms).to_batches()
+            yield _Reading(batch["text"], policy).contents(batch["key_text"])
 
     def mask(texts: pa.Array, disclosing: pa.Array) -> pa.Array:
         span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -186,11 +206,16 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     rows, concerned = keyed(docs), policy.may_concern(F.col("text"))
     exposed = rows.where(concerned)
-    contexts = settle(
-        exposed.select("key_text", "text").mapInArrow(find_contexts, "key_text long, entity long, term string")
+    contents = settle(
+        exposed.select("key_text", "text")
+        .mapInArrow(find_contents, _CONTENTS)
+        .groupBy("key_text")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
     )
+    total = rows.count()
+    candidates = settle(_candidates(rows, contents, total, policy))
     by_text = settle(
-        contexts.join(settle(_disclosures(rows, contexts, policy)), ["entity", "term"])
+        candidates.join(settle(_disclosures(candidates, total, policy)), ["entity", "term"])
         .groupBy("key_text", "term")
         .agg(F.max("kind").alias("kind"))
         .groupBy("key_text")
