@@ -72,6 +72,17 @@ def test_every_name_of_a_long_directory_is_masked(spark):
     assert Counter(masked.split()) == {"[REMOVED]": 20_000, "[EMAIL]": 20_000}
 
 
+def test_copies_change_no_span(spark):
+    once = [prose(n, 10) for n in range(100)] + ["Zorblat of z@example.org"]
+    copied = once + once[-1:] * 49
+    alone, among_copies = (
+        sanitise(documents(spark, enumerate(texts))).where("doc_id >= 100").select("text", "spans").collect()
+        for texts in (once, copied)
+    )
+    assert alone[0].text == "[REMOVED] of [EMAIL]"
+    assert among_copies == alone * 50
+
+
 def test_spans_match_plain_counting(spark, as_if_large):
     rng = random.Random(2)
     policy = Policy(generalise_at=0.6, remove_at=0.9, min_texts=2, min_evidence_bits=7.5)
@@ -89,16 +100,17 @@ def test_spans_match_plain_counting(spark, as_if_large):
     for text, row in zip(texts, tokens):
         terms = {word for word, *_ in row}
         pairs = {(entity, term) for entity in terms for term in terms if "@" in entity and "@" not in term}
-        counts.update(pairs | terms)
+        if text not in texts[: len(held)]:
+            counts.update(pairs | terms)
         held.append(pairs)
         for pair in pairs:
             pair_texts[pair].add(text)
 
     def disclosed(entity: str, term: str) -> float:
-        association = math.log2(len(texts) * counts[entity, term] / (counts[entity] * counts[term]))
+        association = math.log2(len(set(texts)) * counts[entity, term] / (counts[entity] * counts[term]))
         support = len(pair_texts[entity, term])
         is_evident = support > 1 and support * association >= 7.5
-        return association / math.log2(len(texts) / counts[entity]) if is_evident else 0
+        return association / math.log2(len(set(texts)) / counts[entity]) if is_evident else 0
 
     def kind(word: str, pairs: set) -> str | None:
         share = max((disclosed(*pair) for pair in pairs if pair[1] == word), default=0)

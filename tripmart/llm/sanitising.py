@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
 Masking an address is of little use if a word in its text occurs nowhere but with that address. The
-protected entities are the direct identifiers. From counts of documents over the whole corpus,
+protected entities are the direct identifiers. From counts of different texts over the whole corpus,
 
     information(entity)      = log2(all / with entity)
     association(entity, term) = log2(all * with entity and term / (with entity * with term))
@@ -13,8 +13,9 @@ lower case. An entity is counted with every term of its text, however far apart
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from tripmart.llm.words import (
 GENERALISED, REMOVED = "generalised", "removed"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _CONTENTS = "key_text long, entities array<long>, terms array<string>"
+# The bitmap of copied texts takes 8 MB. Texts that share a bit by chance cost a shuffle but change no count.
+_BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,36 @@ def _masked(text: str, spans: list[Span]) -> str:
     return text
 
 
+class _DistinctTexts:
+    """Each of ``total`` different texts once. A bitmap of the copied keys spares nearly all others the shuffle."""
+
+    def __init__(self, rows: DataFrame):
+        keys = settle(rows.groupBy("key_text").agg(F.count("*").alias("copies")))
+        words = (
+            keys.where("copies > 1")
+            .groupBy(F.pmod(F.shiftright("key_text", 6), F.lit(_BITMAP_WORDS)).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(key_text & 63)))").alias("bits"))
+            .toArrow()
+        )
+        bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+        bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+        shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+        def with_bit(bit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                key = batch["key_text"].to_numpy()
+                yield batch.filter((shared.value[(key >> 6) % _BITMAP_WORDS] >> (key & 63)) & 1 == bit)
+
+        self.total, self._texts, self._unique = keys.count(), rows.select("key_text", "text"), partial(with_bit, 0)
+        self._copied = settle(self._texts.mapInArrow(partial(with_bit, 1), self._texts.schema).distinct())
+
+    def map(self, function: Callable, schema: str, where: Column | str = "true") -> DataFrame:
+        """``mapInArrow`` over the texts. It skips copies in the same call, as a second would double the workers."""
+        unique = self._unique
+        in_place = self._texts.where(where).mapInArrow(lambda batches: function(unique(batches)), schema)
+        return in_place.unionByName(self._copied.where(where).mapInArrow(function, schema))
+
+
 def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(batch["text"], WHITESPACE_AND_PUNCTUATION)
@@ -140,24 +173,24 @@ def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"term": vocabulary, "with_term": np.bincount(words.tally(codes)[1])})
 
 
-def _candidates(texts: DataFrame, contents: DataFrame, total: int, policy: Policy) -> DataFrame:
+def _candidates(texts: _DistinctTexts, contents: DataFrame, policy: Policy) -> DataFrame:
     """Per text, each pair of ``entity`` and ``term`` that could reach a threshold, with the counts of both.
 
     A pair occurs at most as often as its entity, so a term above the entity's ``ceiling`` falls short of
     ``generalise_at`` wherever it stands. Entities that occur in just the same texts disclose alike, so one
     stands for them all, and a list of addresses found nowhere else makes no more pairs than a single one.
     """
-    mentions = contents.select("key_text", "copies", F.explode("entities").alias("entity"))
-    ceiling = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1.0 - policy.generalise_at))
+    mentions = contents.select("key_text", F.explode("entities").alias("entity"))
+    ceiling = F.ceil(F.col("with_entity") * F.pow(texts.total / F.col("with_entity"), 1.0 - policy.generalise_at))
     entities = settle(
         mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.bit_xor("key_text").alias("key_texts"))
+        .agg(F.count("*").alias("with_entity"), F.bit_xor("key_text").alias("key_texts"))
         .groupBy("key_texts", "with_entity")
         .agg(F.min("entity").alias("entity"))
         .select("entity", "with_entity", ceiling.alias("ceiling"))
     )
     highest = entities.agg(F.max("ceiling")).first()[0] or 0
-    frequencies = texts.select("text").mapInArrow(_term_frequencies, "term string, with_term long")
+    frequencies = texts.map(_term_frequencies, "term string, with_term long")
     terms = frequencies.groupBy("term").agg(F.sum("with_term").alias("with_term"))
     uses = contents.select("key_text", F.explode("terms").alias("term"))
     rare_uses = settle(uses.join(settle(terms.where(F.col("with_term") <= highest)), "term"))
@@ -172,9 +205,9 @@ def _disclosures(candidates: DataFrame, total: int, policy: Policy) -> DataFrame
     disclosed = F.try_divide(association, information)
     return (
         candidates.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .where((disclosed >= policy.generalise_at) & (F.col("texts") * association >= policy.min_evidence_bits))
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= policy.min_texts)
+        .where((disclosed >= policy.generalise_at) & (F.col("together") * association >= policy.min_evidence_bits))
         .select("entity", "term", F.when(disclosed >= policy.remove_at, REMOVED).otherwise(GENERALISED).alias("kind"))
     )
 
@@ -187,7 +220,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entity is masked throughout every text that holds the entity; a text without an entity never changes.
 
     A null text stays null and has no spans. A share exactly at a threshold reaches it. Copies and repeated
-    rows each count as a document but together as one text, and are masked alike. Ids play no part. Other
+    rows are one text in every count, so they are masked as if it occurred once. Ids play no part. Other
     columns pass through, except one named ``spans``, and an empty table gives no rows.
     """
 
@@ -206,16 +239,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     rows, concerned = keyed(docs), policy.may_concern(F.col("text"))
     exposed = rows.where(concerned)
-    contents = settle(
-        exposed.select("key_text", "text")
-        .mapInArrow(find_contents, _CONTENTS)
-        .groupBy("key_text")
-        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
-    )
-    total = rows.count()
-    candidates = settle(_candidates(rows, contents, total, policy))
+    texts = _DistinctTexts(rows)
+    contents = settle(texts.map(find_contents, _CONTENTS, concerned))
+    candidates = settle(_candidates(texts, contents, policy))
     by_text = settle(
-        candidates.join(settle(_disclosures(candidates, total, policy)), ["entity", "term"])
+        candidates.join(settle(_disclosures(candidates, texts.total, policy)), ["entity", "term"])
         .groupBy("key_text", "term")
         .agg(F.max("kind").alias("kind"))
         .groupBy("key_text")
