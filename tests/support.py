@@ -68,5 +68,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(left[doubles], right[doubles], rtol=tolerance, atol=tolerance)
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The columns that cross each shuffle of the plan of ``rows``."""
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 def assert_close(actual, expected) -> None:
     np.testing.assert_allclose(np.asarray(actual, dtype=float), np.asarray(expected, dtype=float), rtol=1e-6, atol=1e-6)
