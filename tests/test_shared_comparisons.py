@@ -37,3 +37,10 @@ def test_the_last_cell_is_reached_however_many_there_are(node_count):
     bins, nodes = np.array([[0, BINS - 1]], np.uint8), np.array([0, node_count - 1])
     totals = bin_sums(bins, [], [0], np.arange(2), nodes, node_count, counted(np.array([2.0, 5.0])))
     assert (totals[0, 0, 0], totals[-1, 0, -1], np.count_nonzero(totals)) == (2 + 1j, 5 + 1j, 2)
+
+
+def test_growing_trees_leave_the_check_rows_alone(monkeypatch):
+    (state, order), walked, unpackbits = second_pass(), set(), np.unpackbits
+    monkeypatch.setattr(np, "unpackbits", lambda bits, count: walked.add(count) or unpackbits(bits, count=count))
+    boosting._step(state, {0: order}, 1)
+    assert walked == {FIT_ROWS}
