@@ -25,7 +25,8 @@ def test_a_task_of_many_chunks_sends_one_block_per_bucket(spark, monkeypatch):
     blocks.apply_to_buckets(rows, F.col("id"), 3, lambda bucket: bucket.to_batches(), rows.schema.toNullable())
     pack, unpack = steps
 
-    dealt = rows.withColumn("_bucket", F.expr("int(id % 3)")).toArrow()
+    nullable = rows.withColumn("seed", F.col("seed").cast("struct<day: date, share: double>"))
+    dealt = nullable.withColumn("_bucket", F.expr("int(id % 3)")).toArrow()
     unread = iter(dealt.to_batches(50))
     sent = []
     for block in pack(unread):
