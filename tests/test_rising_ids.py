@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.operators import blocks
+from tripmart.operators.numbering import number_long_table
 
 
 def test_a_block_spends_few_bits_on_rising_ids():
@@ -20,3 +25,11 @@ def test_a_block_spends_few_bits_on_rising_ids():
 def test_extreme_and_missing_ids_come_back_exactly(ids):
     rows = pa.table({"id": pa.array(ids, pa.int64())})
     assert blocks._expanded(blocks._compressed(rows))["id"].to_pylist() == ids
+
+
+def test_a_numbered_table_spends_few_bits_on_ids_and_places(spark):
+    numbered = number_long_table(spark.range(0, 300_000, 3), ["id"], F.col("id").cast("double"), "number")
+    assert numbered.total == numbered.rows.where("number = id / 3 + 1").count() == 100_000
+    groups = [pq.read_metadata(urlparse(path).path).to_dict()["row_groups"] for path in numbered.rows.inputFiles()]
+    sizes = [column["total_compressed_size"] for some in groups for group in some for column in group["columns"]]
+    assert 0 < sum(sizes) < 0.25 * numbered.total
