@@ -8,6 +8,7 @@ from tripmart.features.demand import build_demand_features
 from tripmart.features.timeline import build_timeline
 from tripmart.operators import blocks, history
 from tripmart.operators.codes import build_codes
+from tripmart.session import overridden_settings
 
 
 def tasks_and_buckets(spark, monkeypatch) -> list[tuple[int, int]]:
@@ -41,3 +42,9 @@ def tasks_and_buckets(spark, monkeypatch) -> list[tuple[int, int]]:
 def test_service_buckets_share_tasks(spark, monkeypatch):
     _, (tasks, buckets) = tasks_and_buckets(spark, monkeypatch)
     assert tasks == buckets // 2 + 1
+
+
+def test_buckets_of_the_operator_lookup_share_tasks(spark, monkeypatch):
+    with overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (tasks, buckets), _ = tasks_and_buckets(spark, monkeypatch)
+    assert tasks == buckets // 2 + 1
